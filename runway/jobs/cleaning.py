@@ -12,7 +12,7 @@ from runway.operators.impute import impute_from_lookup
 from runway.operators.lookup import active_rows
 from runway.operators.transforms import case_change, duration_minutes, duration_status
 from runway.plans import cleaning
-from runway.plans.model import AirlineModel
+from runway.plans.model import shared_model
 from runway.sources.sheets import LINEAGE, SHEET_COLUMNS, Sources
 from runway.sources.landing import batched_sheets, run_id_of
 
@@ -26,7 +26,7 @@ CLEAN_OUTPUT = {
 
 
 def _clean(spark: SparkSession, base: str, entity: str) -> DataFrame:
-    return AirlineModel(spark, base).clean(entity).select(*CLEAN_OUTPUT[entity], *LINEAGE)
+    return shared_model(spark, base).clean(entity).select(*CLEAN_OUTPUT[entity], *LINEAGE)
 
 
 def clean_flights(spark: SparkSession, base: str) -> DataFrame:
@@ -51,14 +51,14 @@ def clean_payments(spark: SparkSession, base: str) -> DataFrame:
 
 def quarantine_routing(spark: SparkSession, base: str) -> DataFrame:
     """Every rejected sheet row with its first failing rule."""
-    return AirlineModel(spark, base).quarantine().select(
+    return shared_model(spark, base).quarantine().select(
         "entity", *LINEAGE, "record_identifier", "issue_category", "severity", "status", "original_payload"
     )
 
 
 def audit_trail(spark: SparkSession, base: str) -> DataFrame:
     """One audit event per correction made while cleaning."""
-    return AirlineModel(spark, base).audit().select(
+    return shared_model(spark, base).audit().select(
         "entity", *LINEAGE, "rule_identifier", "action", "record_identifier", "before_value", "after_value",
         "confidence",
     )
@@ -68,7 +68,7 @@ def typed_contract(spark: SparkSession, base: str) -> DataFrame:
     """Cleaning candidates held to the CLEAN types and widths: every rule
     violation of the candidates that passed the business rules before the
     contract check, one row per (entity, row, violation)."""
-    model = AirlineModel(spark, base)
+    model = shared_model(spark, base)
     widths = {
         "flights": dict(cleaning.FLIGHT_WIDTHS, c_source=3, c_destination=3),
         "passengers": cleaning.PASSENGER_WIDTHS,
@@ -101,7 +101,7 @@ def clean_run(spark: SparkSession, base: str) -> DataFrame:
     """Per entity: raw, clean, quarantined and corrected row counts of one run."""
     from runway.plans.runs import clean_run_counts
 
-    return clean_run_counts(AirlineModel(spark, base))
+    return clean_run_counts(shared_model(spark, base))
 
 
 def normalize_text_job(spark: SparkSession, base: str) -> DataFrame:
@@ -126,7 +126,7 @@ def exclude_blank_and_duplicate_rows_job(spark: SparkSession, base: str) -> Data
 
 def booking_survivorship(spark: SparkSession, base: str) -> DataFrame:
     """The surviving row of each booking id and the size of its group."""
-    ann = AirlineModel(spark, base).bookings_annotated
+    ann = shared_model(spark, base).bookings_annotated
     return ann.filter(F.col("_winner")).select(
         F.col("_candidate_id").alias("booking_id"),
         F.col("_group_size").cast("long").alias("group_size"),
@@ -154,7 +154,7 @@ def impute_airline_from_prefix(spark: SparkSession, base: str) -> DataFrame:
 
 def impute_amount_hierarchical_mean(spark: SparkSession, base: str) -> DataFrame:
     """Unparseable linked payment amounts with their imputed mean and level."""
-    model = AirlineModel(spark, base)
+    model = shared_model(spark, base)
     levelled = cleaning.payment_levels(model.sheets["payments"], model.clean_bookings, model.sheets["flights"])
     imputed = cleaning.impute_amounts(levelled)
     return imputed.filter(F.col("t_booking_id").isNotNull() & F.col("_amount").isNull()).select(

@@ -338,13 +338,18 @@ def method_mode(payments: DataFrame) -> DataFrame:
     return mode_of(payments.select(clean_text("payment_method").alias("m")), "m", name="method_mode", count_name="mode_count")
 
 
-def annotate_payments(payments: DataFrame, clean_bookings: DataFrame, flights: DataFrame) -> DataFrame:
+def annotate_payments(payments: DataFrame, clean_bookings: DataFrame, flights: DataFrame, stage=None) -> DataFrame:
     """Link, duplicate and width rules; amount, id and method fills.
 
     ``payments`` must carry ``batch_id`` (see ``runway.sources.landing``):
-    a missing payment id is replaced by a hash that includes it.
+    a missing payment id is replaced by a hash that includes it. The
+    levelled frame feeds four aggregates; ``stage`` (a ``Staging``) writes it
+    once so they all start from files.
     """
-    df = impute_amounts(payment_levels(payments, clean_bookings, flights))
+    levelled = payment_levels(payments, clean_bookings, flights)
+    if stage is not None:
+        levelled = stage.put("payments_levelled", levelled)
+    df = impute_amounts(levelled)
     linked = F.col("t_booking_id").isNotNull()
     generated = F.when(F.col("t_payment_id").isNull(), surrogate_key(
         [F.col("t_booking_id"), F.col("amount"), F.col("payment_method"), F.col("batch_id")]))

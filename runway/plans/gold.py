@@ -164,11 +164,11 @@ def gold_integrity(
         .unionByName(_duplicate_key_count(fact, "booking_id"))
         .agg(F.sum("v").alias("actual"))
     )
-    id_counts = dims.groupBy("flight_id").agg(F.count(F.lit(1)).alias("_n"))
+    id_counts = dims.groupBy(F.col("flight_id").alias("_id")).agg(F.count(F.lit(1)).alias("_n"))
     anomaly = (
         dims.filter(F.col("duration_anomaly_flag") == 1)
-        .join(id_counts, dims["flight_id"].eqNullSafe(id_counts["flight_id"]), "left")
-        .agg(F.count_if(dims["flight_id"].isNull() | (F.col("_n") > 1)).alias("actual"))
+        .join(id_counts, F.col("flight_id") == F.col("_id"), "left")
+        .agg(F.count_if(F.col("flight_id").isNull() | (F.col("_n") > 1)).alias("actual"))
     )
     multi_expected = clean_payments.groupBy("booking_id").count().agg(F.count_if(F.col("count") > 1).alias("expected"))
     multi_actual = summary.agg(F.count_if(F.col("payment_category") == "MULTIPLE_PAYMENTS").alias("actual"))

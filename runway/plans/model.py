@@ -16,24 +16,41 @@ from runway.plans import cleaning, gold
 from runway.plans.cleaning import CleaningRules
 from runway.sources.landing import batched_sheets, run_id_of
 from runway.sources.sheets import ENTITIES, Sources
+from runway.sources.staging import Staging
 
 
 class AirlineModel:
     """All layers of one cleaning run over the tables in ``base``.
 
     ``run_id`` defaults to the id derived from the workbook file hashes.
+    ``sheets`` replaces the sheet tables with given frames (lookups still
+    come from ``base``).
     ``lineage`` adds run and batch ids to every annotated row (needed when
     the layers are written); payments always carry their batch id because the
     surrogate key includes it.
+
+    With ``staged`` (the default) each annotated frame is written once to a
+    private staging folder under the checkpoint location and read back, so
+    every later plan starts from files; ``close()`` removes that folder.
     """
 
     def __init__(self, spark: SparkSession, base: str, rules: CleaningRules = CleaningRules(),
-                 run_id: str | None = None, lineage: bool = False):
+                 run_id: str | None = None, lineage: bool = False, staged: bool = True,
+                 sheets: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.src = Sources(spark, base)
+        self._given_sheets = sheets
         self.rules = rules
         self._run_id = run_id
         self.lineage = lineage
+        self.stage = Staging(spark) if staged else None
+
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        return self.stage.put(name, df) if self.stage is not None else df
+
+    def close(self) -> None:
+        if self.stage is not None:
+            self.stage.close()
 
     @cached_property
     def run_id(self) -> str:
@@ -41,6 +58,12 @@ class AirlineModel:
 
     @cached_property
     def sheets(self) -> dict[str, DataFrame]:
+        """Distinct sheet rows per entity: the given frames (for example RAW
+        rows of one run) or the sheet tables under ``base``."""
+        if self._given_sheets is not None:
+            from runway.sources.sheets import distinct_rows
+
+            return {e: distinct_rows(self._given_sheets[e]) for e in ENTITIES}
         return {e: self.src.sheet(e) for e in ENTITIES}
 
     @cached_property
@@ -54,19 +77,21 @@ class AirlineModel:
     # annotated frames -------------------------------------------------------
     @cached_property
     def flights_annotated(self) -> DataFrame:
-        return cleaning.annotate_flights(self._input("flights"), self.src.airline_prefixes, self.rules)
+        return self._keep("flights", cleaning.annotate_flights(self._input("flights"), self.src.airline_prefixes, self.rules))
 
     @cached_property
     def passengers_annotated(self) -> DataFrame:
-        return cleaning.annotate_passengers(self._input("passengers"), self.rules)
+        return self._keep("passengers", cleaning.annotate_passengers(self._input("passengers"), self.rules))
 
     @cached_property
     def bookings_annotated(self) -> DataFrame:
-        return cleaning.annotate_bookings(self._input("bookings"), self.sheets["payments"])
+        return self._keep("bookings", cleaning.annotate_bookings(self._input("bookings"), self.sheets["payments"]))
 
     @cached_property
     def payments_annotated(self) -> DataFrame:
-        return cleaning.annotate_payments(self.batched["payments"], self.clean_bookings, self.sheets["flights"])
+        annotated = cleaning.annotate_payments(
+            self.batched["payments"], self.clean_bookings, self.sheets["flights"], stage=self.stage)
+        return self._keep("payments", annotated)
 
     def annotated(self, entity: str) -> DataFrame:
         return getattr(self, f"{entity}_annotated")
@@ -96,7 +121,7 @@ class AirlineModel:
         out = None
         for e in entities:
             q = cleaning.quarantine_rows(e, self.annotated(e))
-            out = q if out is None else out.unionByName(q)
+            out = q if out is None else out.unionByName(q, allowMissingColumns=True)
         return out
 
     def audit(self, entity: str | None = None) -> DataFrame:
@@ -104,7 +129,7 @@ class AirlineModel:
         out = None
         for e in entities:
             a = cleaning.audit_rows(e, self.annotated(e))
-            out = a if out is None else out.unionByName(a)
+            out = a if out is None else out.unionByName(a, allowMissingColumns=True)
         return out
 
     # GOLD -------------------------------------------------------------------
@@ -136,3 +161,37 @@ class AirlineModel:
     def gold_integrity(self) -> DataFrame:
         return gold.gold_integrity(self.clean_payments, self.dim_flights, self.dim_passengers,
                                    self.booking_payment_summary, self.fact_bookings)
+
+
+_SHARED: dict[tuple, AirlineModel] = {}
+
+
+def _fingerprint(spark: SparkSession, base: str) -> tuple:
+    """Sizes and modification times of the files under ``base``: a changed
+    input gives a new fingerprint and so a freshly built model."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(base)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    it = fs.listFiles(path, True)
+    items = []
+    while it.hasNext():
+        status = it.next()
+        items.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(items))
+
+
+def shared_model(spark: SparkSession, base: str, rules: CleaningRules = CleaningRules()) -> AirlineModel:
+    """One model per session, input folder and rules, reused by every job.
+
+    The run's layers are staged once and every later query reads them, as
+    reports read stored layers; the key includes a fingerprint of the input
+    files, so a changed input is cleaned again.
+    """
+    key = (id(spark), base.rstrip("/"), rules, _fingerprint(spark, base))
+    model = _SHARED.get(key)
+    if model is None:
+        for old in [k for k in _SHARED if k[:3] == key[:3]]:
+            _SHARED.pop(old).close()
+        model = AirlineModel(spark, base, rules, lineage=True)
+        _SHARED[key] = model
+    return model
