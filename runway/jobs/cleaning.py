@@ -97,11 +97,14 @@ def typed_contract(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
-def clean_run(spark: SparkSession, base: str) -> DataFrame:
-    """Per entity: raw, clean, quarantined and corrected row counts of one run."""
-    from runway.plans.runs import clean_run_counts
-
-    return clean_run_counts(shared_model(spark, base))
+def clean_run(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Clean all four entities as one run, publish the run's CLEAN tables,
+    audit log and quarantine together (a rerun replaces them), and return
+    per entity the raw, clean, quarantined and corrected row counts."""
+    from runway.plans.refresh import publish_clean
+    from runway.session import warehouse_dir
+
+    return publish_clean(shared_model(spark, base), root or warehouse_dir(spark))
 
 
 def normalize_text_job(spark: SparkSession, base: str) -> DataFrame:

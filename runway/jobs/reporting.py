@@ -94,6 +94,17 @@ def kpi_calendar_rollup(spark: SparkSession, base: str) -> DataFrame:
     return kpi.kpi_calendar_rollup(shared_model(spark, base).fact_bookings)
 
 
-def pii_safe_export(spark: SparkSession, base: str) -> DataFrame:
-    """Cleaned passengers reduced to the columns safe to share."""
-    return shared_model(spark, base).dim_passengers
+def pii_safe_export(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Cleaned passengers reduced to the columns safe to share, written as
+    CSV with a header row; returns the exported rows read back."""
+    import uuid
+
+    from runway.session import warehouse_dir
+    from runway.sources.exports import export_csv
+
+    path = target or f"{warehouse_dir(spark)}/exports/passengers-{uuid.uuid4().hex}"
+    return export_csv(shared_model(spark, base).dim_passengers, path, SAFE_PASSENGER_SCHEMA)
+
+
+# Columns that may leave the platform: no names, contact details or ids of people.
+SAFE_PASSENGER_SCHEMA = "passenger_id string, age int, age_group string, gender string, date_of_birth date"

@@ -42,9 +42,29 @@ def route(df: DataFrame, rules: Sequence[Rule], name: str = VERDICT) -> DataFram
     return df.withColumn(name, F.coalesce(*options))
 
 
+# Flat flag beside the verdict: files can be laid out and pruned by it.
+PASSED = "_passed"
+
+
 def passed(name: str = VERDICT) -> Column:
     return F.col(name).isNull()
 
 
 def failed(name: str = VERDICT) -> Column:
     return F.col(name).isNotNull()
+
+
+def with_passed_flag(df: DataFrame, name: str = VERDICT) -> DataFrame:
+    """Add ``_passed``, true for rows without a failing rule."""
+    return df.withColumn(PASSED, F.col(name).isNull())
+
+
+def passed_rows(df: DataFrame) -> DataFrame:
+    """Rows that passed every rule, using the flat flag when present."""
+    # A partition column reads back as text, hence the cast.
+    return df.filter(F.col(PASSED).cast("boolean")) if PASSED in df.columns else df.filter(passed())
+
+
+def failed_rows(df: DataFrame) -> DataFrame:
+    """Rows that failed a rule, using the flat flag when present."""
+    return df.filter(~F.col(PASSED).cast("boolean")) if PASSED in df.columns else df.filter(failed())

@@ -25,7 +25,7 @@ from runway.functions.text import clean_text, width_exceeds
 from runway.operators.dedup import dedup_keep_first, exclude_blank_and_duplicate_rows, survivorship
 from runway.operators.impute import impute_from_lookup, impute_hierarchical_mean, mode_of
 from runway.operators.lookup import active_rows
-from runway.operators.routing import VERDICT, Rule, failed, passed, route
+from runway.operators.routing import VERDICT, Rule, failed_rows, passed, passed_rows, route
 from runway.operators.transforms import duration_minutes, duration_status, exceeds_any, surrogate_key
 from runway.sources.sheets import ENTITY_KEYS, LINEAGE, SHEET_COLUMNS
 
@@ -128,14 +128,14 @@ def clean_rows(entity: str, annotated: DataFrame, lineage: bool = True) -> DataF
     """CLEAN rows: rows that passed every rule, typed, with their lineage."""
     cols = [F.col(f"c_{name}").cast(t).alias(name) for name, t in CLEAN_COLUMNS[entity]]
     extra = (_lineage_extra(annotated) + LINEAGE) if lineage else []
-    return annotated.filter(passed()).select(*cols, *extra)
+    return passed_rows(annotated).select(*cols, *extra)
 
 
 def quarantine_rows(entity: str, annotated: DataFrame) -> DataFrame:
     """Quarantine rows: the first failing rule of each rejected row, with the
     untouched row as JSON and a trace to its source file."""
     key = ENTITY_KEYS[entity]
-    return annotated.filter(failed()).select(
+    return failed_rows(annotated).select(
         F.lit(entity).alias("entity"),
         *LINEAGE,
         F.col(f"t_{key}").alias("record_identifier"),

@@ -7,11 +7,13 @@ model, so queries that share a layer share its plan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runway.operators.routing import PASSED, with_passed_flag
 from runway.plans import cleaning, gold
 from runway.plans.cleaning import CleaningRules
 from runway.sources.landing import batched_sheets, run_id_of
@@ -46,7 +48,11 @@ class AirlineModel:
         self.stage = Staging(spark) if staged else None
 
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
-        return self.stage.put(name, df) if self.stage is not None else df
+        """Stage an annotated frame laid out by its pass flag, so CLEAN
+        readers skip quarantined rows' files and the other way round."""
+        if self.stage is None:
+            return df
+        return self.stage.put(name, with_passed_flag(df), partition_by=PASSED)
 
     def close(self) -> None:
         if self.stage is not None:
@@ -68,8 +74,15 @@ class AirlineModel:
 
     @cached_property
     def batched(self) -> dict[str, DataFrame]:
+        """Distinct sheet rows with run and batch lineage; staged once, since
+        every rule of an entity reads them."""
         out = batched_sheets(self.sheets, self.run_id, self.rules.batch_size)
-        return {e: df.withColumn("run_id", F.lit(self.run_id)) for e, df in out.items()}
+        out = {e: df.withColumn("run_id", F.lit(self.run_id)) for e, df in out.items()}
+        if self.stage is None:
+            return out
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            staged = {e: pool.submit(self.stage.put, f"batched_{e}", df) for e, df in out.items()}
+            return {e: f.result() for e, f in staged.items()}
 
     def _input(self, entity: str) -> DataFrame:
         return self.batched[entity] if self.lineage else self.sheets[entity]
@@ -94,8 +107,28 @@ class AirlineModel:
         return self._keep("payments", annotated)
 
     def annotated(self, entity: str) -> DataFrame:
+        if self.stage is not None and not getattr(self, "_building", False):
+            self.build()
         return getattr(self, f"{entity}_annotated")
 
+    def build(self) -> None:
+        """Stage all four annotated frames: flights, passengers and bookings
+        are independent and run as concurrent jobs; payments follows
+        bookings, whose CLEAN rows it reads."""
+        if getattr(self, "_built", False):
+            return
+        self._building = True
+        try:
+            _ = self.run_id, self.sheets, self.batched
+            with ThreadPoolExecutor(max_workers=3) as pool:
+                jobs = [pool.submit(lambda e=e: getattr(self, f"{e}_annotated")) for e in ("flights", "passengers", "bookings")]
+                for job in jobs:
+                    job.result()
+            _ = self.payments_annotated
+            self._built = True
+        finally:
+            self._building = False
+
     # CLEAN ------------------------------------------------------------------
     def clean(self, entity: str) -> DataFrame:
         return cleaning.clean_rows(entity, self.annotated(entity))

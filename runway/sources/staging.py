@@ -49,11 +49,17 @@ class Staging:
         # folder lives until close() or the end of the Python process.
         atexit.register(self._close_quietly)
 
-    def put(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` under this run's folder and return it read back."""
+    def put(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write ``df`` under this run's folder and return it read back.
+
+        ``partition_by`` names a low-cardinality column to lay the files out
+        by, so later filters on it read only the matching folders."""
         if name not in self._written:
             path = f"{self.root}/{name}"
-            df.write.mode("overwrite").parquet(path)
+            writer = df.write.mode("overwrite")
+            if partition_by:
+                writer = writer.partitionBy(partition_by)
+            writer.parquet(path)
             self._written[name] = self.spark.read.parquet(path)
         return self._written[name]
 
