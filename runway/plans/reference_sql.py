@@ -234,6 +234,122 @@ WHERE a IS NOT NULL AND a >= 0 AND a <= 120 AND NOT (date_of_birth IS NOT NULL A
   AND coalesce(length(phone), 0) <= 64 AND coalesce(length(aadhaar_id), 0) <= 64
 """
 
+_NAME = r"[A-Za-z][A-Za-z .'-]*"
+_PHONE = r"\+?[0-9][0-9 ()-]{6,}"
+_FORMAT_RULES = [
+    ("flights", "flight_id", r"[A-Za-z0-9]+", True),
+    ("bookings", "booking_id", r"[A-Za-z]+[A-Za-z0-9]*", True),
+    ("bookings", "emergency_contact_name", _NAME, False),
+    ("bookings", "emergency_contact_phone", _PHONE, False),
+    ("passengers", "first_name", _NAME, False),
+    ("passengers", "last_name", _NAME, False),
+    ("passengers", "phone", _PHONE, False),
+    ("passengers", "email", r"[^@\s]+@[^@\s]+\.[^@\s]+", False),
+    ("passengers", "aadhaar_id", r"[0-9]{12}", False),
+]
+
+
+def _format_rule(table: str, column: str, pattern: str, distinct_ids: bool) -> str:
+    v = clean(column)
+    quoted = pattern.replace("'", "''")
+    fails = f"{v} IS NOT NULL AND NOT regexp_full_match({v}, '{quoted}')"
+    count = f"count(DISTINCT CASE WHEN {fails} THEN {v} END)" if distinct_ids else f"count(*) FILTER (WHERE {fails})"
+    return f"SELECT '{table}' AS table_name, '{column}' AS column_name, {count}::BIGINT AS failing_rows FROM (SELECT DISTINCT * FROM {table})"
+
+
+PROFILE_FORMATS_SQL = "\nUNION ALL\n".join(
+    [_format_rule(*r) for r in _FORMAT_RULES]
+    + [f"SELECT 'bookings', 'passport_number', count(*) FILTER (WHERE {clean('passport_number')} IS NOT NULL "
+       f"AND {clean('passport_number')} <> upper({clean('passport_number')}))::BIGINT FROM (SELECT DISTINCT * FROM bookings)",
+       f"SELECT 'flights', 'duration', count(*) FILTER (WHERE starts_with({clean('duration')}, '='))::BIGINT "
+       f"FROM (SELECT DISTINCT * FROM flights)"]
+)
+
+_PARSE_COLUMNS = [
+    ("flights", "departure_time", "time"), ("flights", "arrival_time", "time"), ("flights", "duration", "number"),
+    ("bookings", "booking_date", "time"), ("passengers", "date_of_birth", "time"), ("passengers", "age", "number"),
+    ("payments", "amount", "number"),
+]
+PROFILE_PARSEABILITY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(v)::BIGINT AS present_rows, "
+    f"count(p)::BIGINT AS parsed_rows, (count(v) - count(p))::BIGINT AS unparseable_rows "
+    f"FROM (SELECT v, {ts('v') if kind == 'time' else num('v')} AS p "
+    f"FROM (SELECT {clean(c)} AS v FROM (SELECT DISTINCT * FROM {t})))"
+    for t, c, kind in _PARSE_COLUMNS
+)
+
+PROFILE_RANGES_SQL = f"""
+WITH f AS (SELECT {ts(clean("departure_time"))} AS dep, {ts(clean("arrival_time"))} AS arr,
+                  upper({clean("source")}) AS s, upper({clean("destination")}) AS d FROM (SELECT DISTINCT * FROM flights)),
+     b AS (SELECT {dt(clean("booking_date"))} AS bd FROM (SELECT DISTINCT * FROM bookings)),
+     p AS (SELECT {clean("age")} AS a, {num(clean("age"))} AS an, {dt(clean("date_of_birth"))} AS dob
+           FROM (SELECT DISTINCT * FROM passengers)),
+     y AS (SELECT {num(clean("amount"))} AS x FROM (SELECT DISTINCT * FROM payments))
+SELECT 'flights' AS table_name, 'arrival_before_departure' AS rule, (SELECT count(*) FROM f WHERE arr < dep)::BIGINT AS row_count
+UNION ALL SELECT 'flights', 'same_airport', (SELECT count(*) FROM f WHERE s = d)::BIGINT
+UNION ALL SELECT 'flights', 'duration_over_720', (SELECT count(*) FROM f WHERE epoch(arr) - epoch(dep) > 720 * 60)::BIGINT
+UNION ALL SELECT 'flights', 'duration_not_positive', (SELECT count(*) FROM f WHERE epoch(arr) - epoch(dep) <= 0)::BIGINT
+UNION ALL SELECT 'bookings', 'future_booking_date', (SELECT count(*) FROM b WHERE bd > DATE '2026-01-01')::BIGINT
+UNION ALL SELECT 'passengers', 'age_invalid',
+  (SELECT count(*) FROM p WHERE a IS NOT NULL AND (an IS NULL OR an < 0 OR an > 120))::BIGINT
+UNION ALL SELECT 'passengers', 'future_birth_date', (SELECT count(*) FROM p WHERE dob > DATE '2026-01-01')::BIGINT
+UNION ALL SELECT 'payments', 'negative_amount', (SELECT count(*) FROM y WHERE x < 0)::BIGINT
+UNION ALL SELECT 'payments', 'zero_amount', (SELECT count(*) FROM y WHERE x = 0)::BIGINT
+"""
+
+PROFILE_KEY_CONFLICTS_SQL = f"""
+WITH g AS (SELECT {clean("booking_id")} AS k FROM (SELECT DISTINCT * FROM bookings)
+           WHERE {clean("booking_id")} IS NOT NULL GROUP BY 1
+           HAVING {" OR ".join(f"count(DISTINCT {c}) > 1" for c in SHEET_COLUMNS["bookings"])})
+SELECT (SELECT count(*) FROM g)::BIGINT AS conflicting_ids,
+       coalesce((SELECT list(k ORDER BY k) FROM (SELECT k FROM g ORDER BY k LIMIT 3)), []) AS examples
+"""
+
+PROFILE_DEPENDENCY_VIOLATIONS_SQL = f"""
+WITH pairs AS (
+  SELECT 'prefix_airline' AS dependency, substr({clean("flight_id")}, 1, 2) AS d, airline AS v
+  FROM (SELECT DISTINCT * FROM flights)
+  UNION ALL
+  SELECT 'passport_passenger', {clean("passport_number")}, {clean("passenger_id")} FROM (SELECT DISTINCT * FROM bookings)
+  UNION ALL
+  SELECT 'flight_seat_passenger', {clean("flight_id")} || '|' || {clean("seat_number")}, {clean("passenger_id")}
+  FROM (SELECT DISTINCT * FROM bookings))
+SELECT dependency, d AS determinant, count(DISTINCT v)::BIGINT AS dependents
+FROM pairs WHERE d IS NOT NULL AND v IS NOT NULL GROUP BY dependency, d HAVING count(DISTINCT v) > 1
+"""
+
+PROFILE_ROUTE_OUTLIERS_SQL = f"""
+WITH p AS (SELECT {clean("booking_id")} AS b, {num(clean("amount"))} AS x FROM (SELECT DISTINCT * FROM payments)),
+     bk AS (SELECT {clean("booking_id")} AS b, {clean("flight_id")} AS f FROM (SELECT DISTINCT * FROM bookings)),
+     fl AS (SELECT {clean("flight_id")} AS f, source, destination FROM (SELECT DISTINCT * FROM flights)),
+     j AS (SELECT coalesce(fl.source, '<unknown>') || '->' || coalesce(fl.destination, '<unknown>') AS route, p.x
+           FROM p LEFT JOIN bk ON bk.b = p.b LEFT JOIN fl ON fl.f = bk.f WHERE p.x IS NOT NULL),
+     s AS (SELECT route, count(*) AS payment_rows, avg(x) AS mean_amount, stddev_samp(x) AS stddev_amount FROM j GROUP BY route)
+SELECT s.route, s.payment_rows::BIGINT AS payment_rows, s.mean_amount, s.stddev_amount,
+       (SELECT count(*) FROM j WHERE j.route = s.route AND j.x > s.mean_amount + 3 * s.stddev_amount)::BIGINT AS outlier_rows
+FROM s
+"""
+
+IMPUTE_AIRLINE_FROM_PREFIX_SQL = f"""
+WITH f AS (SELECT source_file, source_row_num, {clean("flight_id")} AS fid FROM (SELECT DISTINCT * FROM flights)
+           WHERE {clean("flight_id")} IS NOT NULL AND {clean("airline")} IS NULL),
+     lk AS (SELECT upper(airline_prefix) AS p, min(airline_name) AS name FROM airline_prefix_reference WHERE active GROUP BY 1)
+SELECT source_file, source_row_num, fid AS flight_id, upper(substr(fid, 1, 2)) AS prefix, lk.name AS airline,
+       CASE WHEN lk.name IS NOT NULL THEN 0.95 END::DECIMAL(5, 4) AS confidence
+FROM f LEFT JOIN lk ON lk.p = upper(substr(fid, 1, 2))
+"""
+
+NORMALIZE_CASE_SQL = f"""
+SELECT 'passengers' AS entity, source_file, source_row_num, 'email' AS column_name, v AS before_value, lower(v) AS after_value
+FROM (SELECT source_file, source_row_num, {clean("email")} AS v FROM (SELECT DISTINCT * FROM passengers))
+WHERE v IS NOT NULL AND v <> lower(v)
+UNION ALL
+SELECT 'bookings', source_file, source_row_num, 'passport_number', v, upper(v)
+FROM (SELECT source_file, source_row_num, {clean("passport_number")} AS v FROM (SELECT DISTINCT * FROM bookings))
+WHERE v IS NOT NULL AND v <> upper(v)
+"""
+
+
 QUERIES = {
     "profile_columns": PROFILE_COLUMNS_SQL,
     "profile_duplicate_rows": PROFILE_DUPLICATE_ROWS_SQL,
@@ -252,4 +368,12 @@ QUERIES = {
     "derive_duration": DERIVE_DURATION_SQL,
     "clean_flights": CLEAN_FLIGHTS_SQL,
     "clean_passengers": CLEAN_PASSENGERS_SQL,
+    "profile_formats": PROFILE_FORMATS_SQL,
+    "profile_parseability": PROFILE_PARSEABILITY_SQL,
+    "profile_ranges": PROFILE_RANGES_SQL,
+    "profile_key_conflicts": PROFILE_KEY_CONFLICTS_SQL,
+    "profile_dependency_violations": PROFILE_DEPENDENCY_VIOLATIONS_SQL,
+    "profile_route_outliers": PROFILE_ROUTE_OUTLIERS_SQL,
+    "impute_airline_from_prefix": IMPUTE_AIRLINE_FROM_PREFIX_SQL,
+    "normalize_case": NORMALIZE_CASE_SQL,
 }

@@ -1,6 +1,7 @@
 """Each query with reference SQL returns exactly what the SQL states."""
 
 import decimal
+import math
 import glob
 import os
 
@@ -30,19 +31,37 @@ JOBS = {
     "derive_duration": cleaning.derive_duration,
     "clean_flights": cleaning.clean_flights,
     "clean_passengers": cleaning.clean_passengers,
+    "profile_formats": quality.profile_formats,
+    "profile_parseability": quality.profile_parseability,
+    "profile_ranges": quality.profile_ranges,
+    "profile_key_conflicts": quality.profile_key_conflicts,
+    "profile_dependency_violations": quality.profile_dependency_violations,
+    "profile_route_outliers": quality.profile_route_outliers,
+    "impute_airline_from_prefix": cleaning.impute_airline_from_prefix,
+    "normalize_case": cleaning.normalize_case_job,
 }
 
 
 def _norm(v):
-    if isinstance(v, (float, decimal.Decimal)):
-        return round(float(v), 6)
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     return v
 
 
+def _key(row):
+    return repr(tuple(None if isinstance(x, float) else x for x in row))
+
+
 def _rows(rows):
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=_key)
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 @pytest.fixture(scope="module")
@@ -57,4 +76,6 @@ def duck(data_dir):
 def test_query_matches_reference_sql(spark, duck, data_dir, name):
     expected = _rows(duck.execute(QUERIES[name]).fetchall())
     actual = _rows(tuple(r) for r in JOBS[name](spark, f"{data_dir}/sf0.001").collect())
-    assert actual == expected
+    assert len(actual) == len(expected)
+    for got, want in zip(actual, expected):
+        assert len(got) == len(want) and all(_same(x, y) for x, y in zip(got, want)), (got, want)
