@@ -77,3 +77,35 @@ def test_repartitioned_input_changes_nothing(spark, data_dir):
     b = sorted(tuple(r) for r in other.clean_payments.collect())
     other.close()
     assert a == b
+
+
+def test_approximate_distinct_within_five_percent_and_exact_when_small(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    exact = {(r["table_name"], r["column_name"]): r for r in quality.profile_columns(spark, base).collect()}
+    approx = quality.profile_columns_approx(spark, base).collect()
+    assert len(approx) == len(exact)
+    for r in approx:
+        e = exact[(r["table_name"], r["column_name"])]
+        assert r["row_count"] == e["row_count"] and r["blank_count"] == e["blank_count"]
+        if e["distinct_values"] <= 100:
+            assert r["approx_distinct"] == e["distinct_values"]
+        else:
+            assert abs(r["approx_distinct"] - e["distinct_values"]) <= 0.05 * e["distinct_values"]
+
+
+def test_calendar_covers_whole_years_without_gaps(spark, data_dir):
+    import datetime
+
+    days = [r["calendar_date"] for r in reporting.date_dimension(spark, f"{data_dir}/sf0.001").orderBy("calendar_date").collect()]
+    assert days[0].month == 1 and days[0].day == 1
+    assert days[-1].month == 12 and days[-1].day == 31
+    assert all(b - a == datetime.timedelta(days=1) for a, b in zip(days, days[1:]))
+
+
+def test_top_routes_agree_with_route_counts(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    counts = sorted(((-r["bookings"], r["route"]) for r in reporting.kpi_bookings_by_route(spark, base).collect()
+                     if r["route"] is not None))
+    top = reporting.kpi_top_routes(spark, base).orderBy("position").collect()
+    assert [(r["position"], r["route"], r["bookings"]) for r in top] == [
+        (i + 1, route, -neg) for i, (neg, route) in enumerate(counts[:10])]
