@@ -316,7 +316,10 @@ def payment_levels(payments: DataFrame, clean_bookings: DataFrame, flights: Data
     """Trimmed payments with the flight (through CLEAN bookings) and route
     (through the last flight sheet row) their booking points to, and the
     parsed amount."""
-    df = trimmed(payments, "payments").withColumn("_amount", parse_double("t_amount"))
+    df = trimmed(payments, "payments").withColumns({
+        "_amount": parse_double("t_amount"),
+        "_amount_dec": parse_decimal("t_amount", 28, 8),
+    })
     booking_flights = clean_bookings.select(F.col("booking_id").alias("_bk"), F.col("flight_id").alias("_flight"))
     df = df.join(booking_flights, F.col("t_booking_id") == F.col("_bk"), "left").drop("_bk")
     df = df.join(flight_routes(flights), F.col("_flight") == F.col("_route_flight"), "left").drop("_route_flight")
@@ -324,13 +327,16 @@ def payment_levels(payments: DataFrame, clean_bookings: DataFrame, flights: Data
 
 
 def impute_amounts(levelled: DataFrame) -> DataFrame:
-    """Add ``_level`` and ``_imputed`` for every row: the flight, else route,
-    else global mean of all parseable amounts."""
-    observations = levelled.filter(F.col("_amount").isNotNull()).select("_flight", "_route", "_amount")
-    return impute_hierarchical_mean(
-        levelled, observations, [("flight", "_flight"), ("route", "_route")], "_amount",
-        level_name="_level", imputed_name="_imputed",
+    """Add ``_level`` and the mean for every row: the flight, else route, else
+    global mean of all parseable amounts. Means are exact decimals
+    (``_imputed_dec``), so rounding them half up to cents is exact; ``_imputed``
+    is the same mean as a double, reported unrounded."""
+    observations = levelled.filter(F.col("_amount_dec").isNotNull()).select("_flight", "_route", "_amount_dec")
+    out = impute_hierarchical_mean(
+        levelled, observations, [("flight", "_flight"), ("route", "_route")], "_amount_dec",
+        level_name="_level", imputed_name="_imputed_dec",
     )
+    return out.withColumn("_imputed", F.col("_imputed_dec").cast("double"))
 
 
 def method_mode(payments: DataFrame) -> DataFrame:
@@ -364,7 +370,7 @@ def annotate_payments(payments: DataFrame, clean_bookings: DataFrame, flights: D
     df = df.withColumns({
         "c_payment_id": F.col("_claim_id"),
         "c_booking_id": F.col("t_booking_id"),
-        "c_amount": F.when(~needs_amount, parsed).otherwise(F.round(F.col("_imputed"), 2).try_cast("decimal(12,2)")),
+        "c_amount": F.when(~needs_amount, parsed).otherwise(F.round(F.col("_imputed_dec"), 2).try_cast("decimal(12,2)")),
         "c_payment_method": F.coalesce("t_payment_method", "method_mode"),
         "c_source_key_missing": F.col("t_payment_id").isNull(),
     })

@@ -350,6 +350,136 @@ WHERE v IS NOT NULL AND v <> upper(v)
 """
 
 
+_BK = SHEET_COLUMNS["bookings"]
+_BOOKING_CANDIDATES = f"""
+WITH x AS (SELECT *, row_number() OVER (PARTITION BY {", ".join(_BK)} ORDER BY source_file, source_row_num) AS copy_rn,
+                  ({" AND ".join(f"{clean(c)} IS NULL" for c in _BK)}) AS blank
+           FROM (SELECT DISTINCT * FROM bookings)),
+     t AS (SELECT source_file, source_row_num, {clean("booking_id")} AS bid, {clean("passenger_id")} AS pid,
+                  {clean("flight_id")} AS fid, {dt(clean("booking_date"))} AS bd, {clean("status")} AS st,
+                  upper({clean("passport_number")}) AS pp, {clean("seat_number")} AS seat,
+                  {clean("emergency_contact_name")} AS nm, {clean("emergency_contact_phone")} AS ph
+           FROM x WHERE NOT blank AND copy_rn = 1),
+     paid AS (SELECT DISTINCT {clean("booking_id")} AS k FROM payments WHERE {clean("booking_id")} IS NOT NULL),
+     c AS (SELECT t.*, CASE WHEN upper(st) = 'CANCELLED' THEN 2
+                            WHEN upper(st) = 'CONFIRMED' AND bid IN (SELECT k FROM paid) THEN 1 ELSE 0 END AS pr
+           FROM t WHERE bid IS NOT NULL AND bd IS NOT NULL),
+     w AS (SELECT *, row_number() OVER (PARTITION BY bid ORDER BY bd DESC, pr DESC, source_file DESC, source_row_num DESC) AS rn,
+                  count(*) OVER (PARTITION BY bid) AS group_size FROM c)"""
+
+CLEAN_BOOKINGS_SQL = _BOOKING_CANDIDATES + """
+SELECT bid AS booking_id, pid AS passenger_id, fid AS flight_id, bd AS booking_date, st AS status, pp AS passport_number,
+       seat AS seat_number, nm AS emergency_contact_name, ph AS emergency_contact_phone, source_file, source_row_num
+FROM w
+WHERE rn = 1 AND length(bid) <= 64 AND coalesce(length(pid), 0) <= 64 AND coalesce(length(fid), 0) <= 64
+  AND coalesce(length(pp), 0) <= 64 AND coalesce(length(ph), 0) <= 64 AND coalesce(length(st), 0) <= 32
+  AND coalesce(length(seat), 0) <= 16 AND coalesce(length(nm), 0) <= 255
+"""
+
+BOOKING_SURVIVORSHIP_SQL = _BOOKING_CANDIDATES + """
+SELECT bid AS booking_id, group_size::BIGINT AS group_size, source_file AS winner_source_file,
+       source_row_num AS winner_source_row_num, st AS winner_status
+FROM w WHERE rn = 1
+"""
+
+DIM_FLIGHTS_SQL = f"""
+WITH cf AS ({CLEAN_FLIGHTS_SQL}),
+     s AS (SELECT avg(CAST(duration_minutes AS DOUBLE)) AS m, stddev_pop(CAST(duration_minutes AS DOUBLE)) AS sd FROM cf)
+SELECT flight_id, airline, source, destination, departure_time, arrival_time, duration_minutes,
+       CASE WHEN CAST(duration_minutes AS DOUBLE) < m - 2 * sd OR CAST(duration_minutes AS DOUBLE) > m + 2 * sd
+            THEN 1 ELSE 0 END AS duration_anomaly_flag,
+       CASE WHEN CAST(duration_minutes AS DOUBLE) < m - 2 * sd OR CAST(duration_minutes AS DOUBLE) > m + 2 * sd
+            THEN 'DURATION_OUTLIER' END AS duration_anomaly_reason,
+       CAST(departure_time AS DATE) AS flight_date, source || '->' || destination AS route
+FROM cf, s
+"""
+
+DURATION_ANOMALY_STATS_SQL = f"""
+WITH d AS ({DIM_FLIGHTS_SQL})
+SELECT count(*)::BIGINT AS total_flights, count(duration_minutes)::BIGINT AS flights_with_duration,
+       avg(CAST(duration_minutes AS DOUBLE)) AS mean_minutes, stddev_pop(CAST(duration_minutes AS DOUBLE)) AS stddev_minutes,
+       avg(CAST(duration_minutes AS DOUBLE)) - 2 * stddev_pop(CAST(duration_minutes AS DOUBLE)) AS lower_threshold,
+       avg(CAST(duration_minutes AS DOUBLE)) + 2 * stddev_pop(CAST(duration_minutes AS DOUBLE)) AS upper_threshold,
+       coalesce(sum(duration_anomaly_flag), 0)::BIGINT AS anomaly_count,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE round(100.0 * coalesce(sum(duration_anomaly_flag), 0) / count(*), 4) END
+         AS anomaly_percent
+FROM d
+"""
+
+KPI_FLIGHT_TRAFFIC_SQL = f"""
+WITH d AS ({DIM_FLIGHTS_SQL})
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS dimension, {c} AS value, count(*)::BIGINT AS flights FROM d GROUP BY {c}"
+    for c in ("airline", "route", "source", "destination"))
+
+KPI_AVERAGE_DURATION_SQL = f"""
+WITH d AS ({DIM_FLIGHTS_SQL})
+SELECT airline, false AS is_total, count(*)::BIGINT AS flights, avg(CAST(duration_minutes AS DOUBLE)) AS avg_duration_minutes
+FROM d GROUP BY airline
+UNION ALL
+SELECT NULL, true, count(*)::BIGINT, avg(CAST(duration_minutes AS DOUBLE)) FROM d
+"""
+
+_AGE_GROUP = ("CASE WHEN age IS NULL THEN 'UNKNOWN' WHEN age < 18 THEN 'UNDER_18' WHEN age <= 35 THEN '18_35' "
+              "WHEN age <= 55 THEN '36_55' ELSE '56_PLUS' END")
+
+DIM_PASSENGERS_SQL = f"""
+WITH cp AS ({CLEAN_PASSENGERS_SQL})
+SELECT passenger_id, age, {_AGE_GROUP} AS age_group, gender, date_of_birth FROM cp
+"""
+
+KPI_PASSENGERS_BY_AGE_GROUP_SQL = f"""
+WITH dp AS ({DIM_PASSENGERS_SQL})
+SELECT age_group, count(DISTINCT passenger_id)::BIGINT AS passengers FROM dp GROUP BY age_group
+"""
+
+
+_ROWS_PER_FILE = "\nUNION ALL\n".join(
+    f"SELECT source_file, {i} AS o, count(*) AS n FROM (SELECT DISTINCT source_file, source_row_num FROM {t}) GROUP BY 1"
+    for i, t in enumerate(("flights", "bookings", "passengers")))
+
+# CLEAN payments with generated payment ids left NULL: the generated ids hash
+# the batch id, whose form belongs to the landing code, so only the rows,
+# amounts, methods and flags are stated here (used by tests, not registered).
+CLEAN_PAYMENTS_WITHOUT_GENERATED_IDS_SQL = f"""
+WITH cnt AS ({_ROWS_PER_FILE}),
+     prior AS (SELECT source_file, sum(ceil(n / 200.0)) AS before FROM cnt GROUP BY 1),
+     pos AS (SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY source_row_num) AS position
+             FROM (SELECT DISTINCT * FROM payments)),
+     b AS (SELECT pos.*, coalesce(prior.before, 0) + floor((position - 1) / 200) + 1 AS batch_number
+           FROM pos LEFT JOIN prior USING (source_file)),
+     t AS (SELECT *, {clean("payment_id")} AS pid, {clean("booking_id")} AS bid, {clean("amount")} AS amt,
+                  {clean("payment_method")} AS m FROM b),
+     cb AS ({CLEAN_BOOKINGS_SQL}),
+     fr AS (SELECT fid, route FROM (
+              SELECT {clean("flight_id")} AS fid, source || '->' || destination AS route,
+                     row_number() OVER (PARTITION BY {clean("flight_id")} ORDER BY source_file DESC, source_row_num DESC) AS rn
+              FROM (SELECT DISTINCT * FROM flights) WHERE {clean("flight_id")} IS NOT NULL) WHERE rn = 1),
+     lv AS (SELECT t.*, {num("amt")} AS x,
+                   CASE WHEN {num("amt")} IS NOT NULL THEN CAST(CAST(amt AS DECIMAL(28, 8)) * 100000000 AS HUGEINT) END AS u,
+                   cb.flight_id AS f, fr.route AS r
+            FROM t LEFT JOIN cb ON cb.booking_id = t.bid LEFT JOIN fr ON fr.fid = cb.flight_id),
+     fm AS (SELECT f, sum(u) AS su, count(u) AS n FROM lv WHERE f IS NOT NULL AND u IS NOT NULL GROUP BY f),
+     rm AS (SELECT r, sum(u) AS su, count(u) AS n FROM lv WHERE r IS NOT NULL AND u IS NOT NULL GROUP BY r),
+     gm AS (SELECT sum(u) AS su, count(u) AS n FROM lv WHERE u IS NOT NULL),
+     mode AS (SELECT m FROM (SELECT m, count(*) AS n FROM t WHERE m IS NOT NULL GROUP BY m) ORDER BY n DESC, m ASC LIMIT 1),
+     linked AS (SELECT lv.*, coalesce(fm.su, rm.su, gm.su) AS su, coalesce(fm.n, rm.n, gm.n) AS sn,
+                       CASE WHEN pid IS NOT NULL THEN 'given:' || pid
+                            ELSE 'made:' || bid || '|' || coalesce(amount, 'None') || '|' || coalesce(payment_method, 'None')
+                                 || '|' || CAST(batch_number AS VARCHAR) END AS claim
+                FROM lv LEFT JOIN fm ON fm.f = lv.f LEFT JOIN rm ON rm.r = lv.r, gm WHERE bid IS NOT NULL),
+     c AS (SELECT *, row_number() OVER (PARTITION BY claim ORDER BY source_file, source_row_num) AS rn FROM linked)
+SELECT pid AS payment_id, bid AS booking_id,
+       CASE WHEN x IS NOT NULL THEN CAST(amt AS DECIMAL(12, 2))
+            -- exact mean in 1e-8 units, rounded half away from zero to cents (1e6 units)
+            WHEN sn > 0 THEN CAST(sign(su) * ((2 * abs(su) + sn * 1000000) // (2 * sn * 1000000)) AS DECIMAL(38, 0))
+                             / 100 END::DECIMAL(12, 2) AS amount,
+       coalesce(m, (SELECT m FROM mode)) AS payment_method, pid IS NULL AS source_key_missing, source_file, source_row_num
+FROM c
+WHERE rn = 1 AND coalesce(length(pid), 0) <= 128 AND length(bid) <= 64 AND coalesce(length(coalesce(m, (SELECT m FROM mode))), 0) <= 64
+"""
+
+
 QUERIES = {
     "profile_columns": PROFILE_COLUMNS_SQL,
     "profile_duplicate_rows": PROFILE_DUPLICATE_ROWS_SQL,
@@ -376,4 +506,12 @@ QUERIES = {
     "profile_route_outliers": PROFILE_ROUTE_OUTLIERS_SQL,
     "impute_airline_from_prefix": IMPUTE_AIRLINE_FROM_PREFIX_SQL,
     "normalize_case": NORMALIZE_CASE_SQL,
+    "clean_bookings": CLEAN_BOOKINGS_SQL,
+    "booking_survivorship": BOOKING_SURVIVORSHIP_SQL,
+    "dim_flights": DIM_FLIGHTS_SQL,
+    "duration_anomaly_stats": DURATION_ANOMALY_STATS_SQL,
+    "kpi_flight_traffic": KPI_FLIGHT_TRAFFIC_SQL,
+    "kpi_average_duration": KPI_AVERAGE_DURATION_SQL,
+    "dim_passengers": DIM_PASSENGERS_SQL,
+    "kpi_passengers_by_age_group": KPI_PASSENGERS_BY_AGE_GROUP_SQL,
 }

@@ -11,7 +11,8 @@ import pytest
 import runway.jobs.cleaning as cleaning
 import runway.jobs.ingest as ingest
 import runway.jobs.quality as quality
-from runway.plans.reference_sql import QUERIES
+import runway.jobs.reporting as reporting
+from runway.plans.reference_sql import CLEAN_PAYMENTS_WITHOUT_GENERATED_IDS_SQL, QUERIES
 
 JOBS = {
     "profile_columns": quality.profile_columns,
@@ -39,6 +40,14 @@ JOBS = {
     "profile_route_outliers": quality.profile_route_outliers,
     "impute_airline_from_prefix": cleaning.impute_airline_from_prefix,
     "normalize_case": cleaning.normalize_case_job,
+    "clean_bookings": cleaning.clean_bookings,
+    "booking_survivorship": cleaning.booking_survivorship,
+    "dim_flights": reporting.dim_flights,
+    "duration_anomaly_stats": reporting.duration_anomaly_stats,
+    "kpi_flight_traffic": reporting.kpi_flight_traffic,
+    "kpi_average_duration": reporting.kpi_average_duration,
+    "dim_passengers": reporting.dim_passengers,
+    "kpi_passengers_by_age_group": reporting.kpi_passengers_by_age_group,
 }
 
 
@@ -79,3 +88,14 @@ def test_query_matches_reference_sql(spark, duck, data_dir, name):
     assert len(actual) == len(expected)
     for got, want in zip(actual, expected):
         assert len(got) == len(want) and all(_same(x, y) for x, y in zip(got, want)), (got, want)
+
+
+def test_clean_payments_match_reference_sql_apart_from_generated_ids(spark, duck, data_dir):
+    from pyspark.sql import functions as F
+
+    expected = _rows(duck.execute(CLEAN_PAYMENTS_WITHOUT_GENERATED_IDS_SQL).fetchall())
+    df = cleaning.clean_payments(spark, f"{data_dir}/sf0.001")
+    masked = df.withColumn("payment_id", F.when(~F.col("source_key_missing"), F.col("payment_id")))
+    assert _rows(tuple(r) for r in masked.collect()) == expected
+    generated = df.filter(F.col("source_key_missing")).select("payment_id").collect()
+    assert all(len(r["payment_id"]) == 64 for r in generated)
