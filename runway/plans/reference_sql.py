@@ -480,6 +480,177 @@ WHERE rn = 1 AND coalesce(length(pid), 0) <= 128 AND length(bid) <= 64 AND coale
 """
 
 
+BOOKING_PAYMENT_SUMMARY_SQL = f"""
+WITH cb AS ({CLEAN_BOOKINGS_SQL}),
+     cp AS ({CLEAN_PAYMENTS_WITHOUT_GENERATED_IDS_SQL}),
+     agg AS (SELECT booking_id, count(*) AS n, sum(amount) AS total,
+                    string_agg(DISTINCT payment_method, ', ' ORDER BY payment_method) AS methods
+             FROM cp GROUP BY booking_id)
+SELECT cb.booking_id, coalesce(n, 0)::BIGINT AS payment_count,
+       coalesce(total, 0)::DECIMAL(14, 2) AS total_payment_amount, methods AS payment_method_summary,
+       CASE WHEN coalesce(n, 0) = 0 THEN 'UNPAID' WHEN n = 1 THEN 'SINGLE_PAYMENT' ELSE 'MULTIPLE_PAYMENTS' END
+         AS payment_category
+FROM cb LEFT JOIN agg USING (booking_id)
+"""
+
+FACT_BOOKINGS_SQL = f"""
+WITH cb AS ({CLEAN_BOOKINGS_SQL}),
+     df AS ({DIM_FLIGHTS_SQL}),
+     dp AS ({DIM_PASSENGERS_SQL}),
+     s AS ({BOOKING_PAYMENT_SUMMARY_SQL})
+SELECT cb.booking_id, cb.passenger_id, cb.flight_id, df.airline, df.source, df.destination, cb.booking_date,
+       CAST(year(cb.booking_date) AS INTEGER) AS booking_year, CAST(month(cb.booking_date) AS INTEGER) AS booking_month,
+       strftime(cb.booking_date, '%B') AS booking_month_name, CAST(day(cb.booking_date) AS INTEGER) AS booking_day,
+       cb.status, cb.seat_number, df.departure_time, df.arrival_time, df.duration_minutes, df.flight_date, df.route,
+       dp.age_group AS passenger_age_group, s.payment_count, s.total_payment_amount, s.payment_method_summary,
+       s.payment_category, CASE WHEN df.flight_id IS NOT NULL THEN 'MATCHED' ELSE 'UNMATCHED_FLIGHT' END AS flight_match_status
+FROM cb LEFT JOIN df ON df.flight_id = cb.flight_id LEFT JOIN dp ON dp.passenger_id = cb.passenger_id
+JOIN s ON s.booking_id = cb.booking_id
+"""
+
+_MONEY = "coalesce(sum(total_payment_amount), 0)::DECIMAL(24, 2)"
+
+KPI_REVENUE_BY_PAYMENT_CATEGORY_SQL = f"""
+WITH s AS ({BOOKING_PAYMENT_SUMMARY_SQL})
+SELECT payment_category, count(*)::BIGINT AS bookings, {_MONEY} AS revenue FROM s GROUP BY payment_category
+"""
+
+KPI_DAILY_TREND_SQL = f"""
+WITH f AS ({FACT_BOOKINGS_SQL})
+SELECT booking_date, count(DISTINCT booking_id)::BIGINT AS bookings, {_MONEY} AS revenue FROM f GROUP BY booking_date
+"""
+
+KPI_BOOKINGS_BY_AIRLINE_SQL, KPI_BOOKINGS_BY_ROUTE_SQL, KPI_BOOKINGS_BY_STATUS_SQL = (
+    f"""
+WITH f AS ({FACT_BOOKINGS_SQL})
+SELECT {c}, count(DISTINCT booking_id)::BIGINT AS bookings, {_MONEY} AS revenue FROM f GROUP BY {c}
+""" for c in ("airline", "route", "status"))
+
+KPI_TOP_ROUTES_SQL = f"""
+WITH f AS ({FACT_BOOKINGS_SQL}),
+     r AS (SELECT route, count(DISTINCT booking_id) AS bookings FROM f WHERE route IS NOT NULL GROUP BY route)
+SELECT CAST(row_number() OVER (ORDER BY bookings DESC, route ASC) AS INTEGER) AS position, route, bookings::BIGINT AS bookings
+FROM r ORDER BY bookings DESC, route ASC LIMIT 10
+"""
+
+KPI_HEADLINE_SQL = f"""
+WITH f AS ({FACT_BOOKINGS_SQL}),
+     s AS ({BOOKING_PAYMENT_SUMMARY_SQL}),
+     dp AS ({DIM_PASSENGERS_SQL}),
+     df AS ({DIM_FLIGHTS_SQL}),
+     m AS (SELECT (SELECT count(DISTINCT booking_id) FROM f) AS b, (SELECT count(DISTINCT passenger_id) FROM dp) AS p,
+                  (SELECT count(DISTINCT flight_id) FROM df) AS fl,
+                  (SELECT coalesce(sum(total_payment_amount), 0) FROM s)::DECIMAL(24, 2) AS rev)
+SELECT b::BIGINT AS total_bookings, p::BIGINT AS total_passengers, fl::BIGINT AS total_flights,
+       fl::BIGINT AS validated_flights, rev AS total_revenue,
+       CASE WHEN b = 0 THEN 0 ELSE round(rev / b, 2) END::DECIMAL(24, 2) AS average_booking_value,
+       CASE WHEN p = 0 THEN 0 ELSE round(rev / p, 2) END::DECIMAL(24, 2) AS revenue_per_passenger
+FROM m
+"""
+
+KPI_CALENDAR_ROLLUP_SQL = f"""
+WITH f AS ({FACT_BOOKINGS_SQL}),
+     p AS (SELECT CAST(year(booking_date) AS INTEGER) AS y, CAST(quarter(booking_date) AS INTEGER) AS q,
+                  CAST(month(booking_date) AS INTEGER) AS mo, CAST(day(booking_date) AS INTEGER) AS d,
+                  booking_id, total_payment_amount FROM f)
+SELECT 'day' AS level, y AS year, q AS quarter_number, mo AS month_number, d AS day,
+       count(DISTINCT booking_id)::BIGINT AS bookings, {_MONEY} AS revenue FROM p GROUP BY y, q, mo, d
+UNION ALL SELECT 'month', y, q, mo, NULL, count(DISTINCT booking_id)::BIGINT, {_MONEY} FROM p GROUP BY y, q, mo
+UNION ALL SELECT 'quarter', y, q, NULL, NULL, count(DISTINCT booking_id)::BIGINT, {_MONEY} FROM p GROUP BY y, q
+UNION ALL SELECT 'year', y, NULL, NULL, NULL, count(DISTINCT booking_id)::BIGINT, {_MONEY} FROM p GROUP BY y
+UNION ALL SELECT 'total', NULL, NULL, NULL, NULL, count(DISTINCT booking_id)::BIGINT, {_MONEY} FROM p
+"""
+
+
+KPI_SLICED_SQL = f"""
+WITH f AS ({FACT_BOOKINGS_SQL}),
+     dp AS ({DIM_PASSENGERS_SQL}),
+     df AS ({DIM_FLIGHTS_SQL}),
+     m AS (SELECT count(DISTINCT booking_id) AS b, coalesce(sum(total_payment_amount), 0)::DECIMAL(24, 2) AS rev FROM f)
+SELECT b::BIGINT AS bookings, rev AS revenue,
+       CASE WHEN b = 0 THEN 0 ELSE round(rev / b, 2) END::DECIMAL(24, 2) AS average_booking_value,
+       (SELECT count(DISTINCT passenger_id) FROM dp)::BIGINT AS passengers,
+       (SELECT count(DISTINCT flight_id) FROM df)::BIGINT AS flights
+FROM m
+"""
+
+DATE_DIMENSION_SQL = f"""
+WITH f AS ({FACT_BOOKINGS_SQL}),
+     b AS (SELECT min(booking_date) AS lo, max(booking_date) AS hi FROM f),
+     d AS (SELECT CAST(unnest(generate_series(make_date(year(lo), 1, 1), make_date(year(hi), 12, 31), INTERVAL 1 DAY)) AS DATE)
+                  AS calendar_date FROM b WHERE lo IS NOT NULL)
+SELECT calendar_date, CAST(year(calendar_date) AS INTEGER) AS year, CAST(month(calendar_date) AS INTEGER) AS month_number,
+       strftime(calendar_date, '%B') AS month_name, CAST(quarter(calendar_date) AS INTEGER) AS quarter_number,
+       'Qtr ' || quarter(calendar_date) AS quarter_label, CAST(day(calendar_date) AS INTEGER) AS day
+FROM d
+"""
+
+GOLD_INTEGRITY_SQL = f"""
+WITH cp AS ({CLEAN_PAYMENTS_WITHOUT_GENERATED_IDS_SQL}),
+     s AS ({BOOKING_PAYMENT_SUMMARY_SQL}),
+     f AS ({FACT_BOOKINGS_SQL}),
+     df AS ({DIM_FLIGHTS_SQL}),
+     dp AS ({DIM_PASSENGERS_SQL}),
+     v AS (SELECT
+       (SELECT count(*) FROM (SELECT flight_id FROM df GROUP BY 1 HAVING count(*) > 1))
+       + (SELECT count(*) FROM (SELECT passenger_id FROM dp GROUP BY 1 HAVING count(*) > 1))
+       + (SELECT count(*) FROM (SELECT booking_id FROM s GROUP BY 1 HAVING count(*) > 1))
+       + (SELECT count(*) FROM (SELECT booking_id FROM f GROUP BY 1 HAVING count(*) > 1)) AS dup,
+       (SELECT count(*) FROM df WHERE duration_anomaly_flag = 1 AND (flight_id IS NULL
+          OR flight_id IN (SELECT flight_id FROM df GROUP BY 1 HAVING count(*) > 1))) AS anomaly,
+       (SELECT count(*) FROM (SELECT booking_id FROM cp GROUP BY 1 HAVING count(*) > 1)) AS multi_expected,
+       (SELECT count(*) FROM s WHERE payment_category = 'MULTIPLE_PAYMENTS') AS multi_actual,
+       (SELECT coalesce(sum(amount), 0) FROM cp) AS money_expected,
+       (SELECT coalesce(sum(total_payment_amount), 0) FROM s) AS money_actual,
+       (SELECT count(*) FROM f WHERE flight_match_status = 'UNMATCHED_FLIGHT') AS unmatched)
+SELECT 'duplicate_keys' AS check_name, 0::DECIMAL(20, 2) AS expected, dup::DECIMAL(20, 2) AS actual,
+       CASE WHEN dup = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM v
+UNION ALL SELECT 'anomaly_flight_ids', 0, anomaly, CASE WHEN anomaly = 0 THEN 'PASS' ELSE 'FAIL' END FROM v
+UNION ALL SELECT 'multi_payment_groups', multi_expected, multi_actual,
+       CASE WHEN multi_expected = multi_actual THEN 'PASS' ELSE 'FAIL' END FROM v
+UNION ALL SELECT 'money_total', money_expected, money_actual,
+       CASE WHEN money_expected = money_actual THEN 'PASS' ELSE 'FAIL' END FROM v
+UNION ALL SELECT 'unmatched_facts', NULL, unmatched, 'INFO' FROM v
+"""
+
+VALIDATE_PAYMENTS_SQL = f"""
+WITH cp AS ({CLEAN_PAYMENTS_WITHOUT_GENERATED_IDS_SQL}),
+     cb AS ({CLEAN_BOOKINGS_SQL}),
+     g AS (SELECT booking_id, count(*) AS n FROM cp WHERE booking_id IS NOT NULL GROUP BY 1),
+     v AS (SELECT
+       (SELECT count(*) FROM cp) AS total_clean_payment_rows,
+       (SELECT count(*) FROM cb WHERE booking_id NOT IN (SELECT booking_id FROM g)) AS bookings_with_zero_payment_rows,
+       (SELECT count(*) FROM cb JOIN g USING (booking_id) WHERE n = 1) AS bookings_with_one_payment_row,
+       (SELECT count(*) FROM g WHERE n > 1) AS bookings_with_multiple_payment_rows,
+       (SELECT coalesce(sum(n), 0) FROM g WHERE n > 1) AS payment_rows_belonging_to_multiple_payment_bookings,
+       (SELECT count(*) FROM cp WHERE booking_id IS NOT NULL AND booking_id NOT IN (SELECT booking_id FROM cb))
+         AS orphan_booking_references,
+       (SELECT count(*) FROM cp WHERE {clean("booking_id")} IS NULL) AS missing_booking_id_payments,
+       (SELECT count(*) FROM cp WHERE amount IS NULL) AS invalid_or_non_numeric_amount_values,
+       (SELECT count(*) FROM cp WHERE amount = 0) AS zero_amounts,
+       (SELECT count(*) FROM cp WHERE amount < 0) AS negative_amounts)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS check_name, {c}::BIGINT AS value, 'INFO' AS severity FROM v" for c in (
+        "total_clean_payment_rows", "bookings_with_zero_payment_rows", "bookings_with_one_payment_row",
+        "bookings_with_multiple_payment_rows", "payment_rows_belonging_to_multiple_payment_bookings",
+        "orphan_booking_references", "missing_booking_id_payments", "invalid_or_non_numeric_amount_values",
+        "zero_amounts", "negative_amounts"))
+
+VALIDATE_ROUTE_OUTLIERS_SQL = f"""
+WITH cp AS ({CLEAN_PAYMENTS_WITHOUT_GENERATED_IDS_SQL}),
+     cb AS ({CLEAN_BOOKINGS_SQL}),
+     cf AS ({CLEAN_FLIGHTS_SQL}),
+     j AS (SELECT cf.source, cf.destination, CAST(cp.amount AS DOUBLE) AS a FROM cp
+           JOIN cb ON cb.booking_id = cp.booking_id JOIN cf ON cf.flight_id = cb.flight_id WHERE cp.amount IS NOT NULL),
+     s AS (SELECT source, destination, count(*) AS payment_rows, avg(a) AS mean_amount, stddev_pop(a) AS sd
+           FROM j GROUP BY source, destination)
+SELECT s.source, s.destination, s.payment_rows::BIGINT AS payment_rows, s.mean_amount, s.sd AS stddev_amount,
+       (SELECT count(*) FROM j WHERE j.source = s.source AND j.destination = s.destination
+          AND j.a > s.mean_amount + 3 * s.sd)::BIGINT AS outlier_rows
+FROM s
+"""
+
+
 QUERIES = {
     "profile_columns": PROFILE_COLUMNS_SQL,
     "profile_duplicate_rows": PROFILE_DUPLICATE_ROWS_SQL,
@@ -514,4 +685,19 @@ QUERIES = {
     "kpi_average_duration": KPI_AVERAGE_DURATION_SQL,
     "dim_passengers": DIM_PASSENGERS_SQL,
     "kpi_passengers_by_age_group": KPI_PASSENGERS_BY_AGE_GROUP_SQL,
+    "booking_payment_summary": BOOKING_PAYMENT_SUMMARY_SQL,
+    "fact_bookings": FACT_BOOKINGS_SQL,
+    "kpi_revenue_by_payment_category": KPI_REVENUE_BY_PAYMENT_CATEGORY_SQL,
+    "kpi_daily_trend": KPI_DAILY_TREND_SQL,
+    "kpi_bookings_by_airline": KPI_BOOKINGS_BY_AIRLINE_SQL,
+    "kpi_bookings_by_route": KPI_BOOKINGS_BY_ROUTE_SQL,
+    "kpi_bookings_by_status": KPI_BOOKINGS_BY_STATUS_SQL,
+    "kpi_top_routes": KPI_TOP_ROUTES_SQL,
+    "kpi_headline": KPI_HEADLINE_SQL,
+    "kpi_calendar_rollup": KPI_CALENDAR_ROLLUP_SQL,
+    "kpi_sliced": KPI_SLICED_SQL,
+    "date_dimension": DATE_DIMENSION_SQL,
+    "gold_integrity": GOLD_INTEGRITY_SQL,
+    "validate_payments": VALIDATE_PAYMENTS_SQL,
+    "validate_route_outliers": VALIDATE_ROUTE_OUTLIERS_SQL,
 }
