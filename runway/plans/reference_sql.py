@@ -651,6 +651,83 @@ FROM s
 """
 
 
+def _ref_rel(child: str, fk: str, parent: str, pk: str, name: str) -> str:
+    return f"""
+SELECT '{name}' AS relationship,
+       (SELECT count(*) FROM {child} c JOIN {parent} p ON p.{pk} = c.{fk})::BIGINT AS matched_rows,
+       (SELECT count(*) FROM {child} c WHERE c.{fk} IS NOT NULL AND c.{fk} NOT IN (SELECT {pk} FROM {parent}
+          WHERE {pk} IS NOT NULL))::BIGINT AS orphan_rows,
+       (SELECT count(*) FROM {child} WHERE {fk} IS NULL)::BIGINT AS missing_rows"""
+
+
+VALIDATE_RELATIONSHIPS_SQL = f"""
+WITH cb AS ({CLEAN_BOOKINGS_SQL}), cf AS ({CLEAN_FLIGHTS_SQL}), cpa AS ({CLEAN_PASSENGERS_SQL}),
+     cp AS ({CLEAN_PAYMENTS_WITHOUT_GENERATED_IDS_SQL})
+{_ref_rel("cb", "flight_id", "cf", "flight_id", "bookings.flight_id->flights")}
+UNION ALL
+{_ref_rel("cb", "passenger_id", "cpa", "passenger_id", "bookings.passenger_id->passengers")}
+UNION ALL
+{_ref_rel("cp", "booking_id", "cb", "booking_id", "payments.booking_id->bookings")}
+"""
+
+
+def _checks(names_and_exprs, severity: str = "'INFO'") -> str:
+    return "\nUNION ALL\n".join(f"SELECT '{n}' AS check_name, ({e})::BIGINT AS value, {severity} AS severity"
+                                for n, e in names_and_exprs)
+
+
+_PHONE_BAD = "({c} IS NOT NULL AND (length({c}) < 7 OR regexp_matches({c}, '[^+0-9 ()-]')))"
+
+VALIDATE_BOOKINGS_SQL = f"""
+WITH cb AS ({CLEAN_BOOKINGS_SQL})
+""" + _checks([
+    ("missing_booking_id", f"SELECT count(*) FROM cb WHERE {clean('booking_id')} IS NULL"),
+    ("duplicate_booking_id_groups", "SELECT count(*) FROM (SELECT booking_id FROM cb GROUP BY 1 HAVING count(*) > 1)"),
+    ("invalid_booking_dates", "SELECT count(*) FROM cb WHERE booking_date IS NULL"),
+    ("unexpected_status_values", f"SELECT count(*) FROM cb WHERE {clean('status')} IS NULL OR upper(status) NOT IN "
+                                 "('CONFIRMED', 'CANCELLED', 'PENDING')"),
+    ("passport_conflicts", f"SELECT count(*) FROM (SELECT passport_number FROM cb WHERE {clean('passport_number')} IS NOT NULL "
+                           "AND passenger_id IS NOT NULL GROUP BY 1 HAVING count(DISTINCT passenger_id) > 1)"),
+    ("seat_conflicts", "SELECT count(*) FROM (SELECT flight_id, seat_number FROM cb WHERE flight_id IS NOT NULL AND "
+                       "seat_number IS NOT NULL AND passenger_id IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT passenger_id) > 1)"),
+    ("emergency_contact_format_candidates",
+     f"SELECT count(*) FROM cb WHERE {_PHONE_BAD.format(c='emergency_contact_phone')}"),
+])
+
+VALIDATE_PASSENGERS_SQL = f"""
+WITH cp AS ({CLEAN_PASSENGERS_SQL})
+""" + _checks([
+    ("missing_passenger_id", f"SELECT count(*) FROM cp WHERE {clean('passenger_id')} IS NULL"),
+    ("duplicate_passenger_id_groups", "SELECT count(*) FROM (SELECT passenger_id FROM cp GROUP BY 1 HAVING count(*) > 1)"),
+    ("invalid_age", "SELECT count(*) FROM cp WHERE age IS NULL OR age < 0 OR age > 120"),
+    ("invalid_gender_candidates", "SELECT count(*) FROM cp WHERE gender IS NOT NULL AND upper(gender) NOT IN ('M', 'F')"),
+    ("invalid_email_candidates", "SELECT count(*) FROM cp WHERE email IS NOT NULL AND (strpos(email, '@') = 0 OR "
+                                 "strpos(substr(email, strpos(email, '@') + 2), '.') = 0)"),
+    ("invalid_phone_candidates", f"SELECT count(*) FROM cp WHERE {_PHONE_BAD.format(c='phone')}"),
+    ("invalid_aadhaar_candidates", "SELECT count(*) FROM cp WHERE aadhaar_id IS NOT NULL AND NOT regexp_full_match(aadhaar_id, '[0-9]{12}')"),
+    ("invalid_date_of_birth", "SELECT count(*) FROM cp WHERE date_of_birth IS NULL OR date_of_birth > DATE '2026-01-01'"),
+])
+
+VALIDATE_FLIGHTS_SQL = f"""
+WITH cf AS ({CLEAN_FLIGHTS_SQL}),
+     amb AS (SELECT substr(flight_id, 1, 2) AS p FROM (SELECT DISTINCT * FROM flights) WHERE {clean("flight_id")} IS NOT NULL
+             GROUP BY 1 HAVING count(DISTINCT {clean("airline")}) > 1),
+     v AS (SELECT (SELECT count(*) FROM amb) AS amb, (SELECT count(*) FROM airport_reference WHERE active) AS ap)
+""" + _checks([
+    ("missing_flight_id", f"SELECT count(*) FROM cf WHERE {clean('flight_id')} IS NULL"),
+    ("missing_airline", f"SELECT count(*) FROM cf WHERE {clean('airline')} IS NULL"),
+    ("duplicate_flight_id_groups", "SELECT count(*) FROM (SELECT flight_id FROM cf GROUP BY 1 HAVING count(*) > 1)"),
+    ("invalid_timestamps", "SELECT count(*) FROM cf WHERE departure_time IS NULL OR arrival_time IS NULL"),
+    ("arrival_before_departure", "SELECT count(*) FROM cf WHERE arrival_time < departure_time"),
+    ("duration_over_12_hours", "SELECT count(*) FROM cf WHERE duration_minutes > 720"),
+    ("missing_source_or_destination", f"SELECT count(*) FROM cf WHERE {clean('source')} IS NULL OR {clean('destination')} IS NULL"),
+    ("same_source_destination", "SELECT count(*) FROM cf WHERE source = destination"),
+]) + """
+UNION ALL SELECT 'ambiguous_prefixes', amb::BIGINT, CASE WHEN amb > 0 THEN 'WARNING' ELSE 'INFO' END FROM v
+UNION ALL SELECT 'active_airport_lookup_rows', ap::BIGINT, CASE WHEN ap = 0 THEN 'WARNING' ELSE 'INFO' END FROM v
+"""
+
+
 QUERIES = {
     "profile_columns": PROFILE_COLUMNS_SQL,
     "profile_duplicate_rows": PROFILE_DUPLICATE_ROWS_SQL,
@@ -700,4 +777,8 @@ QUERIES = {
     "gold_integrity": GOLD_INTEGRITY_SQL,
     "validate_payments": VALIDATE_PAYMENTS_SQL,
     "validate_route_outliers": VALIDATE_ROUTE_OUTLIERS_SQL,
+    "validate_relationships": VALIDATE_RELATIONSHIPS_SQL,
+    "validate_bookings": VALIDATE_BOOKINGS_SQL,
+    "validate_passengers": VALIDATE_PASSENGERS_SQL,
+    "validate_flights": VALIDATE_FLIGHTS_SQL,
 }
