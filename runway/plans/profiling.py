@@ -14,8 +14,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runway.functions.parse import NUMBER_PATTERN, parse_date, parse_double, parse_timestamp
-from runway.functions.text import clean_text, full_match, is_blank, trim_text
+from runway.functions.parse import parse_date, parse_double, parse_timestamp
+from runway.functions.text import clean_text, full_match, trim_text
 from runway.operators.lookup import active_rows
 from runway.plans.validation import AS_OF
 from runway.sources.sheets import ENTITIES, LINEAGE, SHEET_COLUMNS
