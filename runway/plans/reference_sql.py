@@ -728,6 +728,132 @@ UNION ALL SELECT 'active_airport_lookup_rows', ap::BIGINT, CASE WHEN ap = 0 THEN
 """
 
 
+def _payload(entity: str) -> str:
+    return "to_json({" + ", ".join(f"'{c}': {c}" for c in SHEET_COLUMNS[entity]) + "})"
+
+
+def _quarantined(entity: str, key: str) -> str:
+    return (f"SELECT '{entity}' AS entity, source_file, source_row_num, {key} AS record_identifier, category AS issue_category, "
+            f"CASE WHEN category IN ({{review}}) THEN 'review' WHEN category IN ({{info}}) THEN 'info' ELSE 'error' END "
+            f"AS severity, 'quarantined' AS status, payload AS original_payload FROM q_{entity} WHERE category IS NOT NULL")
+
+
+QUARANTINE_ROUTING_SQL = f"""
+WITH
+f0 AS (SELECT source_file, source_row_num, {_payload("flights")} AS payload, {clean("flight_id")} AS fid,
+              {clean("airline")} AS al, upper({clean("source")}) AS s, upper({clean("destination")}) AS d,
+              {ts(clean("departure_time"))} AS dep, {ts(clean("arrival_time"))} AS arr
+       FROM (SELECT DISTINCT * FROM flights)),
+lk AS (SELECT upper(airline_prefix) AS p, min(airline_name) AS name FROM airline_prefix_reference WHERE active GROUP BY 1),
+f1 AS (SELECT f0.*, row_number() OVER (PARTITION BY fid ORDER BY source_file, source_row_num) AS rn,
+              coalesce(al, lk.name) AS airline
+       FROM f0 LEFT JOIN lk ON lk.p = upper(substr(fid, 1, 2))),
+q_flights AS (SELECT *, CASE
+    WHEN fid IS NULL THEN 'invalid_critical_identifier'
+    WHEN rn > 1 THEN 'flight_id_collision'
+    WHEN airline IS NULL THEN 'missing_airline'
+    WHEN dep IS NULL OR arr IS NULL OR arr < dep OR epoch(arr) - epoch(dep) > 720 * 60 THEN 'invalid_flight_time'
+    WHEN s IS NULL OR d IS NULL THEN 'missing_airport'
+    WHEN length(s) <> 3 OR length(d) <> 3 OR length(airline) > 128 OR length(fid) > 64 THEN 'contract_violation'
+  END AS category FROM f1),
+p0 AS (SELECT source_file, source_row_num, {_payload("passengers")} AS payload, {clean("passenger_id")} AS pid,
+              {num(clean("age"))} AS a, {clean("date_of_birth")} AS dob_t, {dt(clean("date_of_birth"))} AS dob,
+              {clean("first_name")} AS fn, {clean("last_name")} AS ln, lower({clean("email")}) AS em,
+              {clean("gender")} AS g, {clean("phone")} AS ph, {clean("aadhaar_id")} AS ad
+       FROM (SELECT DISTINCT * FROM passengers)),
+p1 AS (SELECT *, row_number() OVER (PARTITION BY pid ORDER BY source_file, source_row_num) AS rn FROM p0),
+q_passengers AS (SELECT *, CASE
+    WHEN pid IS NULL OR rn > 1 THEN 'invalid_or_duplicate_passenger_id'
+    WHEN a IS NULL OR a < 0 OR a > 120 THEN 'invalid_age'
+    WHEN dob_t IS NOT NULL AND dob IS NULL THEN 'invalid_date_of_birth'
+    WHEN length(fn) > 128 OR length(ln) > 128 OR length(em) > 320 OR length(g) > 32 OR length(ph) > 64
+         OR length(ad) > 64 THEN 'contract_violation'
+  END AS category FROM p1),
+b0 AS (SELECT *, {_payload("bookings")} AS payload,
+              row_number() OVER (PARTITION BY {", ".join(_BK)} ORDER BY source_file, source_row_num) AS copy_rn,
+              ({" AND ".join(f"{clean(c)} IS NULL" for c in _BK)}) AS blank,
+              {clean("booking_id")} AS bid, {dt(clean("booking_date"))} AS bd, {clean("status")} AS st
+       FROM (SELECT DISTINCT * FROM bookings)),
+paid AS (SELECT DISTINCT {clean("booking_id")} AS k FROM payments WHERE {clean("booking_id")} IS NOT NULL),
+b1 AS (SELECT *, (NOT blank AND copy_rn = 1 AND bid IS NOT NULL AND bd IS NOT NULL) AS cand,
+              CASE WHEN upper(st) = 'CANCELLED' THEN 2 WHEN upper(st) = 'CONFIRMED' AND bid IN (SELECT k FROM paid) THEN 1
+                   ELSE 0 END AS pr FROM b0),
+b2 AS (SELECT *, CASE WHEN cand THEN row_number() OVER (PARTITION BY cand, bid
+                      ORDER BY bd DESC, pr DESC, source_file DESC, source_row_num DESC) END AS wrn FROM b1),
+q_bookings AS (SELECT *, CASE
+    WHEN blank OR copy_rn > 1 THEN 'excluded_booking_record'
+    WHEN bid IS NULL OR bd IS NULL THEN 'invalid_booking_record'
+    WHEN wrn > 1 THEN 'booking_id_conflict'
+    WHEN length(bid) > 64 OR length({clean("passenger_id")}) > 64 OR length({clean("flight_id")}) > 64
+         OR length(upper({clean("passport_number")})) > 64 OR length({clean("emergency_contact_phone")}) > 64
+         OR length(st) > 32 OR length({clean("seat_number")}) > 16 OR length({clean("emergency_contact_name")}) > 255
+         THEN 'contract_violation'
+  END AS category FROM b2),
+cnt AS ({_ROWS_PER_FILE}),
+prior AS (SELECT source_file, sum(ceil(n / 200.0)) AS before FROM cnt GROUP BY 1),
+y0 AS (SELECT *, {_payload("payments")} AS payload,
+              row_number() OVER (PARTITION BY source_file ORDER BY source_row_num) AS position
+       FROM (SELECT DISTINCT * FROM payments)),
+y1 AS (SELECT y0.*, coalesce(prior.before, 0) + floor((position - 1) / 200) + 1 AS batch_number,
+              {clean("payment_id")} AS pay_id, {clean("booking_id")} AS bid, {clean("amount")} AS amt,
+              {clean("payment_method")} AS m
+       FROM y0 LEFT JOIN prior USING (source_file)),
+mode AS (SELECT m FROM (SELECT m, count(*) AS n FROM y1 WHERE m IS NOT NULL GROUP BY m) ORDER BY n DESC, m ASC LIMIT 1),
+y2 AS (SELECT *, CASE WHEN bid IS NULL THEN NULL WHEN pay_id IS NOT NULL THEN 'given:' || pay_id
+                      ELSE 'made:' || bid || '|' || coalesce(amount, 'None') || '|' || coalesce(payment_method, 'None')
+                           || '|' || CAST(batch_number AS VARCHAR) END AS claim FROM y1),
+y3 AS (SELECT *, CASE WHEN claim IS NOT NULL THEN row_number() OVER (PARTITION BY claim ORDER BY source_file, source_row_num)
+                 END AS crn FROM y2),
+q_payments AS (SELECT *, CASE
+    WHEN bid IS NULL THEN 'unlinked_payment'
+    WHEN crn > 1 THEN 'duplicate_payment_id'
+    WHEN length(pay_id) > 128 OR length(bid) > 64 OR length(coalesce(m, (SELECT m FROM mode))) > 64
+         OR ({num("amt")} IS NOT NULL AND TRY_CAST(amt AS DECIMAL(12, 2)) IS NULL) THEN 'contract_violation'
+  END AS category FROM y3)
+{_quarantined("flights", "fid")}
+UNION ALL {_quarantined("passengers", "pid")}
+UNION ALL {_quarantined("bookings", "bid")}
+UNION ALL {_quarantined("payments", "pay_id")}
+""".replace("{review}", "'invalid_critical_identifier', 'flight_id_collision', 'invalid_flight_time', "
+           "'booking_id_conflict', 'unlinked_payment'").replace("{info}", "'excluded_booking_record'")
+
+
+_RAW_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{e}' AS entity, count(*) AS raw_rows FROM (SELECT DISTINCT source_file, source_row_num FROM {e}) "
+    f"WHERE NOT starts_with(regexp_extract(source_file, '[^/]*$'), '~$')"
+    for e in ("flights", "bookings", "passengers", "payments"))
+
+_CLEAN_COUNTS = f"""
+SELECT 'flights' AS entity, count(*) AS clean_rows FROM ({CLEAN_FLIGHTS_SQL})
+UNION ALL SELECT 'bookings', count(*) FROM ({CLEAN_BOOKINGS_SQL})
+UNION ALL SELECT 'passengers', count(*) FROM ({CLEAN_PASSENGERS_SQL})
+UNION ALL SELECT 'payments', count(*) FROM ({CLEAN_PAYMENTS_WITHOUT_GENERATED_IDS_SQL})
+"""
+
+LAYER_RECONCILIATION_SQL = f"""
+WITH r AS ({_RAW_COUNTS}), c AS ({_CLEAN_COUNTS}),
+     q AS (SELECT entity, count(*) AS quarantine_rows FROM ({QUARANTINE_ROUTING_SQL}) GROUP BY entity)
+SELECT r.entity, r.raw_rows::BIGINT AS raw_rows, coalesce(c.clean_rows, 0)::BIGINT AS clean_rows,
+       coalesce(q.quarantine_rows, 0)::BIGINT AS quarantine_rows,
+       (r.raw_rows - coalesce(c.clean_rows, 0))::BIGINT AS raw_minus_clean,
+       (coalesce(c.clean_rows, 0) + coalesce(q.quarantine_rows, 0))::BIGINT AS clean_plus_quarantine
+FROM r LEFT JOIN c USING (entity) LEFT JOIN q USING (entity)
+"""
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT entity, issue_category, count(*)::BIGINT AS row_count,
+       count(*) FILTER (WHERE original_payload IS NULL)::BIGINT AS untraceable_rows
+FROM ({QUARANTINE_ROUTING_SQL}) GROUP BY entity, issue_category
+"""
+
+VALIDATE_ROW_COUNTS_SQL = f"""
+WITH r AS ({_RAW_COUNTS}), c AS ({_CLEAN_COUNTS})
+SELECT r.entity, r.raw_rows::BIGINT AS raw_rows, r.raw_rows::BIGINT AS expected_rows, 'PASS' AS status,
+       coalesce(c.clean_rows, 0)::BIGINT AS clean_rows
+FROM r LEFT JOIN c USING (entity)
+"""
+
+
 QUERIES = {
     "profile_columns": PROFILE_COLUMNS_SQL,
     "profile_duplicate_rows": PROFILE_DUPLICATE_ROWS_SQL,
@@ -781,4 +907,8 @@ QUERIES = {
     "validate_bookings": VALIDATE_BOOKINGS_SQL,
     "validate_passengers": VALIDATE_PASSENGERS_SQL,
     "validate_flights": VALIDATE_FLIGHTS_SQL,
+    "quarantine_routing": QUARANTINE_ROUTING_SQL,
+    "layer_reconciliation": LAYER_RECONCILIATION_SQL,
+    "quarantine_summary": QUARANTINE_SUMMARY_SQL,
+    "validate_row_counts": VALIDATE_ROW_COUNTS_SQL,
 }
