@@ -738,8 +738,7 @@ def _quarantined(entity: str, key: str) -> str:
             f"AS severity, 'quarantined' AS status, payload AS original_payload FROM q_{entity} WHERE category IS NOT NULL")
 
 
-QUARANTINE_ROUTING_SQL = f"""
-WITH
+_QUARANTINE_CTES = f"""
 f0 AS (SELECT source_file, source_row_num, {_payload("flights")} AS payload, {clean("flight_id")} AS fid,
               {clean("airline")} AS al, upper({clean("source")}) AS s, upper({clean("destination")}) AS d,
               {ts(clean("departure_time"))} AS dep, {ts(clean("arrival_time"))} AS arr
@@ -758,7 +757,7 @@ q_flights AS (SELECT *, CASE
   END AS category FROM f1),
 p0 AS (SELECT source_file, source_row_num, {_payload("passengers")} AS payload, {clean("passenger_id")} AS pid,
               {num(clean("age"))} AS a, {clean("date_of_birth")} AS dob_t, {dt(clean("date_of_birth"))} AS dob,
-              {clean("first_name")} AS fn, {clean("last_name")} AS ln, lower({clean("email")}) AS em,
+              {clean("first_name")} AS fn, {clean("last_name")} AS ln, lower({clean("email")}) AS em, {clean("email")} AS em_t,
               {clean("gender")} AS g, {clean("phone")} AS ph, {clean("aadhaar_id")} AS ad
        FROM (SELECT DISTINCT * FROM passengers)),
 p1 AS (SELECT *, row_number() OVER (PARTITION BY pid ORDER BY source_file, source_row_num) AS rn FROM p0),
@@ -810,11 +809,14 @@ q_payments AS (SELECT *, CASE
     WHEN length(pay_id) > 128 OR length(bid) > 64 OR length(coalesce(m, (SELECT m FROM mode))) > 64
          OR ({num("amt")} IS NOT NULL AND TRY_CAST(amt AS DECIMAL(12, 2)) IS NULL) THEN 'contract_violation'
   END AS category FROM y3)
+"""
+
+QUARANTINE_ROUTING_SQL = ("WITH\n" + _QUARANTINE_CTES + f"""
 {_quarantined("flights", "fid")}
 UNION ALL {_quarantined("passengers", "pid")}
 UNION ALL {_quarantined("bookings", "bid")}
 UNION ALL {_quarantined("payments", "pay_id")}
-""".replace("{review}", "'invalid_critical_identifier', 'flight_id_collision', 'invalid_flight_time', "
+""").replace("{review}", "'invalid_critical_identifier', 'flight_id_collision', 'invalid_flight_time', "
            "'booking_id_conflict', 'unlinked_payment'").replace("{info}", "'excluded_booking_record'")
 
 
@@ -854,6 +856,53 @@ FROM r LEFT JOIN c USING (entity)
 """
 
 
+_EVENTS = f"""
+cbk AS (SELECT booking_id, flight_id FROM ({CLEAN_BOOKINGS_SQL})),
+fr AS (SELECT fid, route FROM (
+         SELECT {clean("flight_id")} AS fid, source || '->' || destination AS route,
+                row_number() OVER (PARTITION BY {clean("flight_id")} ORDER BY source_file DESC, source_row_num DESC) AS r
+         FROM (SELECT DISTINCT * FROM flights) WHERE {clean("flight_id")} IS NOT NULL) WHERE r = 1),
+lv AS (SELECT q_payments.*, cbk.flight_id AS mf, fr.route AS mr, {num("amt")} AS x
+       FROM q_payments LEFT JOIN cbk ON cbk.booking_id = q_payments.bid LEFT JOIN fr ON fr.fid = cbk.flight_id),
+fm AS (SELECT DISTINCT mf FROM lv WHERE mf IS NOT NULL AND x IS NOT NULL),
+rm AS (SELECT DISTINCT mr FROM lv WHERE mr IS NOT NULL AND x IS NOT NULL),
+events AS (
+  SELECT 'flights' AS entity, 'FLIGHT_AIRLINE_PREFIX' AS rule_identifier, 'impute' AS action FROM q_flights
+  WHERE fid IS NOT NULL AND rn = 1 AND al IS NULL AND airline IS NOT NULL
+  UNION ALL
+  SELECT 'passengers', 'PASSENGER_EMAIL_CASE', 'normalize' FROM q_passengers
+  WHERE category IS NULL AND em_t IS NOT NULL AND em_t <> em
+  UNION ALL
+  SELECT 'bookings', 'BOOKING_PASSPORT_CASE', 'normalize' FROM q_bookings
+  WHERE cand AND {clean("passport_number")} IS NOT NULL AND {clean("passport_number")} <> upper({clean("passport_number")})
+  UNION ALL
+  SELECT 'bookings', 'BOOKING_CONFLICT_SELECTION', 'select'
+  FROM (SELECT *, count(*) OVER (PARTITION BY cand, bid) AS gs FROM q_bookings) WHERE cand AND wrn = 1 AND gs > 1
+  UNION ALL
+  SELECT 'payments', CASE WHEN mf IN (SELECT mf FROM fm) THEN 'PAYMENT_AMOUNT_FLIGHT_MEAN'
+                          WHEN mr IN (SELECT mr FROM rm) THEN 'PAYMENT_AMOUNT_ROUTE_MEAN'
+                          ELSE 'PAYMENT_AMOUNT_GLOBAL_MEAN' END, 'impute'
+  FROM lv WHERE category IS NULL AND x IS NULL AND (SELECT count(x) FROM lv) > 0
+  UNION ALL
+  SELECT 'payments', 'PAYMENT_SURROGATE_KEY', 'generate' FROM q_payments WHERE category IS NULL AND pay_id IS NULL
+  UNION ALL
+  SELECT 'payments', 'PAYMENT_METHOD_BATCH_MODE', 'impute' FROM q_payments
+  WHERE category IS NULL AND m IS NULL AND (SELECT m FROM mode) IS NOT NULL)"""
+
+AUDIT_SUMMARY_SQL = ("WITH\n" + _QUARANTINE_CTES + ",\n" + _EVENTS + """
+SELECT entity, rule_identifier, action, count(*)::BIGINT AS events FROM events GROUP BY entity, rule_identifier, action
+""")
+
+CLEAN_RUN_SQL = ("WITH\n" + _QUARANTINE_CTES + ",\n" + _EVENTS + ",\n" + f"""
+r AS ({"\nUNION ALL\n".join(f"SELECT '{e}' AS entity, count(*) AS raw_rows FROM (SELECT DISTINCT source_file, source_row_num FROM {e})" for e in ("flights", "bookings", "passengers", "payments"))}),
+c AS ({_CLEAN_COUNTS}),
+k AS (SELECT entity, count(*) AS corrections FROM events WHERE rule_identifier <> 'BOOKING_CONFLICT_SELECTION' GROUP BY entity)
+SELECT r.entity, r.raw_rows::BIGINT AS raw_rows, coalesce(c.clean_rows, 0)::BIGINT AS clean_rows,
+       (r.raw_rows - coalesce(c.clean_rows, 0))::BIGINT AS quarantined_rows, coalesce(k.corrections, 0)::BIGINT AS corrections
+FROM r LEFT JOIN c USING (entity) LEFT JOIN k USING (entity)
+""")
+
+
 QUERIES = {
     "profile_columns": PROFILE_COLUMNS_SQL,
     "profile_duplicate_rows": PROFILE_DUPLICATE_ROWS_SQL,
@@ -911,4 +960,6 @@ QUERIES = {
     "layer_reconciliation": LAYER_RECONCILIATION_SQL,
     "quarantine_summary": QUARANTINE_SUMMARY_SQL,
     "validate_row_counts": VALIDATE_ROW_COUNTS_SQL,
+    "audit_summary": AUDIT_SUMMARY_SQL,
+    "clean_run": CLEAN_RUN_SQL,
 }
