@@ -903,6 +903,58 @@ FROM r LEFT JOIN c USING (entity) LEFT JOIN k USING (entity)
 """)
 
 
+VALIDATE_KEYS_SQL = f"""
+WITH cf AS ({CLEAN_FLIGHTS_SQL}), cb AS ({CLEAN_BOOKINGS_SQL}), cpa AS ({CLEAN_PASSENGERS_SQL}),
+     cp AS ({CLEAN_PAYMENTS_WITHOUT_GENERATED_IDS_SQL}),
+     v AS (SELECT
+       (SELECT count(*) FROM cf WHERE {clean("flight_id")} IS NULL) AS f_m,
+       (SELECT count(*) FROM (SELECT flight_id FROM cf GROUP BY 1 HAVING count(*) > 1)) AS f_d,
+       (SELECT count(*) FROM cb WHERE {clean("booking_id")} IS NULL) AS b_m,
+       (SELECT count(*) FROM (SELECT booking_id FROM cb GROUP BY 1 HAVING count(*) > 1)) AS b_d,
+       (SELECT count(*) FROM cpa WHERE {clean("passenger_id")} IS NULL) AS p_m,
+       (SELECT count(*) FROM (SELECT passenger_id FROM cpa GROUP BY 1 HAVING count(*) > 1)) AS p_d,
+       -- generated payment ids are left out of this statement; they hash distinct claims, so only
+       -- given ids can repeat
+       (SELECT count(*) FROM cp WHERE NOT source_key_missing AND {clean("payment_id")} IS NULL) AS y_m,
+       (SELECT count(*) FROM (SELECT payment_id FROM cp WHERE payment_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS y_d,
+       (SELECT count(*) FROM (SELECT booking_id FROM cb GROUP BY 1 HAVING count(DISTINCT coalesce(status, '')) > 1)) AS st)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS check_name, {c}::BIGINT AS value, CASE WHEN {c} > 0 THEN '{bad}' ELSE 'PASS' END AS severity FROM v"
+    for n, c, bad in (
+        ("clean_flights_missing_key", "f_m", "FAIL"), ("clean_flights_duplicate_groups", "f_d", "FAIL"),
+        ("clean_bookings_missing_key", "b_m", "FAIL"), ("clean_bookings_duplicate_groups", "b_d", "FAIL"),
+        ("clean_passengers_missing_key", "p_m", "FAIL"), ("clean_passengers_duplicate_groups", "p_d", "FAIL"),
+        ("clean_payments_missing_key", "y_m", "FAIL"), ("clean_payments_duplicate_groups", "y_d", "FAIL"),
+        ("bookings_conflicting_states", "st", "WARNING")))
+
+VALIDATION_VERDICT_SQL = f"""
+WITH rc AS ({VALIDATE_ROW_COUNTS_SQL}), k AS ({VALIDATE_KEYS_SQL}), f AS ({VALIDATE_FLIGHTS_SQL}),
+     qs AS ({QUARANTINE_SUMMARY_SQL}),
+     fails AS (SELECT 'row_count:' || entity AS reason FROM rc WHERE status = 'FAIL'
+               UNION ALL SELECT check_name FROM k WHERE severity = 'FAIL'),
+     warns AS (SELECT check_name AS reason FROM f WHERE severity = 'WARNING'
+               UNION ALL SELECT 'untraceable_quarantine_rows' FROM (SELECT sum(untraceable_rows) AS u FROM qs) WHERE u > 0)
+SELECT CASE WHEN (SELECT count(*) FROM fails) > 0 THEN 'FAIL' WHEN (SELECT count(*) FROM warns) > 0 THEN 'WARNING'
+            ELSE 'PASS' END AS verdict,
+       CASE WHEN (SELECT count(*) FROM fails) > 0 THEN (SELECT list(reason ORDER BY reason) FROM fails)
+            WHEN (SELECT count(*) FROM warns) > 0 THEN (SELECT list(reason ORDER BY reason) FROM warns)
+            ELSE [] END AS reasons
+"""
+
+IMPUTE_AMOUNT_HIERARCHICAL_MEAN_SQL = ("WITH\n" + _QUARANTINE_CTES + ",\n" + _EVENTS + ",\n" + f"""
+u AS (SELECT *, CASE WHEN x IS NOT NULL THEN CAST(CAST(amt AS DECIMAL(28, 8)) * 100000000 AS HUGEINT) END AS units FROM lv),
+fs AS (SELECT mf, sum(units) AS su, count(units) AS n FROM u WHERE mf IS NOT NULL AND units IS NOT NULL GROUP BY mf),
+rs AS (SELECT mr, sum(units) AS su, count(units) AS n FROM u WHERE mr IS NOT NULL AND units IS NOT NULL GROUP BY mr),
+gs AS (SELECT sum(units) AS su, count(units) AS n FROM u WHERE units IS NOT NULL)
+SELECT u.source_file, u.source_row_num,
+       CASE WHEN fs.n IS NOT NULL THEN 'flight' WHEN rs.n IS NOT NULL THEN 'route' ELSE 'global' END AS level,
+       CAST(coalesce(fs.su, rs.su, CASE WHEN gs.n > 0 THEN gs.su END) AS DOUBLE)
+         / coalesce(fs.n, rs.n, CASE WHEN gs.n > 0 THEN gs.n END) / 100000000 AS imputed_amount
+FROM u LEFT JOIN fs ON fs.mf = u.mf LEFT JOIN rs ON rs.mr = u.mr, gs
+WHERE u.bid IS NOT NULL AND u.x IS NULL
+""")
+
+
 QUERIES = {
     "profile_columns": PROFILE_COLUMNS_SQL,
     "profile_duplicate_rows": PROFILE_DUPLICATE_ROWS_SQL,
@@ -962,4 +1014,8 @@ QUERIES = {
     "validate_row_counts": VALIDATE_ROW_COUNTS_SQL,
     "audit_summary": AUDIT_SUMMARY_SQL,
     "clean_run": CLEAN_RUN_SQL,
+    "pii_safe_export": DIM_PASSENGERS_SQL,
+    "validate_keys": VALIDATE_KEYS_SQL,
+    "validation_verdict": VALIDATION_VERDICT_SQL,
+    "impute_amount_hierarchical_mean": IMPUTE_AMOUNT_HIERARCHICAL_MEAN_SQL,
 }
