@@ -671,7 +671,7 @@ UNION ALL
 """
 
 
-def _checks(names_and_exprs, severity: str = "'INFO'") -> str:
+def _check_rows(names_and_exprs, severity: str = "'INFO'") -> str:
     return "\nUNION ALL\n".join(f"SELECT '{n}' AS check_name, ({e})::BIGINT AS value, {severity} AS severity"
                                 for n, e in names_and_exprs)
 
@@ -680,7 +680,7 @@ _PHONE_BAD = "({c} IS NOT NULL AND (length({c}) < 7 OR regexp_matches({c}, '[^+0
 
 VALIDATE_BOOKINGS_SQL = f"""
 WITH cb AS ({CLEAN_BOOKINGS_SQL})
-""" + _checks([
+""" + _check_rows([
     ("missing_booking_id", f"SELECT count(*) FROM cb WHERE {clean('booking_id')} IS NULL"),
     ("duplicate_booking_id_groups", "SELECT count(*) FROM (SELECT booking_id FROM cb GROUP BY 1 HAVING count(*) > 1)"),
     ("invalid_booking_dates", "SELECT count(*) FROM cb WHERE booking_date IS NULL"),
@@ -696,7 +696,7 @@ WITH cb AS ({CLEAN_BOOKINGS_SQL})
 
 VALIDATE_PASSENGERS_SQL = f"""
 WITH cp AS ({CLEAN_PASSENGERS_SQL})
-""" + _checks([
+""" + _check_rows([
     ("missing_passenger_id", f"SELECT count(*) FROM cp WHERE {clean('passenger_id')} IS NULL"),
     ("duplicate_passenger_id_groups", "SELECT count(*) FROM (SELECT passenger_id FROM cp GROUP BY 1 HAVING count(*) > 1)"),
     ("invalid_age", "SELECT count(*) FROM cp WHERE age IS NULL OR age < 0 OR age > 120"),
@@ -713,7 +713,7 @@ WITH cf AS ({CLEAN_FLIGHTS_SQL}),
      amb AS (SELECT substr(flight_id, 1, 2) AS p FROM (SELECT DISTINCT * FROM flights) WHERE {clean("flight_id")} IS NOT NULL
              GROUP BY 1 HAVING count(DISTINCT {clean("airline")}) > 1),
      v AS (SELECT (SELECT count(*) FROM amb) AS amb, (SELECT count(*) FROM airport_reference WHERE active) AS ap)
-""" + _checks([
+""" + _check_rows([
     ("missing_flight_id", f"SELECT count(*) FROM cf WHERE {clean('flight_id')} IS NULL"),
     ("missing_airline", f"SELECT count(*) FROM cf WHERE {clean('airline')} IS NULL"),
     ("duplicate_flight_id_groups", "SELECT count(*) FROM (SELECT flight_id FROM cf GROUP BY 1 HAVING count(*) > 1)"),
