@@ -224,6 +224,17 @@ def score(documents: DataFrame, detector: Detector, doc_id: str = "doc_id", text
     return source.mapInArrow(run, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, score double")
 
 
+def drop_toxic(documents: DataFrame, detector: Detector, text: str = "text") -> DataFrame:
+    """``documents`` without those whose text is toxic; all columns stay."""
+    columns = documents.columns
+
+    def run(batches):
+        for batch in parts(batches, text):
+            yield batch.filter(pa.array(detector.score(batch.column(text)) < TOXIC)).select(columns)
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def learned(spark: SparkSession, folder: str) -> Detector:
     """A detector that knows four fifths of the labels."""
     documents, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
