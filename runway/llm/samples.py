@@ -14,12 +14,18 @@ def fold(key: str, folds: int) -> Column:
 def choose(labels: DataFrame, key: str, label: str, each: int) -> DataFrame:
     """``key, label`` of up to ``each`` rows of every label, by the key's hash.
 
+    Labels must be few, as classes are.
+
     ``labels`` may be of any size; the result is at most ``each`` rows a label
     and may be broadcast. Rows without a key or label are left out.
     """
-    usable = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(key, label)
-    order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
-    return usable.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= each).select(F.col(key).alias("key"), F.col(label).alias("label"))
+    usable = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(F.col(key).alias("key"), F.col(label).alias("label"))
+    usable = usable.withColumn("draw", F.xxhash64("key"))
+    # Twice the share that is needed passes, so that no label's rows all meet in one task.
+    share = usable.groupBy("label").agg((2.0 * each / F.count("*")).alias("share"))
+    usable = usable.join(F.broadcast(share), "label").where((F.col("draw") / 2.0**64 + 0.5 < F.col("share")))
+    order = Window.partitionBy("label").orderBy("draw", "key")
+    return usable.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= each).select("key", "label")
 
 
 def labelled_texts(documents: DataFrame, chosen: DataFrame, key: str, text: str) -> DataFrame:
