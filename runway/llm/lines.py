@@ -39,51 +39,54 @@ def _line_keys(rows: DataFrame) -> DataFrame:
     n = F.size("words")
     # A line one word longer is cut as its shorter neighbour, too.
     keys = F.when(n >= NEAR_WORDS, F.array(*_halves(F.col("words"), n), *_halves(F.col("words"), n - 1)))
-    return lines.select(F.struct("doc", "row", "line").alias("place"), F.xxhash64("words").alias("hash"), keys.alias("keys"))
+    return lines.select("row", F.struct("doc", "line").alias("place"), F.xxhash64("words").alias("hash"), keys.alias("keys"))
 
 
-def _sharing(distinct: DataFrame) -> DataFrame:
-    """Lines that share a half with another line."""
-    halves = distinct.select("hash", F.explode("keys").alias("key"))
-    shared = halves.groupBy("key").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("key")
-    return distinct.join(halves.join(shared, "key", "left_semi").select("hash").distinct(), "hash", "left_semi").select("hash", "place")
+def _shared(keyed: DataFrame) -> DataFrame:
+    """Rows whose ``key`` another row has, too. No line has a key twice."""
+    shared = keyed.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1").select("key")
+    return keyed.join(shared, "key", "left_semi")
 
 
 def _variants(lines: DataFrame) -> DataFrame:
-    """``rest, gap, n, line`` for every word that a line lacks or could lack.
+    """``hash, gap, n, key`` for every word that a line lacks or could lack.
 
     A word's code depends on its place. The codes up to a word and, moved by
     one, those after it give the hash of the line without it, so all variants
     of a line take one pass.
     """
-    words = lines.select(F.struct("place", "hash").alias("line"), "hash", F.posexplode("words").alias("gap", "word"))
-    coded = words.select("line", "hash", "gap", F.xxhash64("gap", "word").alias("code"), F.xxhash64(F.col("gap") - 1, "word").alias("moved"))
+    coded = lines.select("hash", F.posexplode("words").alias("gap", "word")).select(
+        "hash", "gap", F.xxhash64("gap", "word").alias("code"), F.xxhash64(F.col("gap") - 1, "word").alias("moved")
+    )
     whole = Window.partitionBy("hash")
     so_far = whole.orderBy("gap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     xor = F.bit_xor
     summed = coded.select(
-        "line", "gap", F.count("*").over(whole).alias("n"), xor("code").over(whole).alias("full"),
+        "hash", "gap", F.count("*").over(whole).cast("int").alias("n"), xor("code").over(whole).alias("full"),
         xor("code").over(so_far).bitwiseXOR(F.col("code")).bitwiseXOR(xor("moved").over(whole)).bitwiseXOR(xor("moved").over(so_far)).alias("without"),
     )
-    variant = lambda rest, gap, n: F.struct(F.col(rest).alias("rest"), gap.alias("gap"), n.alias("n"))
+    variant = lambda rest, gap, n: F.struct(gap.alias("gap"), n.alias("n"), F.xxhash64(rest, gap, n).alias("key"))
     gap, n = F.col("gap"), F.col("n")
     two = [variant("without", gap, n - 1), variant("full", gap, n)]
-    return summed.select("line", F.inline(F.when(gap == n - 1, F.array(*two, variant("full", gap + 1, n))).otherwise(F.array(*two))))
+    return summed.select("hash", F.inline(F.when(gap == n - 1, F.array(*two, variant("full", gap + 1, n))).otherwise(F.array(*two))))
 
 
-def _near(spark: SparkSession, stage: Staging, rows: DataFrame, distinct: DataFrame) -> DataFrame:
+def _near(stage: Staging, rows: DataFrame, lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """``hash`` of the lines that have an earlier line but for one word."""
-    wanted = _sharing(distinct).groupBy("place.row").agg(F.collect_list(F.struct("place", "hash")).alias("wanted"))
-    texts = rows.dropDuplicates(["row"]).join(wanted, "row").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
-    lines = stage.put("sharing", texts.select("w.hash", "w.place", _words(F.get("lines", F.col("w.place.line"))).alias("words")))
-    variants = stage.put("variants", _variants(lines))
-    key = ["rest", "gap", "n"]
-    groups = variants.groupBy(*key).agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first <> last").drop("last")
-    pairs = variants.join(groups, key).where("line <> first").select("gap", "n", F.col("line.hash").alias("hash"), F.col("first.hash").alias("other"))
-    pairs = pairs.join(lines.select("hash", "words"), "hash").join(lines.select(F.col("hash").alias("other"), F.col("words").alias("others")), "other")
+    sharing = _shared(distinct.select("hash", F.explode("keys").alias("key"))).select("hash").distinct()
+    first = distinct.join(sharing, "hash").select("hash", "place")
+    wanted = lines.join(first, ["hash", "place"]).groupBy("row").agg(F.collect_set(F.struct("hash", "place")).alias("wanted"))
+    texts = rows.select("row", "text").join(wanted, "row").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
+    texts = texts.select("w.hash", "w.place", _words(F.get("lines", F.col("w.place.line"))).alias("words"))
+    known = stage.put("sharing", texts.dropDuplicates(["hash"]))
+
+    variants = stage.put("variants", _shared(_variants(known))).join(known.select("hash", F.struct("place", "hash").alias("own")), "hash")
+    earliest = variants.groupBy("key").agg(F.min("own").alias("first"))
+    pairs = variants.join(earliest, "key").where("own <> first").select("gap", "n", "hash", F.col("first.hash").alias("other"))
+    pairs = pairs.join(known.select("hash", "words"), "hash").join(known.select(F.col("hash").alias("other"), F.col("words").alias("others")), "other")
 
     def rest(words: str) -> Column:
-        after = F.slice(words, F.col("gap") + 1 + F.size(words) - F.col("n").cast("int"), F.greatest(F.lit(0), F.col("n").cast("int") - F.col("gap")))
+        after = F.slice(words, F.col("gap") + 1 + F.size(words) - F.col("n"), F.greatest(F.lit(0), F.col("n") - F.col("gap")))
         return F.concat(F.slice(words, F.lit(1), F.col("gap")), after)
 
     return pairs.where(rest("words") == rest("others")).select("hash").distinct()
@@ -106,12 +109,12 @@ def dedup_lines(spark: SparkSession, documents: DataFrame, doc_id: str = "doc_id
     row = F.xxhash64(doc_id, text)
     rows = documents.select(F.col(doc_id).alias("doc"), row.alias("row"), F.col(text).alias("text"))
     lines = stage.put("lines", _line_keys(rows))
-    distinct = stage.put("distinct", lines.groupBy("hash").agg(F.min("place").alias("place"), F.max("place").alias("last"), F.min("keys").alias("keys")))
-    near = _near(spark, stage, rows, distinct).withColumn("near", F.lit(True))
-    marked = distinct.join(near, "hash", "left").where("near or place <> last").select("hash", F.col("place").alias("first"), "near")
-    gone = lines.join(marked, "hash").where("near or place <> first").groupBy("place.row").agg(F.array_sort(F.collect_set("place.line")).alias("gone"))
-    whole = documents.select(F.struct("*").alias("document"), row.alias("row"), F.split(text, "\n").alias("lines"))
-    whole = whole.join(gone, "row", "left")
+    distinct = stage.put("distinct", lines.groupBy("hash").agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.min("keys").alias("keys")))
+    near = _near(stage, rows, lines, distinct).withColumn("near", F.lit(True))
+    marked = distinct.join(near, "hash", "left").where("near or copies > 1").select("hash", F.col("place").alias("first"), "near")
+    gone = lines.join(marked, "hash").where("near or place <> first").groupBy("row").agg(F.array_sort(F.collect_set("place.line")).alias("gone"))
+    whole = documents.select(F.struct("*").alias("document"), row.alias("row")).join(gone, "row", "left")
+    whole = whole.withColumn("lines", F.split(F.col("document")[text], "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     left = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
     out = whole.withColumn("left", F.when(F.col("gone").isNotNull(), left).otherwise(F.col("document")[text]))
