@@ -184,29 +184,38 @@ def fit(texts: DataFrame) -> Detector:
     The text, not the passage, is labelled. So the network learns from one
     window of each text: the one with the strongest evidence.
     """
-    rows = texts.select("key", "label", "text").toPandas().sort_values("key")
-    labels = rows["label"].to_numpy(np.int64)
-    slots, number, bounds = word_slots(pa.array(rows["text"], pa.string()))
-    owner = np.repeat(np.arange(len(rows)), np.diff(bounds))
-    pair = np.unique(owner * np.int64(len(slots) + 1) + number)
-    owner, word = pair // (len(slots) + 1), pair % (len(slots) + 1)
+    rows = texts.select(F.col("key"), F.col("label").cast("bigint").alias("label"), "text").toArrow().sort_by("key")
     seen = np.zeros((2, SLOTS + 1))
-    for kind in range(slots.shape[1]):
-        once = np.unique(owner * np.int64(SLOTS + 1) + slots[word, kind])
-        np.add.at(seen, (labels[once // (SLOTS + 1)], once % (SLOTS + 1)), 1)
-    ratio = max(1, (labels == 1).sum()) / max(1, (labels == 0).sum())
+    for part in parts(rows.to_batches(), "text"):
+        slots, number, bounds = word_slots(part.column("text"))
+        labels = part.column("label").to_numpy()
+        owner = np.repeat(np.arange(len(part)) * np.int64(SLOTS + 1), np.diff(bounds))
+        for kind in range(slots.shape[1]):
+            once = np.unique(owner + slots[number, kind])
+            np.add.at(seen, (labels[once // (SLOTS + 1)], once % (SLOTS + 1)), 1)
+    of_label = np.bincount(rows.column("label").to_numpy(), minlength=2)
+    ratio = max(1, of_label[1]) / max(1, of_label[0])
     evidence = np.log((seen[1] + 2 * ratio) / (seen[0] * ratio + 2 * ratio)).clip(-4, 6).astype(np.float32)
     evidence[SLOTS] = 0
-    detector = Detector(evidence, Network(slots.shape[1]))
-    if not len(number):
-        return detector
-    inputs = detector.inputs(slots)
-    strong = np.concatenate([[0], np.cumsum(np.maximum(inputs.max(axis=1) - 1, 0)[number])])
-    text, first = windows(bounds)
-    weight = strong[np.minimum(first + WINDOW, bounds[text + 1])] - strong[first]
-    order = np.lexsort((-weight, text))
-    top = order[np.unique(text[order], return_index=True)[1]]
-    detector.network.train(inputs, _positions(number, bounds, text[top], first[top]), labels[text[top]])
+    detector = Detector(evidence, Network(1 + len(PREFIXES)))
+
+    inputs, index, targets = [], [], []
+    for part in parts(rows.to_batches(), "text"):
+        slots, number, bounds = word_slots(part.column("text"))
+        if not len(number):
+            continue
+        words = detector.inputs(slots)
+        strong = np.concatenate([[0], np.cumsum(np.maximum(words.max(axis=1) - 1, 0)[number])])
+        text, first = windows(bounds)
+        weight = strong[np.minimum(first + WINDOW, bounds[text + 1])] - strong[first]
+        order = np.lexsort((-weight, text))
+        top = order[np.unique(text[order], return_index=True)[1]]
+        own = _positions(number, bounds, text[top], first[top])
+        index.append(np.where(own >= 0, np.arange(own.size).reshape(own.shape) + WINDOW * sum(map(len, index)), -1))
+        inputs.append(words[own.ravel()])
+        targets.append(part.column("label").to_numpy()[text[top]])
+    if inputs:
+        detector.network.train(np.concatenate(inputs), np.concatenate(index), np.concatenate(targets))
     return detector
 
 
