@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runway.operators.lookup import bounded_broadcast
 
 
 def impute_from_lookup(
@@ -32,7 +31,7 @@ def impute_from_lookup(
     )
     return (
         df.withColumn("_lk", match)
-        .join(bounded_broadcast(table), on="_lk", how="left")
+        .join(table, on="_lk", how="left")
         .drop("_lk")
     )
 

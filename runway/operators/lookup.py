@@ -1,25 +1,10 @@
-"""Joins to reference tables with a checked broadcast."""
+"""Reference tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task.
-MAX_BROADCAST_ROWS = 200_000
-
-
-def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``lookup`` with a broadcast hint when it is proven to hold at most
-    ``max_rows`` rows; otherwise unchanged, so the join shuffles instead.
-
-    The check reads at most ``max_rows + 1`` rows of the lookup. Use it on
-    reference tables and one-row statistics, never on fact tables.
-    """
-    if lookup.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(lookup)
-    return lookup
-
 
 def active_rows(lookup: DataFrame, flag: str = "active") -> DataFrame:
     """Rows of a lookup whose ``active`` flag is true."""

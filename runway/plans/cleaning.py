@@ -165,21 +165,21 @@ def annotate_flights(flights: DataFrame, airline_prefixes: DataFrame, rules: Cle
     )
     airport_width = (F.length("c_source") != 3) | (F.length("c_destination") != 3)
     df = route(df, [
-        Rule("invalid_critical_identifier", "review", F.col("t_flight_id").isNull(), "flight_id is missing"),
+        Rule("invalid_critical_identifier", "review", F.col("t_flight_id").isNull(), "the row names no flight"),
         Rule("flight_id_collision", "review", ~F.col("_claims"),
-             "later collision record retained in RAW; first ingestion record selected"),
-        Rule("missing_airline", "error", F.col("c_airline").isNull(), "airline missing and prefix is not in reference"),
+             "an earlier sheet row already has this flight id"),
+        Rule("missing_airline", "error", F.col("c_airline").isNull(), "no airline given, and no active prefix names one"),
         Rule("invalid_flight_time", "review", F.col("_duration_status") != "ok",
-             "valid non-negative duration could not be derived within 12-hour cap"),
+             f"departure and arrival do not give a duration of 0 to {rules.max_flight_minutes} minutes"),
         Rule("missing_airport", "error", F.col("c_source").isNull() | F.col("c_destination").isNull(),
-             "source or destination is missing"),
+             "an airport code is blank"),
         Rule("contract_violation", "error", airport_width | exceeds_any(FLIGHT_WIDTHS),
-             "value does not fit the CLEAN column contract"),
+             "a value is wider than its column allows"),
     ])
     return df.withColumn(EVENTS, events_column(
         event(F.col("_claims") & F.col("_imputed_airline").isNotNull(), "FLIGHT_AIRLINE_PREFIX", "impute",
               F.col("t_flight_id"), None, F.col("_imputed_airline"),
-              "derived from active airline prefix reference", rules.prefix_confidence),
+              "blank airline taken from the id's first two characters", rules.prefix_confidence),
     ))
 
 
@@ -204,18 +204,18 @@ def annotate_passengers(passengers: DataFrame, rules: CleaningRules = CleaningRu
     age_bad = F.col("_age").isNull() | (F.col("_age") < rules.min_age) | (F.col("_age") > rules.max_age)
     df = route(df, [
         Rule("invalid_or_duplicate_passenger_id", "error", F.col("t_passenger_id").isNull() | ~F.col("_claims"),
-             "passenger_id is missing or duplicated"),
-        Rule("invalid_age", "error", age_bad, "age is missing or outside the supported range"),
+             "the row has no passenger id, or one that an earlier row has"),
+        Rule("invalid_age", "error", age_bad, f"age is no number from {rules.min_age} to {rules.max_age}"),
         Rule("invalid_date_of_birth", "error",
              F.col("t_date_of_birth").isNotNull() & F.col("c_date_of_birth").isNull(),
-             "date_of_birth is not parseable"),
+             "birth date has none of the accepted formats"),
         Rule("contract_violation", "error", exceeds_any(PASSENGER_WIDTHS),
-             "value does not fit the CLEAN column contract"),
+             "a value is wider than its column allows"),
     ])
     changed = F.col("t_email").isNotNull() & (F.col("t_email") != F.col("c_email"))
     return df.withColumn(EVENTS, events_column(
         event(passed() & changed, "PASSENGER_EMAIL_CASE", "normalize", F.col("t_passenger_id"),
-              F.col("t_email"), F.col("c_email"), "email normalized to lowercase"),
+              F.col("t_email"), F.col("c_email"), "capitals in the address made small"),
     ))
 
 
@@ -257,22 +257,22 @@ def annotate_bookings(bookings: DataFrame, payments: DataFrame) -> DataFrame:
     })
     df = route(df, [
         Rule("excluded_booking_record", "info", F.col("_exclusion").isNotNull(),
-             "completely blank or exact duplicate booking row"),
+             "all values are blank, or the same as in an earlier row"),
         Rule("invalid_booking_record", "error", F.col("_candidate_id").isNull(),
-             "booking_id or booking_date is missing/unparseable"),
+             "a booking needs an id and a readable date"),
         Rule("booking_id_conflict", "review", ~F.col("_winner"),
-             "conflicting duplicate; selected latest/status-preferred record"),
+             "another row of this booking is later, or wins by its status"),
         Rule("contract_violation", "error", exceeds_any(BOOKING_WIDTHS),
-             "value does not fit the CLEAN column contract"),
+             "a value is wider than its column allows"),
     ])
     passport_changed = F.col("t_passport_number").isNotNull() & (F.col("t_passport_number") != F.col("c_passport_number"))
     return df.withColumn(EVENTS, events_column(
         event(F.col("_candidate_id").isNotNull() & passport_changed, "BOOKING_PASSPORT_CASE", "normalize",
               F.col("t_booking_id"), F.col("t_passport_number"), F.col("c_passport_number"),
-              "passport normalized to uppercase"),
+              "small letters in the passport number made capital"),
         event(F.col("_winner") & (F.col("_group_size") > 1), "BOOKING_CONFLICT_SELECTION", "select",
               F.col("t_booking_id"), F.col("_group_size"), F.col("source_row_num"),
-              "duplicate booking conflict resolved by locked selection rules"),
+              "kept as the latest of several rows, then by status and position"),
     ))
 
 
@@ -356,10 +356,10 @@ def annotate_payments(payments: DataFrame, clean_bookings: DataFrame, flights: D
     overflow = (~needs_amount & parsed.isNull()) | (needs_amount & F.col("_imputed").isNotNull() & F.col("c_amount").isNull())
     df = route(df, [
         Rule("unlinked_payment", "review", ~linked,
-             "booking_id is missing; payment is excluded from passenger/flight reporting"),
-        Rule("duplicate_payment_id", "error", ~F.col("_claims"), "duplicate payment_id rejected; existing payment retained"),
+             "the payment names no booking"),
+        Rule("duplicate_payment_id", "error", ~F.col("_claims"), "an earlier sheet row already has this payment id"),
         Rule("contract_violation", "error", exceeds_any(PAYMENT_WIDTHS) | overflow,
-             "value does not fit the CLEAN column contract"),
+             "a value is wider than its column allows"),
     ])
     level_rule = F.concat(F.lit("PAYMENT_AMOUNT_"), F.upper("_level"), F.lit("_MEAN"))
     amount_event = F.when(
@@ -370,7 +370,7 @@ def annotate_payments(payments: DataFrame, clean_bookings: DataFrame, flights: D
             F.col("t_payment_id").alias("record_identifier"),
             F.col("amount").cast("string").alias("before_value"),
             F.col("_imputed").cast("string").alias("after_value"),
-            F.lit("non-numeric amount replaced using statistical fallback").alias("reason"),
+            F.lit("unreadable amount set to the mean of its flight, its route or all payments").alias("reason"),
             F.lit(None).cast("decimal(5,4)").alias("confidence"),
         ),
     )
@@ -378,8 +378,8 @@ def annotate_payments(payments: DataFrame, clean_bookings: DataFrame, flights: D
         amount_event,
         event(passed() & F.col("t_payment_id").isNull(), "PAYMENT_SURROGATE_KEY", "generate",
               F.col("_generated_id"), None, F.col("_generated_id"),
-              "missing payment_id replaced with deterministic batch-scoped hash"),
+              "id made from the payment's booking, amount, method and batch"),
         event(passed() & F.col("t_payment_method").isNull() & F.col("method_mode").isNotNull(),
               "PAYMENT_METHOD_BATCH_MODE", "impute", F.col("_claim_id"), None, F.col("method_mode"),
-              "missing payment method filled with current batch mode"),
+              "blank method set to the most frequent one of all payments"),
     ))

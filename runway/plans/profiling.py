@@ -386,7 +386,7 @@ def profile_unknown_methods(payments: DataFrame, methods: DataFrame) -> DataFram
     observed = payments.select(clean_text("payment_method").alias("payment_method")).filter(
         F.col("payment_method").isNotNull()).groupBy("payment_method").agg(F.count(F.lit(1)).alias("row_count"))
     known = active_rows(methods).select("payment_method").distinct()
-    return observed.join(F.broadcast(known), "payment_method", "left_anti")
+    return observed.join(known, "payment_method", "left_anti")
 
 
 # --- the RAW profile report ------------------------------------------------------

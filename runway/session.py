@@ -1,12 +1,13 @@
 """Session helpers: a configured local session and the shared work folders.
 
 On a cluster the session is created by the platform; the library only reads
-``spark.checkpoint.dir`` from it. A folder is created here only when the
-setting is missing, as in local runs and tests.
+``spark.checkpoint.dir`` from it. A folder is created here only for a local
+session without that setting; on a cluster its executors could not share it.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -38,6 +39,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="runway-checkpoint-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured

@@ -37,7 +37,7 @@ def run_id_of(files: DataFrame) -> str:
     """
     hashes = workbooks(files).select(F.lower(F.col("file_hash")).alias("h")).filter(F.col("h").isNotNull()).distinct()
     aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(4):
+    for i in range(5):
         piece = F.conv(F.substring("h", 1 + 15 * i, 15), 16, 10).cast("decimal(20,0)")
         aggs.append(F.coalesce(F.sum(piece), F.lit(0)).cast("string").alias(f"s{i}"))
         aggs.append(F.coalesce(F.bit_xor(piece.cast("long")), F.lit(0)).cast("string").alias(f"x{i}"))

@@ -60,7 +60,8 @@ class Staging:
             if partition_by:
                 writer = writer.partitionBy(partition_by)
             writer.parquet(path)
-            self._written[name] = self.spark.read.parquet(path)
+            # With its schema given, a table without rows can be read, too.
+            self._written[name] = self.spark.read.schema(df.schema).parquet(path)
         return self._written[name]
 
     def close(self) -> None:
