@@ -233,7 +233,11 @@ def annotate_bookings(bookings: DataFrame, payments: DataFrame) -> DataFrame:
     df = df.withColumn("c_booking_date", parse_date("t_booking_date"))
     candidate = F.col("_exclusion").isNull() & F.col("t_booking_id").isNotNull() & F.col("c_booking_date").isNotNull()
     df = df.withColumn("_candidate_id", F.when(candidate, F.col("t_booking_id")))
-    df = df.join(paid_booking_ids(payments), F.col("_candidate_id") == F.col("_paid_id"), "left")
+    # Rows that are no candidates get a key each, or all of them would meet in
+    # one task. No trimmed id begins with a space.
+    own = F.concat_ws(" ", F.lit(""), F.col("source_row_num"), F.col("source_file"))
+    df = df.withColumn("_booking_key", F.coalesce("_candidate_id", own))
+    df = df.join(paid_booking_ids(payments), F.col("_booking_key") == F.col("_paid_id"), "left")
     status = F.upper("t_status")
     priority = (
         F.when(status == "CANCELLED", F.lit(2))
@@ -242,9 +246,9 @@ def annotate_bookings(bookings: DataFrame, payments: DataFrame) -> DataFrame:
     )
     df = df.withColumn("_priority", priority).drop("_paid_id")
     df = survivorship(
-        df, "_candidate_id", ["c_booking_date", "_priority", "source_file", "source_row_num"],
+        df, "_booking_key", ["c_booking_date", "_priority", "source_file", "source_row_num"],
         flag="_winner", group_size="_group_size",
-    )
+    ).drop("_booking_key")
     df = df.withColumns({
         "c_booking_id": F.col("t_booking_id"),
         "c_passenger_id": F.col("t_passenger_id"),

@@ -26,7 +26,8 @@ class AirlineModel:
 
     ``run_id`` defaults to the id derived from the workbook file hashes.
     ``sheets`` replaces the sheet tables with given frames (lookups still
-    come from ``base``).
+    come from ``base``); ``landed`` holds the row counts recorded when they
+    were landed (``entity, expected_rows``).
     ``lineage`` adds run and batch ids to every annotated row (needed when
     the layers are written); payments always carry their batch id because the
     surrogate key includes it.
@@ -38,10 +39,11 @@ class AirlineModel:
 
     def __init__(self, spark: SparkSession, base: str, rules: CleaningRules = CleaningRules(),
                  run_id: str | None = None, lineage: bool = False, staged: bool = True,
-                 sheets: dict[str, DataFrame] | None = None):
+                 sheets: dict[str, DataFrame] | None = None, landed: DataFrame | None = None):
         self.spark = spark
         self.src = Sources(spark, base)
         self._given_sheets = sheets
+        self.landed = landed
         self.rules = rules
         self._run_id = run_id
         self.lineage = lineage

@@ -54,11 +54,15 @@ def clean_counts(model) -> DataFrame:
 
 
 def validate_row_counts(model, expected: Mapping[str, int] | DataFrame | None = None) -> DataFrame:
-    """RAW counts against expected counts (default: the landed counts, which
-    equal the RAW counts unless rows were lost) with CLEAN counts beside."""
-    raw = raw_counts(model.sheets)
+    """RAW counts against expected counts, with CLEAN counts beside.
+
+    By default the counts recorded when the run was landed are expected. A run
+    that reads its sheets in place has no such record: the rows that reached
+    cleaning are then held against the sheets."""
+    expected = model.landed if expected is None else expected
+    raw = raw_counts(model.sheets if expected is not None else model.batched)
     if expected is None:
-        exp = raw.select("entity", F.col("raw_rows").alias("expected_rows"))
+        exp = raw_counts(model.sheets).withColumnRenamed("raw_rows", "expected_rows")
     elif isinstance(expected, DataFrame):
         exp = expected.select("entity", F.col("expected_rows").cast("long"))
     else:
