@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runway.plans import profiling as P
 from runway.plans import validation as V
 from runway.plans.model import shared_model
+from runway.plans.runs import workbook_scorecard as scorecard
 
 
 def _sheets(spark: SparkSession, base: str) -> dict[str, DataFrame]:
@@ -143,3 +144,9 @@ def validation_verdict(spark: SparkSession, base: str) -> DataFrame:
     m = shared_model(spark, base)
     return V.validation_verdict(
         V.validate_row_counts(m), V.validate_keys(m), V.validate_flights(m), V.quarantine_summary(m.quarantine()))
+
+
+def workbook_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """How many rows of each delivered workbook were clean, rejected or corrected."""
+    m = shared_model(spark, base)
+    return scorecard(m, m.src.workbook_files)

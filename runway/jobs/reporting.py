@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runway.plans import gold, kpi
 from runway.plans.model import shared_model
+from runway.sources.sheets import Sources
 
 
 def dim_flights(spark: SparkSession, base: str) -> DataFrame:
@@ -90,6 +92,28 @@ def kpi_sliced(spark: SparkSession, base: str, **filters) -> DataFrame:
     return kpi.kpi_sliced(m.fact_bookings, m.dim_passengers, m.dim_flights, **filters)
 
 
+def kpi_sliced_filtered(spark: SparkSession, base: str, airline: str = "Zephyr Regional", date_from: str = "2025-01-01",
+                        date_to: str = "2025-06-30", category: str = "SINGLE_PAYMENT") -> DataFrame:
+    """Headline measures under an airline, a period, a payment category and all
+    three, and under the airline chosen on the flight dimension instead: shows
+    which way a report's filters flow."""
+    m = shared_model(spark, base)
+    of_airline = F.col("airline") == F.lit(airline)
+    dates = F.col("booking_date").between(F.lit(date_from).cast("date"), F.lit(date_to).cast("date"))
+    of_category = F.col("payment_category") == F.lit(category)
+    return kpi.kpi_by_filter_set(
+        m.fact_bookings, m.dim_passengers, m.dim_flights,
+        {"none": F.lit(True), "airline": of_airline, "dates": dates, "category": of_category,
+         "all": of_airline & dates & of_category},
+        {"flight_airline": of_airline})
+
+
+def flight_table_upgrade(spark: SparkSession, base: str) -> DataFrame:
+    """The second store's flight table with the anomaly columns that tables
+    written before those columns existed lack."""
+    return gold.with_anomaly_columns(Sources(spark, base).replica_flights)
+
+
 def kpi_calendar_rollup(spark: SparkSession, base: str) -> DataFrame:
     return kpi.kpi_calendar_rollup(shared_model(spark, base).fact_bookings)
 

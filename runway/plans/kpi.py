@@ -8,10 +8,10 @@ Revenue is an exact decimal sum.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MONEY = "decimal(24,2)"
@@ -126,6 +126,39 @@ def kpi_sliced(
     )
 
 
+def kpi_by_filter_set(
+    fact: DataFrame,
+    dim_passengers: DataFrame,
+    dim_flights: DataFrame,
+    fact_filters: Mapping[str, Column],
+    flight_filters: Mapping[str, Column],
+) -> DataFrame:
+    """Headline measures under each named filter, from one pass over each table.
+
+    A filter on the fact selects bookings only. A filter on the flight dimension
+    selects flights and, through the flight id, their bookings. Passengers are
+    never filtered. A NULL value meets no filter; a filter that selects nothing
+    gives zeros."""
+    names = [*fact_filters, *flight_filters]
+    place = {name: i for i, name in enumerate(names)}
+    met = {name: F.coalesce(c, F.lit(False)) for name, c in {**fact_filters, **flight_filters}.items()}
+    flights = dim_flights.agg(*[
+        F.count_if(met[n] if n in flight_filters else F.lit(True)).alias(f"flights_{place[n]}") for n in names])
+    chosen = dim_flights.select(F.col("flight_id").alias("_flight"), *[met[n].alias(f"_met_{place[n]}") for n in flight_filters])
+    joined = fact.join(chosen, F.col("flight_id") == F.col("_flight"), "left") if flight_filters else fact
+    sums = []
+    for n in names:
+        counts = F.coalesce(F.col(f"_met_{place[n]}"), F.lit(False)) if n in flight_filters else met[n]
+        sums += [F.count_if(counts).alias(f"bookings_{place[n]}"),
+                 F.coalesce(F.sum(F.when(counts, F.col("total_payment_amount"))), F.lit(0)).cast(MONEY).alias(f"revenue_{place[n]}")]
+    row = joined.agg(*sums).crossJoin(flights).crossJoin(dim_passengers.agg(F.count(F.lit(1)).alias("all_passengers")))
+    return row.select(F.inline(F.array(*[F.struct(
+        F.lit(n).alias("filter_set"), F.col(f"bookings_{i}").alias("bookings"), F.col(f"revenue_{i}").alias("revenue"),
+        _ratio(F.col(f"revenue_{i}"), F.col(f"bookings_{i}")).alias("average_booking_value"),
+        F.col("all_passengers").alias("passengers"), F.col(f"flights_{i}").alias("flights"),
+    ) for n, i in place.items()])))
+
+
 def kpi_calendar_rollup(fact: DataFrame) -> DataFrame:
     """Bookings and revenue by year, quarter, month and day, plus a total."""
     d = F.col("booking_date")
