@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from runway.llm.samples import choose, fold, labelled_texts
 from runway.llm.words import ALPHANUMERIC, mix, parts, text_bytes, word_hashes
+from runway.sources.staging import Staging
 
 WINDOW = 48  # words
 STEP = 24
@@ -178,44 +179,63 @@ def _positions(number: np.ndarray, bounds: np.ndarray, text: np.ndarray, first:
     return np.where(at < bounds[text + 1][:, None], number[np.minimum(at, len(number) - 1)], -1)
 
 
+def _evidence(texts: DataFrame) -> np.ndarray:
+    """How much more often each slot occurs in texts of label 1, as a logarithm."""
+
+    def run(batches):
+        for part in parts(batches, "text"):
+            slots, number, bounds = word_slots(part.column("text"))
+            labels = part.column("label").to_numpy()
+            seen = np.zeros((2, SLOTS + 2), np.int64)
+            seen[:, -1] = np.bincount(labels, minlength=2)
+            owner = np.repeat(np.arange(len(part)) * np.int64(SLOTS + 1), np.diff(bounds))
+            for kind in range(slots.shape[1]):
+                once = np.unique(owner + slots[number, kind])
+                np.add.at(seen, (labels[once // (SLOTS + 1)], once % (SLOTS + 1)), 1)
+            label, slot = np.nonzero(seen)
+            yield pa.RecordBatch.from_arrays([pa.array(label), pa.array(slot), pa.array(seen[label, slot])], ["label", "slot", "texts"])
+
+    found = texts.select("label", "text").mapInArrow(run, "label long, slot long, texts long").groupBy("label", "slot").agg(F.sum("texts").alias("texts")).toArrow()
+    seen = np.zeros((2, SLOTS + 2))
+    seen[found["label"].to_numpy(), found["slot"].to_numpy()] = found["texts"].to_numpy()
+    ratio = max(1, seen[1, -1]) / max(1, seen[0, -1])
+    evidence = np.log((seen[1] + 2 * ratio) / (seen[0] * ratio + 2 * ratio)).clip(-4, 6).astype(np.float32)[:-1]
+    evidence[SLOTS] = 0
+    return evidence
+
+
 def fit(texts: DataFrame) -> Detector:
-    """Learn from a bounded table ``key, label, text`` with labels 0 and 1.
+    """Learn from a table ``key, label, text`` with labels 0 and 1, read twice.
 
     The text, not the passage, is labelled. So the network learns from one
-    window of each text: the one with the strongest evidence.
+    window of each text: the one with the strongest evidence. Tasks choose it,
+    and the driver holds the evidence of at most ``WINDOW`` words a text. So the
+    number of texts must be bounded, but not their length.
     """
-    rows = texts.select(F.col("key"), F.col("label").cast("bigint").alias("label"), "text").toArrow().sort_by("key")
-    seen = np.zeros((2, SLOTS + 1))
-    for part in parts(rows.to_batches(), "text"):
-        slots, number, bounds = word_slots(part.column("text"))
-        labels = part.column("label").to_numpy()
-        owner = np.repeat(np.arange(len(part)) * np.int64(SLOTS + 1), np.diff(bounds))
-        for kind in range(slots.shape[1]):
-            once = np.unique(owner + slots[number, kind])
-            np.add.at(seen, (labels[once // (SLOTS + 1)], once % (SLOTS + 1)), 1)
-    of_label = np.bincount(rows.column("label").to_numpy(), minlength=2)
-    ratio = max(1, of_label[1]) / max(1, of_label[0])
-    evidence = np.log((seen[1] + 2 * ratio) / (seen[0] * ratio + 2 * ratio)).clip(-4, 6).astype(np.float32)
-    evidence[SLOTS] = 0
-    detector = Detector(evidence, Network(1 + len(PREFIXES)))
-
-    inputs, index, targets = [], [], []
-    for part in parts(rows.to_batches(), "text"):
-        slots, number, bounds = word_slots(part.column("text"))
-        if not len(number):
-            continue
-        words = detector.inputs(slots)
-        strong = np.concatenate([[0], np.cumsum(np.maximum(words.max(axis=1) - 1, 0)[number])])
-        text, first = windows(bounds)
-        weight = strong[np.minimum(first + WINDOW, bounds[text + 1])] - strong[first]
-        order = np.lexsort((-weight, text))
-        top = order[np.unique(text[order], return_index=True)[1]]
-        own = _positions(number, bounds, text[top], first[top])
-        index.append(np.where(own >= 0, np.arange(own.size).reshape(own.shape) + WINDOW * sum(map(len, index)), -1))
-        inputs.append(words[own.ravel()])
-        targets.append(part.column("label").to_numpy()[text[top]])
-    if inputs:
-        detector.network.train(np.concatenate(inputs), np.concatenate(index), np.concatenate(targets))
+    texts = texts.select("key", F.col("label").cast("bigint").alias("label"), "text")
+    detector = Detector(_evidence(texts), Network(1 + len(PREFIXES)))
+
+    def run(batches):
+        for part in parts(batches, "text"):
+            slots, number, bounds = word_slots(part.column("text"))
+            words = detector.inputs(slots)
+            strong = np.concatenate([[0], np.cumsum(np.maximum(words.max(axis=1) - 1, 0)[number])])
+            text, first = windows(bounds)
+            last = np.minimum(first + WINDOW, bounds[text + 1])
+            order = np.lexsort((first, strong[first] - strong[last], text))
+            top = order[np.unique(text[order], return_index=True)[1]]
+            own = [words[number[i:j]].tobytes() for i, j in zip(first[top], last[top], strict=True)]
+            rows = part.select(["key", "label"]).take(pa.array(text[top]))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(own, pa.binary())], ["key", "label", "words"])
+
+    rows = texts.mapInArrow(run, f"key {texts.schema['key'].dataType.simpleString()}, label long, words binary").toArrow()
+    if len(rows):
+        rows = rows.sort_by([(name, "ascending") for name in rows.column_names])
+        inputs = [np.frombuffer(w, np.float32).reshape(-1, 1 + len(PREFIXES)) for w in rows["words"].to_pylist()]
+        sizes = np.array([len(w) for w in inputs])[:, None]
+        place = np.arange(WINDOW)
+        index = np.where(place < sizes, np.cumsum(sizes)[:, None] - sizes + place, -1)
+        detector.network.train(np.concatenate(inputs), index, rows["label"].to_numpy())
     return detector
 
 
@@ -247,7 +267,11 @@ def drop_toxic(documents: DataFrame, detector: Detector, text: str = "text") ->
 def learned(spark: SparkSession, folder: str) -> Detector:
     """A detector that knows four fifths of the labels."""
     documents, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
-    return fit(labelled_texts(documents, choose(labels.where(fold("doc_id", 5) > 0), "doc_id", "toxic", SAMPLE), "doc_id", "text"))
+    chosen = choose(labels.where(fold("doc_id", 5) > 0), "doc_id", "toxic", SAMPLE)
+    stage = Staging(spark)
+    detector = fit(stage.put("labelled_texts", labelled_texts(documents, chosen, "doc_id", "text")))
+    stage.close()
+    return detector
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
