@@ -65,10 +65,14 @@ def audit_trail(spark: SparkSession, base: str) -> DataFrame:
 
 
 def typed_contract(spark: SparkSession, base: str) -> DataFrame:
-    """Cleaning candidates held to the CLEAN types and widths: every rule
-    violation of the candidates that passed the business rules before the
-    contract check, one row per (entity, row, violation)."""
-    model = shared_model(spark, base)
+    """What keeps sheet rows from fitting the CLEAN tables, one row per
+    (entity, row, violation)."""
+    return contract_violations(shared_model(spark, base))
+
+
+def contract_violations(model) -> DataFrame:
+    """Required columns that are NULL, in every sheet row; widths and precision
+    that are exceeded, in rows that passed all other rules."""
     widths = {
         "flights": dict(cleaning.FLIGHT_WIDTHS, c_source=3, c_destination=3),
         "passengers": cleaning.PASSENGER_WIDTHS,
@@ -78,7 +82,7 @@ def typed_contract(spark: SparkSession, base: str) -> DataFrame:
     out = None
     for entity, w in widths.items():
         ann = model.annotated(entity)
-        candidates = ann.filter(F.col("_verdict").isNull() | (F.col("_verdict.category") == "contract_violation"))
+        candidate = F.col("_verdict").isNull() | (F.col("_verdict.category") == "contract_violation")
         issues = []
         for c, width in w.items():
             name = c[2:]
@@ -90,9 +94,11 @@ def typed_contract(spark: SparkSession, base: str) -> DataFrame:
             issues.append(F.when(F.col("c_amount").isNull() & F.col("_amount").isNotNull(), F.struct(
                 F.lit("amount").alias("column_name"), F.lit("precision").alias("violation"),
                 F.lit(12).alias("declared"), F.length(clean_text("amount")).alias("actual"))))
-        part = candidates.select(
-            F.lit(entity).alias("entity"), *LINEAGE, F.inline(F.array_compact(F.array(*issues)))
-        )
+        missing = [F.when(F.col(f"c_{name}").isNull(), F.struct(
+            F.lit(name).alias("column_name"), F.lit("null").alias("violation"),
+            F.lit(1).alias("declared"), F.lit(0).alias("actual"))) for name in cleaning.REQUIRED[entity]]
+        found = F.array(*missing, *[F.when(candidate, issue) for issue in issues])
+        part = ann.select(F.lit(entity).alias("entity"), *LINEAGE, F.inline(F.array_compact(found)))
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -326,7 +326,10 @@ def validation_verdict(row_counts: DataFrame, keys: DataFrame, flights: DataFram
 
 
 def validation_report(model, quarantine: DataFrame | None = None) -> DataFrame:
-    """Every check as (name, value, severity, detail) plus the verdict row."""
+    """Every check as (name, value, severity, detail) plus the verdict row.
+
+    Orphan references, route outliers and untraceable quarantine rows are
+    warnings; a layer whose rows are neither clean nor in quarantine, too."""
     q = quarantine if quarantine is not None else model.quarantine()
     counts = validate_row_counts(model)
     keys = validate_keys(model)
@@ -347,6 +350,29 @@ def validation_report(model, quarantine: DataFrame | None = None) -> DataFrame:
         .unionByName(fam(validate_passengers(model), "passengers"))
         .unionByName(fam(validate_payments(model), "payments"))
     )
+
+    def measured(df: DataFrame, family: str, subject: Column, value: str, detail: Column, warn: Column | None = None) -> DataFrame:
+        severity = F.lit("INFO") if warn is None else F.when(warn, F.lit("WARNING")).otherwise(F.lit("INFO"))
+        return df.select(F.concat_ws(".", F.lit(family), subject).alias("name"), F.col(value).cast("string").alias("value"),
+                         severity.alias("severity"), detail.alias("detail"))
+
+    rows = (
+        rows.unionByName(measured(
+            validate_relationships(model), "relationships", F.col("relationship"), "orphan_rows",
+            F.format_string("matched=%d missing=%d", "matched_rows", "missing_rows"), F.col("orphan_rows") > 0))
+        .unionByName(measured(
+            validate_route_outliers(model), "route_outliers", F.concat_ws("-", "source", "destination"), "outlier_rows",
+            F.format_string("payments=%d", "payment_rows"), F.col("outlier_rows") > 0))
+        .unionByName(measured(
+            audit_summary(model.audit()), "audit", F.concat_ws(".", "entity", "rule_identifier"), "events", F.col("action")))
+        .unionByName(measured(
+            qs, "quarantine", F.concat_ws(".", "entity", "issue_category"), "row_count",
+            F.format_string("untraceable=%d", "untraceable_rows"), F.col("untraceable_rows") > 0))
+        .unionByName(measured(
+            layer_reconciliation(model, q), "layers", F.col("entity"), "clean_plus_quarantine",
+            F.format_string("raw=%d clean=%d quarantine=%d", "raw_rows", "clean_rows", "quarantine_rows"),
+            F.col("clean_plus_quarantine") != F.col("raw_rows")))
+    )
     verdict = validation_verdict(counts, keys, flights, qs).select(
         F.lit("verdict").alias("name"), F.col("verdict").alias("value"), F.col("verdict").alias("severity"),
         F.array_join("reasons", ", ").alias("detail"))

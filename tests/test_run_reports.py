@@ -6,11 +6,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from runway.jobs.cleaning import contract_violations
 from runway.jobs.refresh import end_to_end_refresh
 from runway.plans import kpi
 from runway.plans import sync as S
 from runway.plans.model import AirlineModel
 from runway.plans.runs import stored_changes, workbook_scorecard
+from runway.plans.validation import validation_report
 from runway.sources.sheets import ENTITIES
 from runway.streaming.ingest import MANIFEST_SCHEMA, IngestBatch, outcomes
 from tests.helpers import FILE, flight, prefixes, sheet
@@ -48,6 +50,31 @@ def test_scorecard_counts_every_workbook(spark, base):
     assert got["drop/none.xlsx"] == (0, 0, 0, 0, None, None)
 
 
+def test_validation_report_holds_every_family(spark, base):
+    model = AirlineModel(spark, base, lineage=True)
+    got = {r["name"]: (r["value"], r["severity"]) for r in validation_report(model).collect()}
+    model.close()
+    assert {n.split(".")[0] for n in got} >= {
+        "row_counts", "keys", "flights", "bookings", "passengers", "payments", "relationships", "route_outliers",
+        "quarantine", "layers", "verdict"}
+    assert got["relationships.bookings.flight_id->flights"] == ("0", "INFO")
+    assert got["route_outliers.AAA-BBB"] == ("0", "INFO")
+    assert got["layers.flights"] == ("2", "INFO")
+    assert [v for n, v in got.items() if n.startswith("quarantine.flights.")] == [("1", "INFO")]
+
+
+def test_contract_names_missing_and_wide_values(spark, base):
+    flights = [flight("ZR1"), flight(None), flight("ZR2", src="ABCD"), flight("ZR3", airline="x" * 129), flight("QQ4", airline=None)]
+    sheets = {e: sheet(spark, e, flights if e == "flights" else []) for e in ENTITIES}
+    sheets["payments"] = sheet(spark, "payments", [{"payment_id": "X1", "amount": "1.00"}])
+    model = AirlineModel(spark, base, lineage=True, sheets=sheets)
+    found = {(r["entity"], r["source_row_num"], r["column_name"], r["violation"]) for r in contract_violations(model).collect()}
+    model.close()
+    assert found == {
+        ("flights", 3, "flight_id", "null"), ("flights", 4, "source", "width"), ("flights", 5, "airline", "width"),
+        ("flights", 6, "airline", "null"), ("payments", 2, "payment_id", "null")}
+
+
 def test_unchanged_workbooks_are_refreshed_once(spark, base, scratch):
     first = end_to_end_refresh(spark, base, f"{scratch}/out").collect()
     assert {r["status"] for r in first} == {"changed", "succeeded"}
