@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from runway.sources.staging import Staging
 
-MIN_WORDS = 3  # shorter lines are too common to be copies
 NEAR_WORDS = 8  # shorter lines must repeat exactly: one word is too much of them
 
 
@@ -33,9 +32,9 @@ def _halves(words: Column, n: Column) -> list[Column]:
 
 
 def _line_keys(rows: DataFrame) -> DataFrame:
-    """Place, hash and half keys of every line that can be a copy."""
+    """Place, hash and half keys of every line that is not blank."""
     lines = rows.select("doc", "row", F.posexplode(F.split("text", "\n")).alias("line", "value"))
-    lines = lines.withColumn("words", _words(F.col("value"))).where(F.size("words") >= MIN_WORDS)
+    lines = lines.withColumn("words", _words(F.col("value"))).where(F.col("words") != F.array(F.lit("")))
     n = F.size("words")
     # A line one word longer is cut as its shorter neighbour, too.
     keys = F.when(n >= NEAR_WORDS, F.array(*_halves(F.col("words"), n), *_halves(F.col("words"), n - 1)))
@@ -96,9 +95,8 @@ def dedup_lines(spark: SparkSession, documents: DataFrame, doc_id: str = "doc_id
     """``documents`` without the lines that repeat an earlier one.
 
     Earlier is the smaller id, then the earlier line. Lines are compared by
-    their words as written, without outer blanks. Lines of fewer than
-    ``MIN_WORDS`` words stay; those of fewer than ``NEAR_WORDS`` go only if they
-    repeat exactly. A line near an earlier one goes even if that one goes, too.
+    their words as written, without outer blanks. Blank lines stay; lines of
+    fewer than ``NEAR_WORDS`` words go only if they repeat exactly. A line near an earlier one goes even if that one goes, too.
 
     Every row and column stays; a document that loses all lines is left with
     an empty text, and a null text stays null. Rows equal in id and text are

@@ -2,7 +2,7 @@
 
 import random
 
-from runway.llm.lines import MIN_WORDS, NEAR_WORDS, dedup_lines
+from runway.llm.lines import NEAR_WORDS, dedup_lines
 
 
 def one_word(a, b):
@@ -20,7 +20,7 @@ def brute(documents):
         left = []
         for line in text.split("\n"):
             words = line.strip(" \t\r").split(" ")
-            if len(words) >= MIN_WORDS:
+            if words != [""]:
                 known = any(words == s or one_word(words, s) for s in seen)
                 seen.append(words)
                 if known:
@@ -61,5 +61,11 @@ def test_many_near_copies_of_a_line(spark):
     assert [r["doc_id"] for r in out.where("text <> ''").collect()] == [0]
 
 
+def test_short_lines_and_text_without_spaces_repeat_exactly(spark):
+    documents = [(1, "Home\n\n今日は天気がいいので散歩に行きます。\nRead more"), (2, "Read more\n\n今日は天気がいいので散歩に行きます。\nHome page")]
+    out = dedup_lines(spark, spark.createDataFrame(documents, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in out} == {1: documents[0][1], 2: "\nHome page"}
+
+
 def test_empty_table(spark):
     assert dedup_lines(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
