@@ -1,14 +1,21 @@
-"""Remove lines that repeat an earlier line, exactly or but for one word.
-
-Two lines are near when one word was replaced, added or left out. All such
-pairs are found without comparing pairs: each line emits one key for every
-word it could lack and every gap where it could lack a word, namely the hash
-of what remains and the place of the gap. Lines with a common key are near
-each other, whatever their number, so the earliest of them stands for all.
-
-A line that shares neither its first nor its second half with any other line
-cannot be near one. Keys of the halves are compared first, and only lines that
-share one emit variants. Until then only hashes are shuffled.
+"""Remove lines that repeat an earlier line, exactly or but for a few words.
+
+How many words may be replaced, added or left out grows with the line.
+
+Below ``LONG_WORDS`` words it is one. All such pairs are found without
+comparing pairs: each line emits one key for every word it could lack and every
+gap where it could lack a word, namely the hash of what remains and the place
+of the gap. Lines with a common key are near each other, whatever their number,
+so the earliest of them stands for all. A line that shares neither its first nor
+its second half with any other line cannot be near one, so only lines that share
+a half emit variants.
+
+Longer lines are keyed by runs of ``RUN`` words. A bound of k words leaves two near
+lines of n words a common stretch of n / (k + 1) words at least. Each line gives the
+smallest hash of the runs in every stretch of that length, so both give the same one
+for the common stretch. Lines with a common key are compared word by word: first all
+with the earliest line of each key, which settles large groups of copies in one
+comparison each, then those still without a match with all earlier lines.
 """
 
 from __future__ import annotations
@@ -19,6 +26,8 @@ from pyspark.sql import functions as F
 from runway.sources.staging import Staging
 
 NEAR_WORDS = 8  # shorter lines must repeat exactly: one word is too much of them
+LONG_WORDS = 32  # from here on, two words and more may differ
+RUN = 8
 
 
 def _words(line: Column) -> Column:
@@ -31,13 +40,29 @@ def _halves(words: Column, n: Column) -> list[Column]:
     return [F.xxhash64(F.lit(0), n, F.slice(words, F.lit(1), half)), F.xxhash64(F.lit(1), n, F.slice(words, F.size(words) - n + half + 1, n - half))]
 
 
+def allowed_edits(n: Column) -> Column:
+    """Words that may differ between two lines, the shorter of ``n`` words."""
+    return F.when(n < LONG_WORDS, 1).otherwise(1 + F.floor(n / LONG_WORDS)).cast("int")
+
+
+def _runs(words: Column, width: Column) -> Column:
+    """The smallest hash among every ``width`` neighbouring runs of words."""
+    # Arrays of one array keep the inner one from being made anew for each element.
+    codes = F.array(F.transform(words, lambda w: F.xxhash64(w)))
+    runs = F.transform(codes, lambda c: F.transform(F.sequence(F.lit(1), F.size(c) - RUN + 1), lambda i: F.xxhash64(F.slice(c, i, RUN))))
+    return F.array_distinct(F.transform(runs, lambda r: F.transform(F.sequence(F.lit(1), F.size(r) - width + 1), lambda i: F.array_min(F.slice(r, i, width))))[0])
+
+
 def _line_keys(rows: DataFrame) -> DataFrame:
-    """Place, hash and half keys of every line that is not blank."""
+    """Place, hash and keys of every line that is not blank."""
     lines = rows.select("doc", "row", F.posexplode(F.split("text", "\n")).alias("line", "value"))
     lines = lines.withColumn("words", _words(F.col("value"))).where(F.col("words") != F.array(F.lit("")))
     n = F.size("words")
     # A line one word longer is cut as its shorter neighbour, too.
-    keys = F.when(n >= NEAR_WORDS, F.array(*_halves(F.col("words"), n), *_halves(F.col("words"), n - 1)))
+    halves = F.array(*_halves(F.col("words"), n), *_halves(F.col("words"), n - 1))
+    lines = lines.withColumn("width", F.floor(n / (allowed_edits(n) + 1)).cast("int") - RUN + 1)
+    runs = _runs(F.col("words"), F.col("width"))
+    keys = F.when(n > LONG_WORDS, runs).when(n == LONG_WORDS, F.concat(halves, runs)).when(n >= NEAR_WORDS, halves)
     return lines.select("row", F.struct("doc", "line").alias("place"), F.xxhash64("words").alias("hash"), keys.alias("keys"))
 
 
@@ -71,14 +96,19 @@ def _variants(lines: DataFrame) -> DataFrame:
 
 
 def _near(stage: Staging, rows: DataFrame, lines: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``hash`` of the lines that have an earlier line but for one word."""
-    sharing = _shared(distinct.select("hash", F.explode("keys").alias("key"))).select("hash").distinct()
-    first = distinct.join(sharing, "hash").select("hash", "place")
+    """``hash`` of the lines that have an earlier line but for a few words."""
+    shared = stage.put("shared", _shared(distinct.select("hash", F.explode("keys").alias("key"))))
+    first = distinct.join(shared.select("hash").distinct(), "hash").select("hash", "place")
     wanted = lines.join(first, ["hash", "place"]).groupBy("row").agg(F.collect_set(F.struct("hash", "place")).alias("wanted"))
     texts = rows.select("row", "text").join(wanted, "row").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
     texts = texts.select("w.hash", "w.place", _words(F.get("lines", F.col("w.place.line"))).alias("words"))
     known = stage.put("sharing", texts.dropDuplicates(["hash"]))
+    short, long = known.where(F.size("words") <= LONG_WORDS), known.where(F.size("words") >= LONG_WORDS)
+    return _near_but_one(stage, short).unionByName(_near_long(stage, long, shared)).distinct()
 
+
+def _near_but_one(stage: Staging, known: DataFrame) -> DataFrame:
+    """``hash`` of the lines that have an earlier line but for one word."""
     variants = stage.put("variants", _shared(_variants(known))).join(known.select("hash", F.struct("place", "hash").alias("own")), "hash")
     earliest = variants.groupBy("key").agg(F.min("own").alias("first"))
     pairs = variants.join(earliest, "key").where("own <> first").select("gap", "n", "hash", F.col("first.hash").alias("other"))
@@ -88,7 +118,36 @@ def _near(stage: Staging, rows: DataFrame, lines: DataFrame, distinct: DataFrame
         after = F.slice(words, F.col("gap") + 1 + F.size(words) - F.col("n"), F.greatest(F.lit(0), F.col("n") - F.col("gap")))
         return F.concat(F.slice(words, F.lit(1), F.col("gap")), after)
 
-    return pairs.where(rest("words") == rest("others")).select("hash").distinct()
+    return pairs.where(rest("words") == rest("others")).select("hash")
+
+
+def _as_characters(words: Column) -> Column:
+    """A text with one character for each word, to count edits in words.
+
+    There are 2^20 characters, so one in a million changed words is not seen.
+    """
+    code = lambda w: F.lpad(F.hex(F.lit(0x10000) + F.pmod(F.xxhash64(w), F.lit(1 << 20))), 8, "0")
+    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-32")
+
+
+def _near_long(stage: Staging, known: DataFrame, shared: DataFrame) -> DataFrame:
+    """``hash`` of the long lines that have an earlier one within the allowed edits."""
+    known = stage.put("long", known.select("hash", F.struct("place", "hash").alias("own"), F.size("words").alias("n"), _as_characters(F.col("words")).alias("codes")))
+    keyed = shared.join(known.select("hash", "own", "n"), "hash")
+    bound = allowed_edits(F.least("n", "other_n"))
+    similar = F.abs(F.col("n") - F.col("other_n")) <= bound
+
+    def near(pairs: DataFrame) -> DataFrame:
+        others = known.select(F.col("hash").alias("other"), F.col("n").alias("other_n"), F.col("codes").alias("others"))
+        both = pairs.select("hash", "other").distinct().join(known.select("hash", "n", "codes"), "hash").join(others, "other")
+        return both.where(similar).withColumn("bound", bound).where("levenshtein(codes, others, bound) >= 0").select("hash").distinct()
+
+    earliest = keyed.groupBy("key").agg(F.min(F.struct("own", "n")).alias("first"))
+    firsts = keyed.join(earliest, "key").select("hash", "own", "n", F.col("first.own").alias("other_own"), F.col("first.n").alias("other_n"))
+    found = stage.put("near_first", near(firsts.where(similar & (F.col("own") != F.col("other_own"))).withColumn("other", F.col("other_own.hash"))))
+    others = keyed.select("key", F.col("hash").alias("other"), F.col("own").alias("other_own"), F.col("n").alias("other_n"))
+    rest = keyed.join(found, "hash", "left_anti").join(others, "key").where(similar & (F.col("other_own") < F.col("own")))
+    return found.unionByName(near(rest))
 
 
 def dedup_lines(spark: SparkSession, documents: DataFrame, doc_id: str = "doc_id", text: str = "text", removed: str | None = None) -> DataFrame:
@@ -96,7 +155,9 @@ def dedup_lines(spark: SparkSession, documents: DataFrame, doc_id: str = "doc_id
 
     Earlier is the smaller id, then the earlier line. Lines are compared by
     their words as written, without outer blanks. Blank lines stay; lines of
-    fewer than ``NEAR_WORDS`` words go only if they repeat exactly. A line near an earlier one goes even if that one goes, too.
+    fewer than ``NEAR_WORDS`` words go only if they repeat exactly. In longer
+    ones ``allowed_edits`` words may differ. A line near an earlier one goes even
+    if that one goes, too.
 
     Every row and column stays; a document that loses all lines is left with
     an empty text, and a null text stays null. Rows equal in id and text are

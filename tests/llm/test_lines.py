@@ -2,16 +2,21 @@
 
 import random
 
-from runway.llm.lines import NEAR_WORDS, dedup_lines
+from runway.llm.lines import LONG_WORDS, NEAR_WORDS, dedup_lines
 
 
-def one_word(a, b):
-    if abs(len(a) - len(b)) > 1 or min(len(a), len(b)) < NEAR_WORDS:
+def near(a, b):
+    shorter = min(len(a), len(b))
+    bound = 1 + shorter // LONG_WORDS
+    if abs(len(a) - len(b)) > bound or shorter < NEAR_WORDS:
         return False
-    same = 0
-    while same < min(len(a), len(b)) and a[same] == b[same]:
-        same += 1
-    return a[same + 1 :] == b[same + 1 :] or a[same + 1 :] == b[same:] or a[same:] == b[same + 1 :]
+    above = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row = [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+        above = row
+    return above[-1] <= bound
 
 
 def brute(documents):
@@ -21,7 +26,7 @@ def brute(documents):
         for line in text.split("\n"):
             words = line.strip(" \t\r").split(" ")
             if words != [""]:
-                known = any(words == s or one_word(words, s) for s in seen)
+                known = any(words == s or near(words, s) for s in seen)
                 seen.append(words)
                 if known:
                     continue
@@ -54,6 +59,23 @@ def test_equals_brute_force(spark):
     assert all(r["row"] == r["doc_id"] for r in got)
 
 
+def test_long_lines_may_differ_in_more_words(spark):
+    rng = random.Random(5)
+    pool = [[f"v{rng.randrange(40)}" for _ in range(n)] for n in (31, 32, 33, 63, 64, 65, 100, 130)]
+    pool.append(["again"] * 70)
+
+    def changed():
+        w = list(rng.choice(pool))
+        for _ in range(rng.randrange(6)):
+            i = rng.randrange(len(w))
+            rng.choice([lambda: w.__setitem__(i, f"n{rng.randrange(9)}"), lambda: w.insert(i, "more"), lambda: w.pop(i)])()
+        return " ".join(w)
+
+    documents = [(i, "\n".join(changed() for _ in range(3))) for i in range(70)]
+    out = dedup_lines(spark, spark.createDataFrame(documents, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in out} == brute(documents)
+
+
 def test_many_near_copies_of_a_line(spark):
     words = [f"w{i}" for i in range(30)]
     documents = [(i, " ".join(words[:12] + [f"copy{i}"] + words[12:])) for i in range(2000)]
