@@ -60,13 +60,29 @@ def _problems(arguments: Column, parameters: Column) -> Column:
     )
 
 
-def link_tool_calls(spark: SparkSession, calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per call: ``conv_id, turn, call_id, level, valid, answered, problems, message``.
+def _unlinked(results: DataFrame, present: Column, calls: DataFrame, answers: DataFrame) -> DataFrame:
+    """Results that no call is linked to, and why."""
+    called = calls.select("conv_id", "call_id", F.lit(True).alias("called"))
+    known = results.where(present).join(answers, ["conv_id", "call_id"]).join(called, ["conv_id", "call_id"], "left")
+    known = known.where(F.col("called").isNull() | ~F.struct("turn", "content").eqNullSafe(F.col("answer")))
+    problem = F.when(F.col("called"), "repeated result").otherwise("result without a call")
+    message = F.to_json(F.struct(F.col("call_id").alias("id"), F.col("content").alias("result")))
+    rows = known.select("conv_id", "turn", "call_id", "content", "called").unionByName(results.where(~present), allowMissingColumns=True)
+    return rows.select("conv_id", "turn", "call_id", F.lit(False).alias("valid"), F.array(problem).alias("problems"), message.alias("message"))
+
+
+def link_tool_calls(spark: SparkSession, calls: DataFrame, results: DataFrame, tools: DataFrame, messages: DataFrame | None = None) -> DataFrame:
+    """Calls with their results: ``conv_id, turn, call_id, level, valid, answered, problems, message``.
 
     ``calls`` holds ``conv_id, turn, call_id, name, arguments`` (a JSON object
     as text) and ``needs`` (the call whose result it uses, or null); ``results``
     ``conv_id, turn, call_id, content``; ``tools`` ``name, parameter, type,
-    required``, with a null parameter for a tool that takes none.
+    required``, with a null parameter for a tool that takes none. ``messages``
+    holds the turns that are neither: ``conv_id, turn, role, content``.
+
+    Every call has a row. So has every result that is linked to none, with the
+    problem 'result without a call' or 'repeated result', and every message,
+    as it is. ``level`` and ``answered`` are null in both.
 
     ``message`` is JSON with sorted keys and no spaces; it leaves out what is
     null. ``problems`` lists everything that makes a call invalid: an unknown
@@ -74,10 +90,10 @@ def link_tool_calls(spark: SparkSession, calls: DataFrame, results: DataFrame, t
     arguments, a repeated identifier, or needing its own result. ``level`` is
     null in the last case and for calls that wait for such a call.
 
-    Rows without conversation or identifier are left out, equal calls count
-    once. Of several calls with one identifier the earliest is linked, and of
+    Calls without conversation or identifier are left out; equal calls count
+    once, and so do equal results. Of several calls with one identifier the earliest is linked, and of
     several results the earliest is taken. A needed call that does not exist is
-    ignored. Results without a call are not reported. Other columns are not read.
+    ignored. Other columns are not read.
     """
     stage = Staging(spark)
     present = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
@@ -86,6 +102,7 @@ def link_tool_calls(spark: SparkSession, calls: DataFrame, results: DataFrame, t
     calls = stage.put("calls", calls.select("conv_id", "call_id", content))
     first = calls.groupBy("conv_id", "call_id").agg(F.min("call").alias("first"))
     levels = _levels(spark, first.select("conv_id", "call_id", "first.needs"))
+    results = stage.put("results", results.select("conv_id", "turn", "call_id", "content").distinct())
     answers = results.where(present).groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "content")).alias("answer"))
     parameter = F.struct(F.col("parameter").alias("name"), "type", F.coalesce("required", F.lit(False)).alias("required"))
     known = tools.groupBy("name").agg(F.array_sort(F.collect_set(F.when(F.col("parameter").isNotNull(), parameter))).alias("parameters"))
@@ -103,6 +120,11 @@ def link_tool_calls(spark: SparkSession, calls: DataFrame, results: DataFrame, t
     )
     result = F.when(F.col("own"), F.col("answer.content"))
     message = F.to_json(F.struct(F.when(is_object, F.col("parsed")).alias("arguments"), F.col("call_id").alias("id"), "name", result.alias("result")))
-    return parsed.select("conv_id", "turn", "call_id", "level", problems.alias("problems"), (F.col("own") & F.col("answer").isNotNull()).alias("answered"), message.alias("message")).select(
+    out = parsed.select("conv_id", "turn", "call_id", "level", problems.alias("problems"), (F.col("own") & F.col("answer").isNotNull()).alias("answered"), message.alias("message")).select(
         "conv_id", "turn", "call_id", "level", (F.size("problems") == 0).alias("valid"), "answered", "problems", "message"
     )
+    out = out.unionByName(_unlinked(results, present, first, answers), allowMissingColumns=True)
+    if messages is None:
+        return out
+    plain = F.to_json(F.struct("content", "role")).alias("message")
+    return out.unionByName(messages.select("conv_id", "turn", F.lit(True).alias("valid"), F.array().cast("array<string>").alias("problems"), plain), allowMissingColumns=True)

@@ -31,7 +31,13 @@ def test_links_checks_and_serialises(spark):
     ]
     results = [(1, 2, "a", "two"), (1, 9, "a", "late"), (2, 2, "a", None), (3, 1, "a", "no call"), (1, 2, None, "x")]
     out = link(spark, calls, results)
-    assert len(out) == 8
+    assert len(out) == 11
+    unlinked = {k: (r["problems"], r["message"], r["valid"], r["answered"]) for k, r in out.items() if r["answered"] is None}
+    assert unlinked == {
+        (1, 9, "a"): (["repeated result"], '{"id":"a","result":"late"}', False, None),
+        (3, 1, "a"): (["result without a call"], '{"id":"a","result":"no call"}', False, None),
+        (1, 2, None): (["result without a call"], '{"result":"x"}', False, None),
+    }
     first = out[1, 1, "a"]
     assert first["message"] == '{"arguments":{"limit":3,"near":{"b":[true,null],"z":1},"text":"é\\n"},"id":"a","name":"find","result":"two"}'
     assert first["valid"] and first["answered"] and first["level"] == 0
@@ -43,7 +49,15 @@ def test_links_checks_and_serialises(spark):
     assert out[2, 2, "d"]["problems"] == ["arguments are no JSON object"]
     assert out[2, 3, "e"]["problems"] == ["unknown tool", "arguments are no JSON object"]
     assert out[2, 4, "f"]["problems"] == ["arguments are no JSON object"]
-    assert all(json.loads(r["message"])["id"] == r["call_id"] for r in out.values())
+    assert all(json.loads(r["message"]).get("id") == r["call_id"] for r in out.values())
+
+
+def test_messages_pass_through(spark):
+    # Turns made up for the test.
+    messages = spark.createDataFrame([(1, 0, "system", "Be brief."), (1, 1, "user", None)], "conv_id long, turn long, role string, content string")
+    none = [spark.createDataFrame([], schema) for schema in (CALLS, RESULTS, TOOLS)]
+    out = link_tool_calls(spark, *none, messages).orderBy("turn").collect()
+    assert [(r["turn"], r["valid"], r["problems"], r["message"]) for r in out] == [(0, True, [], '{"content":"Be brief.","role":"system"}'), (1, True, [], '{"role":"user"}')]
 
 
 def test_levels_of_chains_and_circles(spark):
