@@ -155,15 +155,20 @@ class Network:
 
 
 class Detector:
-    """Evidence of words and beginnings of words, and the network that reads it."""
+    """Evidence of words and beginnings of words, and the network that reads it.
 
-    def __init__(self, evidence: np.ndarray, network: Network):
+    Without a network nothing is known, and every text scores 0.
+    """
+
+    def __init__(self, evidence: np.ndarray, network: Network | None):
         self.evidence, self.network = evidence, network
 
     def inputs(self, slots: np.ndarray) -> np.ndarray:
         return self.evidence[slots]
 
     def score(self, column: pa.Array) -> np.ndarray:
+        if self.network is None:
+            return np.zeros(len(column))
         slots, number, bounds = word_slots(column)
         text, first = windows(bounds)
         entry = self.network.entry(self.inputs(slots))
@@ -211,6 +216,9 @@ def fit(texts: DataFrame) -> Detector:
     window of each text: the one with the strongest evidence. Tasks choose it,
     and the driver holds the evidence of at most ``WINDOW`` words a text. So the
     number of texts must be bounded, but not their length.
+
+    Without texts of both labels there is nothing to tell apart: the detector
+    then scores every text 0, so that none is taken for toxic.
     """
     texts = texts.select("key", F.col("label").cast("bigint").alias("label"), "text")
     detector = Detector(_evidence(texts), Network(1 + len(PREFIXES)))
@@ -229,13 +237,14 @@ def fit(texts: DataFrame) -> Detector:
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(own, pa.binary())], ["key", "label", "words"])
 
     rows = texts.mapInArrow(run, f"key {texts.schema['key'].dataType.simpleString()}, label long, words binary").toArrow()
-    if len(rows):
-        rows = rows.sort_by([(name, "ascending") for name in rows.column_names])
-        inputs = [np.frombuffer(w, np.float32).reshape(-1, 1 + len(PREFIXES)) for w in rows["words"].to_pylist()]
-        sizes = np.array([len(w) for w in inputs])[:, None]
-        place = np.arange(WINDOW)
-        index = np.where(place < sizes, np.cumsum(sizes)[:, None] - sizes + place, -1)
-        detector.network.train(np.concatenate(inputs), index, rows["label"].to_numpy())
+    if len(rows["label"].unique()) < 2:
+        return Detector(detector.evidence, None)
+    rows = rows.sort_by([(name, "ascending") for name in rows.column_names])
+    inputs = [np.frombuffer(w, np.float32).reshape(-1, 1 + len(PREFIXES)) for w in rows["words"].to_pylist()]
+    sizes = np.array([len(w) for w in inputs])[:, None]
+    place = np.arange(WINDOW)
+    index = np.where(place < sizes, np.cumsum(sizes)[:, None] - sizes + place, -1)
+    detector.network.train(np.concatenate(inputs), index, rows["label"].to_numpy())
     return detector
 
 

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from runway.llm import language_id, language_model, quality, toxicity
 
 ODD = [(9001, None), (9002, ""), (9003, " \n"), (9004, "12 3 !"), (9005, "word " * 60_000), (9006, "x")]
@@ -53,6 +54,15 @@ def test_toxicity(spark):
     assert {r["key"] for r in kept.collect()} == {i for i, s in found.items() if s < 0.5}
 
 
+def test_no_text_is_toxic_when_nothing_was_learned(spark, scratch):
+    documents = spark.createDataFrame([(i, f"some words {i}") for i in range(20)], "doc_id long, text string")
+    for name, labels in (("none", []), ("absent", [(i, 1, i % 2) for i in range(100, 120)]), ("one", [(i, 1, 1) for i in range(20)])):
+        documents.write.parquet(f"{scratch}/{name}/documents.parquet")
+        spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/{name}/labels.parquet")
+        assert corpus_pipeline.without_toxic(spark, documents, f"{scratch}/{name}").count() == 20
+        assert {r["score"] for r in toxicity.document_toxicity(spark, f"{scratch}/{name}").collect()} == {0.0}
+
+
 def test_languages(spark):
     rng = random.Random(3)
     kinds = {"aa": "thing that other house".split(), "bb": "über straße müde schön".split(), "cc": "señor año niño mañana".split()}
