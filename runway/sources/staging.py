@@ -64,6 +64,12 @@ class Staging:
             self._written[name] = self.spark.read.schema(df.schema).parquet(path)
         return self._written[name]
 
+    def drop(self, *names: str) -> None:
+        """Delete staged tables that no later plan reads."""
+        for name in names:
+            if self._written.pop(name, None) is not None:
+                delete_path(self.spark, f"{self.root}/{name}")
+
     def close(self) -> None:
         """Delete this run's folder and everything staged in it."""
         delete_path(self.spark, self.root)
