@@ -45,12 +45,26 @@ def allowed_edits(n: Column) -> Column:
     return F.when(n < LONG_WORDS, 1).otherwise(1 + F.floor(n / LONG_WORDS)).cast("int")
 
 
+def _later(values: Column, step: Column | int) -> Column:
+    return F.slice(values, F.lit(1) + step, F.greatest(F.size(values) - step, F.lit(0)))
+
+
 def _runs(words: Column, width: Column) -> Column:
-    """The smallest hash among every ``width`` neighbouring runs of words."""
-    # Arrays of one array keep the inner one from being made anew for each element.
-    codes = F.array(F.transform(words, lambda w: F.xxhash64(w)))
-    runs = F.transform(codes, lambda c: F.transform(F.sequence(F.lit(1), F.size(c) - RUN + 1), lambda i: F.xxhash64(F.slice(c, i, RUN))))
-    return F.array_distinct(F.transform(runs, lambda r: F.transform(F.sequence(F.lit(1), F.size(r) - width + 1), lambda i: F.array_min(F.slice(r, i, width))))[0])
+    """The smallest hash among every ``width`` neighbouring runs of words.
+
+    Runs grow by doubling, and so do the stretches whose smallest hash is known.
+    """
+    # Arrays of one array keep the inner one from being made anew at each use.
+    out = F.array(F.transform(words, lambda w: F.xxhash64(w)))
+    for step in (1, 2, 4):
+        out = F.transform(out, lambda h: F.zip_with(h, _later(h, step), lambda a, b: F.xxhash64(a, b)))
+    out = F.transform(out, lambda h: F.slice(h, 1, F.size(h) - RUN + 1))
+    known = F.lit(1)
+    for step in (1, 2, 4, 8):
+        out = F.transform(out, lambda h: F.when(width >= 2 * step, F.zip_with(h, _later(h, step), lambda a, b: F.least(a, b))).otherwise(h))
+        known = F.when(width >= 2 * step, 2 * step).otherwise(known)
+    out = F.transform(out, lambda h: F.zip_with(h, _later(h, width - known), lambda a, b: F.least(a, b)))
+    return F.transform(out, lambda h: F.array_distinct(F.slice(h, 1, F.size(h) - width + 1)))[0]
 
 
 def _line_keys(rows: DataFrame) -> DataFrame:
@@ -104,7 +118,9 @@ def _near(stage: Staging, rows: DataFrame, lines: DataFrame, distinct: DataFrame
     texts = texts.select("w.hash", "w.place", _words(F.get("lines", F.col("w.place.line"))).alias("words"))
     known = stage.put("sharing", texts.dropDuplicates(["hash"]))
     short, long = known.where(F.size("words") <= LONG_WORDS), known.where(F.size("words") >= LONG_WORDS)
-    return _near_but_one(stage, short).unionByName(_near_long(stage, long, shared)).distinct()
+    near = stage.put("near", _near_but_one(stage, short).unionByName(_near_long(stage, long, shared)).distinct())
+    stage.drop("shared", "sharing", "variants", "long", "near_first")
+    return near
 
 
 def _near_but_one(stage: Staging, known: DataFrame) -> DataFrame:
@@ -130,24 +146,35 @@ def _as_characters(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-32")
 
 
+def _parities(words: Column) -> list[Column]:
+    """Whether an odd number of words fell into each of 256 places, in four numbers.
+
+    A replaced word changes two places at most, a missing or added one changes one.
+    """
+    places = F.transform(words, lambda w: F.xxhash64(w).bitwiseAND(255).cast("int"))
+    place = lambda p, i: F.when(F.shiftright(p, 6) == i, F.call_function("shiftleft", F.lit(1).cast("bigint"), p.bitwiseAND(63))).otherwise(F.lit(0).cast("bigint"))
+    return [F.aggregate(places, F.lit(0).cast("bigint"), lambda s, p: s.bitwiseXOR(place(p, i))).alias(f"parity{i}") for i in range(4)]
+
+
 def _near_long(stage: Staging, known: DataFrame, shared: DataFrame) -> DataFrame:
     """``hash`` of the long lines that have an earlier one within the allowed edits."""
-    known = stage.put("long", known.select("hash", F.struct("place", "hash").alias("own"), F.size("words").alias("n"), _as_characters(F.col("words")).alias("codes")))
+    known = stage.put("long", known.select("hash", F.struct("place", "hash").alias("own"), F.size("words").alias("n"), _as_characters(F.col("words")).alias("codes"), *_parities(F.col("words"))))
     keyed = shared.join(known.select("hash", "own", "n"), "hash")
     bound = allowed_edits(F.least("n", "other_n"))
     similar = F.abs(F.col("n") - F.col("other_n")) <= bound
-
-    def near(pairs: DataFrame) -> DataFrame:
-        others = known.select(F.col("hash").alias("other"), F.col("n").alias("other_n"), F.col("codes").alias("others"))
-        both = pairs.select("hash", "other").distinct().join(known.select("hash", "n", "codes"), "hash").join(others, "other")
-        return both.where(similar).withColumn("bound", bound).where("levenshtein(codes, others, bound) >= 0").select("hash").distinct()
+    others = known.select(*[F.col(c).alias("other" if c == "hash" else f"other_{c}") for c in known.columns])
+    changed = sum((F.bit_count(F.col(f"parity{i}").bitwiseXOR(F.col(f"other_parity{i}"))) for i in range(4)), F.lit(0))
+    near = similar & (changed <= 2 * bound) & (F.call_function("levenshtein", F.col("codes"), F.col("other_codes"), bound) >= 0)
 
     earliest = keyed.groupBy("key").agg(F.min(F.struct("own", "n")).alias("first"))
     firsts = keyed.join(earliest, "key").select("hash", "own", "n", F.col("first.own").alias("other_own"), F.col("first.n").alias("other_n"))
-    found = stage.put("near_first", near(firsts.where(similar & (F.col("own") != F.col("other_own"))).withColumn("other", F.col("other_own.hash"))))
-    others = keyed.select("key", F.col("hash").alias("other"), F.col("own").alias("other_own"), F.col("n").alias("other_n"))
-    rest = keyed.join(found, "hash", "left_anti").join(others, "key").where(similar & (F.col("other_own") < F.col("own")))
-    return found.unionByName(near(rest))
+    firsts = firsts.where(similar & (F.col("own") != F.col("other_own"))).select("hash", F.col("other_own.hash").alias("other")).distinct()
+    found = stage.put("near_first", firsts.join(known, "hash").join(others, "other").where(near).select("hash").distinct())
+    # One near line is enough, so lines are not paired with all others of their key.
+    rest = keyed.select("hash", "key").join(found, "hash", "left_anti").join(known, "hash")
+    candidates = shared.select(F.col("hash").alias("other"), "key").join(others, "other")
+    later = rest.join(candidates, (rest["key"] == candidates["key"]) & (F.col("other_own") < F.col("own")) & near, "left_semi")
+    return found.unionByName(later.select("hash").distinct())
 
 
 def dedup_lines(spark: SparkSession, documents: DataFrame, doc_id: str = "doc_id", text: str = "text", removed: str | None = None) -> DataFrame:
