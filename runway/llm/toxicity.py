@@ -263,14 +263,18 @@ def score(documents: DataFrame, detector: Detector, doc_id: str = "doc_id", text
 
 
 def drop_toxic(documents: DataFrame, detector: Detector, text: str = "text") -> DataFrame:
-    """``documents`` without those whose text is toxic; all columns stay."""
-    columns = documents.columns
+    """``documents`` without those whose text is toxic; all columns stay.
 
-    def run(batches):
-        for batch in parts(batches, text):
-            yield batch.filter(pa.array(detector.score(batch.column(text)) < TOXIC)).select(columns)
+    Only texts go to the Python workers, and only the decisions come back.
+    """
+
+    @F.arrow_udf("boolean")
+    def clean(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        scored = [pa.array(detector.score(part.column("text")) < TOXIC) for part in parts([batch], "text")]
+        return pa.concat_arrays([pa.array([], pa.bool_()), *scored])
 
-    return documents.mapInArrow(run, documents.schema)
+    return documents.where(clean(F.col(text)))
 
 
 def learned(spark: SparkSession, folder: str) -> Detector:
