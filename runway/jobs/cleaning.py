@@ -136,7 +136,7 @@ def exclude_blank_and_duplicate_rows_job(spark: SparkSession, base: str) -> Data
 def booking_survivorship(spark: SparkSession, base: str) -> DataFrame:
     """The surviving row of each booking id and the size of its group."""
     ann = shared_model(spark, base).bookings_annotated
-    return ann.filter(F.col("_winner")).select(
+    return ann.filter(F.col("_winner") & F.col("_candidate_id").isNotNull()).select(
         F.col("_candidate_id").alias("booking_id"),
         F.col("_group_size").cast("long").alias("group_size"),
         F.col("source_file").alias("winner_source_file"),

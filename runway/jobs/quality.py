@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runway.plans import issues
 from runway.plans import profiling as P
 from runway.plans import validation as V
 from runway.plans.model import shared_model
@@ -11,14 +12,20 @@ from runway.plans.runs import workbook_scorecard as scorecard
 
 
 def _sheets(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    return shared_model(spark, base).sheets
+    return shared_model(spark, base).stored
 
 
 # --- profiling -----------------------------------------------------------------
 
 def raw_profile_report(spark: SparkSession, base: str) -> DataFrame:
     m = shared_model(spark, base)
-    return P.raw_profile_report(m.sheets, m.src.payment_methods)
+    return issues.raw_profile_report(m.stored, m.src.payment_methods)
+
+
+def issue_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Every sheet row that breaks a profiling rule, once for each rule."""
+    m = shared_model(spark, base)
+    return issues.broken_rules(m.stored, m.src.payment_methods).select("table_name", "rule", "source_file", "source_row_num")
 
 
 def profile_columns(spark: SparkSession, base: str) -> DataFrame:

@@ -84,11 +84,12 @@ def kpi_flight_traffic(dim_flights: DataFrame, dimensions: Sequence[str] = ("air
 
 def kpi_average_duration(dim_flights: DataFrame) -> DataFrame:
     """Mean duration per airline plus a total row (airline NULL)."""
-    return dim_flights.rollup("airline").agg(
-        F.grouping("airline").alias("_g"),
-        F.count(F.lit(1)).alias("flights"),
-        F.avg(F.col("duration_minutes").cast("double")).alias("avg_duration_minutes"),
-    ).select("airline", (F.col("_g") == 1).alias("is_total"), "flights", "avg_duration_minutes")
+    measures = [F.count(F.lit(1)).alias("flights"), F.avg(F.col("duration_minutes").cast("double")).alias("avg_duration_minutes")]
+    columns = ["airline", "is_total", "flights", "avg_duration_minutes"]
+    per_airline = dim_flights.groupBy("airline").agg(*measures).withColumn("is_total", F.lit(False))
+    # Unlike a roll-up, an aggregate without keys gives its row without any flights, too.
+    total = dim_flights.agg(*measures).withColumns({"airline": F.lit(None).cast("string"), "is_total": F.lit(True)})
+    return per_airline.select(*columns).unionByName(total.select(*columns))
 
 
 def kpi_sliced(
@@ -173,7 +174,9 @@ def kpi_calendar_rollup(fact: DataFrame) -> DataFrame:
         F.when(F.col("_gid") == 0, F.lit("day"))
         .when(F.col("_gid") == 1, F.lit("month"))
         .when(F.col("_gid") == 3, F.lit("quarter"))
-        .when(F.col("_gid") == 7, F.lit("year"))
-        .otherwise(F.lit("total"))
+        .otherwise(F.lit("year"))
     )
-    return rolled.select(level.alias("level"), "year", "quarter_number", "month_number", "day", "bookings", "revenue")
+    levels = rolled.filter(F.col("_gid") < 15).select(level.alias("level"), "year", "quarter_number", "month_number", "day", "bookings", "revenue")
+    # The total is there without any bookings, too.
+    total = parts.agg(F.count("booking_id").alias("bookings"), _revenue()).withColumn("level", F.lit("total"))
+    return levels.unionByName(total, allowMissingColumns=True)

@@ -21,6 +21,18 @@ from runway.sources.sheets import ENTITIES, Sources
 from runway.sources.staging import Staging
 
 
+class StagedSheets(dict):
+    """Distinct sheet rows by entity; a sheet is staged when it is first used."""
+
+    def __init__(self, sheets: dict[str, DataFrame], stage: Staging):
+        super().__init__()
+        self._sheets, self._stage = sheets, stage
+
+    def __missing__(self, entity: str) -> DataFrame:
+        self[entity] = self._stage.put(f"sheet_{entity}", self._sheets[entity])
+        return self[entity]
+
+
 class AirlineModel:
     """All layers of one cleaning run over the tables in ``base``.
 
@@ -74,6 +86,11 @@ class AirlineModel:
             return {e: distinct_rows(self._given_sheets[e]) for e in ENTITIES}
         return {e: self.src.sheet(e) for e in ENTITIES}
 
+    @cached_property
+    def stored(self) -> dict[str, DataFrame]:
+        """``sheets`` for jobs that read a sheet many times: staged once each."""
+        return self.sheets if self.stage is None else StagedSheets(self.sheets, self.stage)
+
     @cached_property
     def batched(self) -> dict[str, DataFrame]:
         """Distinct sheet rows with run and batch lineage; staged once, since
@@ -109,27 +126,25 @@ class AirlineModel:
         return self._keep("payments", annotated)
 
     def annotated(self, entity: str) -> DataFrame:
-        if self.stage is not None and not getattr(self, "_building", False):
-            self.build()
+        """One annotated frame; only payments need another one, of bookings."""
         return getattr(self, f"{entity}_annotated")
 
     def build(self) -> None:
         """Stage all four annotated frames: flights, passengers and bookings
         are independent and run as concurrent jobs; payments follows
         bookings, whose CLEAN rows it reads."""
-        if getattr(self, "_built", False):
+        if self.stage is None or "payments_annotated" in self.__dict__ and {"flights_annotated", "passengers_annotated"} <= set(self.__dict__):
             return
-        self._building = True
-        try:
-            _ = self.run_id, self.sheets, self.batched
-            with ThreadPoolExecutor(max_workers=3) as pool:
-                jobs = [pool.submit(lambda e=e: getattr(self, f"{e}_annotated")) for e in ("flights", "passengers", "bookings")]
-                for job in jobs:
-                    job.result()
-            _ = self.payments_annotated
-            self._built = True
-        finally:
-            self._building = False
+        _ = self.run_id, self.sheets, self.batched
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            jobs = [pool.submit(self.annotated, e) for e in ("flights", "passengers", "bookings")]
+            for job in jobs:
+                job.result()
+        _ = self.payments_annotated
+
+    def _all_entities(self) -> list[str]:
+        self.build()
+        return list(ENTITIES)
 
     # CLEAN ------------------------------------------------------------------
     def clean(self, entity: str) -> DataFrame:
@@ -152,7 +167,7 @@ class AirlineModel:
         return self.clean("payments")
 
     def quarantine(self, entity: str | None = None) -> DataFrame:
-        entities = [entity] if entity else list(ENTITIES)
+        entities = [entity] if entity else self._all_entities()
         out = None
         for e in entities:
             q = cleaning.quarantine_rows(e, self.annotated(e))
@@ -160,7 +175,7 @@ class AirlineModel:
         return out
 
     def audit(self, entity: str | None = None) -> DataFrame:
-        entities = [entity] if entity else list(ENTITIES)
+        entities = [entity] if entity else self._all_entities()
         out = None
         for e in entities:
             a = cleaning.audit_rows(e, self.annotated(e))
@@ -182,6 +197,7 @@ class AirlineModel:
 
     @cached_property
     def fact_bookings(self) -> DataFrame:
+        self.build()
         return gold.fact_bookings(self.clean_bookings, self.dim_flights, self.dim_passengers, self.booking_payment_summary)
 
     def gold_tables(self) -> dict[str, DataFrame]:

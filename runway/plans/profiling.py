@@ -14,18 +14,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runway.functions.parse import parse_date, parse_double, parse_timestamp
+from runway.functions.parse import parse_double, parse_timestamp
 from runway.functions.text import clean_text, full_match, trim_text
 from runway.operators.lookup import active_rows
 from runway.plans.validation import AS_OF
 from runway.sources.sheets import ENTITIES, LINEAGE, SHEET_COLUMNS
 
-# Handling classes of profiling issues.
-PROFILE_ONLY = "PROFILE_ONLY"
-NEEDS_CLEANING = "NEEDS_CLEANING"
-NEEDS_VALIDATION = "NEEDS_VALIDATION"
-NEEDS_MANUAL_REVIEW = "NEEDS_MANUAL_REVIEW"
-
 # Full-match format rules: (table, column, pattern). Letters are ASCII only.
 NAME_PATTERN = r"[A-Za-z][A-Za-z .'-]*"
 PHONE_PATTERN = r"\+?[0-9][0-9 ()-]{6,}"
@@ -108,13 +102,6 @@ def profile_columns_approx(sheets: Mapping[str, DataFrame], rsd: float = 0.01, e
     return out
 
 
-def smallest_values(df: DataFrame, column: str, n: int) -> DataFrame:
-    """One row: the ``n`` smallest values of ``column`` as a sorted array.
-    A distributed top-``n`` runs before anything is collected."""
-    top = df.select(column).filter(F.col(column).isNotNull()).distinct().orderBy(column).limit(n)
-    return top.agg(F.sort_array(F.collect_list(column)).alias("examples"))
-
-
 def profile_duplicate_keys(sheets: Mapping[str, DataFrame], n_examples: int = 10) -> DataFrame:
     """Ids on two or more sheet rows, with the first colliding ids."""
     out = None
@@ -144,41 +131,45 @@ def profile_duplicate_rows(bookings: DataFrame) -> DataFrame:
     )
 
 
-def profile_key_conflicts(bookings: DataFrame, n_examples: int = 3) -> DataFrame:
-    """Booking ids whose rows disagree on any column's non-NULL values."""
+def conflicting_keys(bookings: DataFrame) -> DataFrame:
+    """Booking ids ``k`` whose rows disagree on any column's non-NULL values."""
     cols = SHEET_COLUMNS["bookings"]
     # More than one distinct non-NULL value <=> binary min differs from max.
-    grouped = bookings.withColumn("_k", clean_text("booking_id")).filter(F.col("_k").isNotNull()).groupBy("_k").agg(
+    grouped = bookings.withColumn("k", clean_text("booking_id")).filter(F.col("k").isNotNull()).groupBy("k").agg(
         *[F.min(c).alias(f"_lo{i}") for i, c in enumerate(cols)], *[F.max(c).alias(f"_hi{i}") for i, c in enumerate(cols)])
     conflict = F.lit(False)
     for i in range(len(cols)):
         conflict = conflict | F.coalesce(F.col(f"_lo{i}") != F.col(f"_hi{i}"), F.lit(False))
-    conf = grouped.filter(conflict)
+    return grouped.filter(conflict).select("k")
+
+
+def profile_key_conflicts(bookings: DataFrame, n_examples: int = 3) -> DataFrame:
+    """Number of conflicting booking ids and the smallest of them."""
+    conf = conflicting_keys(bookings)
     totals = conf.agg(F.count(F.lit(1)).cast("long").alias("conflicting_ids"))
-    examples = conf.select("_k").orderBy("_k").limit(n_examples).agg(F.sort_array(F.collect_list("_k")).alias("examples"))
+    examples = conf.orderBy("k").limit(n_examples).agg(F.sort_array(F.collect_list("k")).alias("examples"))
     return totals.crossJoin(examples).select(
         "conflicting_ids", F.coalesce("examples", F.array().cast("array<string>")).alias("examples"))
 
 
+def dependencies() -> list[tuple[str, str, Column, Column]]:
+    """(name, table, determinant, dependent) of values that should go together."""
+    passenger = clean_text("passenger_id")
+    return [
+        ("prefix_airline", "flights", F.substring(clean_text("flight_id"), 1, 2), F.col("airline")),
+        ("passport_passenger", "bookings", clean_text("passport_number"), passenger),
+        ("flight_seat_passenger", "bookings", F.concat(clean_text("flight_id"), F.lit("|"), clean_text("seat_number")), passenger),
+    ]
+
+
 def profile_dependency_violations(flights: DataFrame, bookings: DataFrame) -> DataFrame:
     """Determinants mapping to more than one dependent value."""
-    prefix = (
-        flights.select(F.substring(clean_text("flight_id"), 1, 2).alias("d"), F.col("airline").alias("v"))
-        .filter(F.col("d").isNotNull() & F.col("v").isNotNull())
-        .withColumn("dependency", F.lit("prefix_airline"))
-    )
-    passport = (
-        bookings.select(clean_text("passport_number").alias("d"), clean_text("passenger_id").alias("v"))
-        .filter(F.col("d").isNotNull() & F.col("v").isNotNull())
-        .withColumn("dependency", F.lit("passport_passenger"))
-    )
-    f, s = clean_text("flight_id"), clean_text("seat_number")
-    seat = (
-        bookings.select(F.concat(f, F.lit("|"), s).alias("d"), clean_text("passenger_id").alias("v"))
-        .filter(F.col("d").isNotNull() & F.col("v").isNotNull())
-        .withColumn("dependency", F.lit("flight_seat_passenger"))
-    )
-    pairs = prefix.unionByName(passport).unionByName(seat)
+    sheets = {"flights": flights, "bookings": bookings}
+    pairs = None
+    for name, table, determinant, dependent in dependencies():
+        part = sheets[table].select(F.lit(name).alias("dependency"), determinant.alias("d"), dependent.alias("v"))
+        part = part.filter(F.col("d").isNotNull() & F.col("v").isNotNull())
+        pairs = part if pairs is None else pairs.unionByName(part)
     return (
         pairs.groupBy("dependency", F.col("d").alias("determinant"))
         .agg(F.count_distinct("v").alias("dependents"))
@@ -261,10 +252,10 @@ def profile_ranges(sheets: Mapping[str, DataFrame], as_of: date = AS_OF) -> Data
         F.count_if(F.col("m") <= 0).alias("duration_not_positive"),
     )
     cutoff = F.lit(as_of)
-    bookings = sheets["bookings"].select(parse_date(clean_text("booking_date")).alias("bd")).agg(
+    bookings = sheets["bookings"].select(parse_timestamp(clean_text("booking_date")).cast("date").alias("bd")).agg(
         F.count_if(F.col("bd") > cutoff).alias("future_booking_date"))
     p = sheets["passengers"].select(
-        clean_text("age").alias("a"), parse_date(clean_text("date_of_birth")).alias("dob"))
+        clean_text("age").alias("a"), parse_timestamp(clean_text("date_of_birth")).cast("date").alias("dob"))
     age = parse_double("a")
     passengers = p.agg(
         F.count_if(F.col("a").isNotNull() & (age.isNull() | (age < 0) | (age > 120))).alias("age_invalid"),
@@ -334,19 +325,25 @@ def profile_global_outliers(payments: DataFrame, sigmas: float = 3.0) -> DataFra
     return stats.crossJoin(flagged)
 
 
-def profile_route_outliers(payments: DataFrame, bookings: DataFrame, flights: DataFrame, sigmas: float = 3.0) -> DataFrame:
-    """Per RAW route (reached through raw bookings and flights, repeated ids
-    multiplying rows): rows, mean, sample deviation and outliers."""
-    p = payments.select(clean_text("booking_id").alias("_pb"), parse_double(clean_text("amount")).alias("x"))
+def route_amounts(payments: DataFrame, bookings: DataFrame, flights: DataFrame) -> DataFrame:
+    """Readable amounts ``x`` of payment rows and each route they reach through
+    raw bookings and flights; repeated ids multiply rows."""
+    p = payments.select(*LINEAGE, clean_text("booking_id").alias("_pb"), parse_double(clean_text("amount")).alias("x"))
     b = bookings.select(clean_text("booking_id").alias("_b"), clean_text("flight_id").alias("_bf"))
     f = flights.select(clean_text("flight_id").alias("_f"), "source", "destination")
-    joined = (
-        p.join(b, F.col("_pb") == F.col("_b"), "left")
+    return (
+        p.filter(F.col("x").isNotNull())
+        .join(b, F.col("_pb") == F.col("_b"), "left")
         .join(f, F.col("_bf") == F.col("_f"), "left")
-        .select(F.concat(F.coalesce("source", F.lit("<unknown>")), F.lit("->"),
-                         F.coalesce("destination", F.lit("<unknown>"))).alias("route"), "x")
-        .filter(F.col("x").isNotNull())
+        .select(*LINEAGE, F.concat(F.coalesce("source", F.lit("<unknown>")), F.lit("->"),
+                                   F.coalesce("destination", F.lit("<unknown>"))).alias("route"), "x")
     )
+
+
+def profile_route_outliers(payments: DataFrame, bookings: DataFrame, flights: DataFrame, sigmas: float = 3.0) -> DataFrame:
+    """Per RAW route (reached through raw bookings and flights, repeated ids
+    multiplying rows): rows, mean, sample deviation and outliers."""
+    joined = route_amounts(payments, bookings, flights).select("route", "x")
     stats = joined.groupBy("route").agg(
         F.count(F.lit(1)).alias("payment_rows"), F.avg("x").alias("mean_amount"), F.stddev_samp("x").alias("stddev_amount"))
     flagged = joined.join(stats, "route").groupBy("route").agg(
@@ -387,138 +384,3 @@ def profile_unknown_methods(payments: DataFrame, methods: DataFrame) -> DataFram
         F.col("payment_method").isNotNull()).groupBy("payment_method").agg(F.count(F.lit(1)).alias("row_count"))
     known = active_rows(methods).select("payment_method").distinct()
     return observed.join(known, "payment_method", "left_anti")
-
-
-# --- the RAW profile report ------------------------------------------------------
-
-def issue(df: DataFrame, issue_name: str, table: str, column: str, category: str,
-          count: Column, total: int | Column, examples: Column | None = None) -> DataFrame:
-    """One issue row: count, percent of table rows (2 places), examples, class."""
-    tot = total if isinstance(total, Column) else F.lit(total)
-    return df.select(
-        F.lit(issue_name).alias("issue"), F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-        count.cast("long").alias("issue_count"),
-        F.coalesce(F.round(F.try_divide(count * F.lit(100.0), tot), 2), F.lit(0.0)).alias("percent_of_rows"),
-        (examples if examples is not None else F.array().cast("array<string>")).alias("examples"),
-        F.lit(category).alias("handling"),
-    )
-
-
-def raw_profile_report(sheets: Mapping[str, DataFrame], methods: DataFrame, as_of: date = AS_OF) -> DataFrame:
-    """One row per fired data-quality rule over the RAW sheets: count, percent
-    of the table's rows, up to three example values and a handling class."""
-    totals = {t: sheets[t].agg(F.count(F.lit(1)).alias("n")) for t in ENTITIES}
-    rows: list[DataFrame] = []
-
-    # blank values per column
-    cols = profile_columns(sheets)
-    rows.append(cols.filter(F.col("blank_count") > 0).select(
-        F.lit("blank_values").alias("issue"), "table_name", "column_name",
-        F.col("blank_count").cast("long").alias("issue_count"),
-        F.coalesce(F.round(F.try_divide(F.col("blank_count") * F.lit(100.0), F.col("row_count")), 2), F.lit(0.0)).alias("percent_of_rows"),
-        F.array().cast("array<string>").alias("examples"), F.lit(PROFILE_ONLY).alias("handling")))
-
-    # formats
-    fmt = profile_formats(sheets)
-    category = F.when((F.col("column_name") == "passport_number") | (F.col("column_name") == "duration"),
-                      F.lit(NEEDS_CLEANING)).otherwise(F.lit(NEEDS_VALIDATION))
-    for t in ENTITIES:
-        if t == "payments":
-            continue
-        rows.append(fmt.filter(F.col("table_name") == t).crossJoin(totals[t]).filter(F.col("failing_rows") > 0).select(
-            F.concat(F.lit("invalid_format_"), "column_name").alias("issue"), "table_name", "column_name",
-            F.col("failing_rows").alias("issue_count"),
-            F.coalesce(F.round(F.try_divide(F.col("failing_rows") * F.lit(100.0), F.col("n")), 2), F.lit(0.0)).alias("percent_of_rows"),
-            F.array().cast("array<string>").alias("examples"), category.alias("handling")))
-
-    # parseability
-    par = profile_parseability(sheets)
-    for t in ENTITIES:
-        rows.append(par.filter(F.col("table_name") == t).crossJoin(totals[t]).filter(F.col("unparseable_rows") > 0).select(
-            F.concat(F.lit("unparseable_"), "column_name").alias("issue"), "table_name", "column_name",
-            F.col("unparseable_rows").alias("issue_count"),
-            F.coalesce(F.round(F.try_divide(F.col("unparseable_rows") * F.lit(100.0), F.col("n")), 2), F.lit(0.0)).alias("percent_of_rows"),
-            F.array().cast("array<string>").alias("examples"),
-            F.when(F.col("column_name").isin("amount", "duration"), F.lit(NEEDS_CLEANING)).otherwise(F.lit(NEEDS_VALIDATION)).alias("handling")))
-
-    # ranges
-    rng = profile_ranges(sheets, as_of)
-    review = F.col("rule").isin("negative_amount", "zero_amount")
-    for t in ENTITIES:
-        rows.append(rng.filter(F.col("table_name") == t).crossJoin(totals[t]).filter(F.col("row_count") > 0).select(
-            F.col("rule").alias("issue"), "table_name", F.lit(None).cast("string").alias("column_name"),
-            F.col("row_count").alias("issue_count"),
-            F.coalesce(F.round(F.try_divide(F.col("row_count") * F.lit(100.0), F.col("n")), 2), F.lit(0.0)).alias("percent_of_rows"),
-            F.array().cast("array<string>").alias("examples"),
-            F.when(review, F.lit(NEEDS_MANUAL_REVIEW)).otherwise(F.lit(NEEDS_VALIDATION)).alias("handling")))
-
-    # duplicate keys, rows, conflicts, dependencies
-    dk = profile_duplicate_keys(sheets, 3)
-    for t in ("flights", "bookings"):
-        rows.append(dk.filter(F.col("table_name") == t).crossJoin(totals[t]).filter(F.col("duplicated_ids") > 0).select(
-            F.lit("duplicate_keys").alias("issue"), "table_name",
-            F.lit("flight_id" if t == "flights" else "booking_id").alias("column_name"),
-            F.col("duplicated_ids").alias("issue_count"),
-            F.coalesce(F.round(F.try_divide(F.col("duplicated_ids") * F.lit(100.0), F.col("n")), 2), F.lit(0.0)).alias("percent_of_rows"),
-            "examples", F.lit(NEEDS_MANUAL_REVIEW if t == "flights" else NEEDS_VALIDATION).alias("handling")))
-    dr = profile_duplicate_rows(sheets["bookings"]).crossJoin(totals["bookings"])
-    rows.append(dr.filter(F.col("duplicate_rows") > 0).select(
-        F.lit("exact_duplicate_rows").alias("issue"), F.lit("bookings").alias("table_name"),
-        F.lit(None).cast("string").alias("column_name"), F.col("duplicate_rows").alias("issue_count"),
-        F.coalesce(F.round(F.try_divide(F.col("duplicate_rows") * F.lit(100.0), F.col("n")), 2), F.lit(0.0)).alias("percent_of_rows"),
-        F.array().cast("array<string>").alias("examples"), F.lit(NEEDS_CLEANING).alias("handling")))
-    kc = profile_key_conflicts(sheets["bookings"]).crossJoin(totals["bookings"])
-    rows.append(kc.filter(F.col("conflicting_ids") > 0).select(
-        F.lit("conflicting_key_values").alias("issue"), F.lit("bookings").alias("table_name"),
-        F.lit("booking_id").alias("column_name"), F.col("conflicting_ids").alias("issue_count"),
-        F.coalesce(F.round(F.try_divide(F.col("conflicting_ids") * F.lit(100.0), F.col("n")), 2), F.lit(0.0)).alias("percent_of_rows"),
-        "examples", F.lit(NEEDS_MANUAL_REVIEW).alias("handling")))
-    dep = profile_dependency_violations(sheets["flights"], sheets["bookings"])
-    for dependency, t in (("prefix_airline", "flights"), ("passport_passenger", "bookings"), ("flight_seat_passenger", "bookings")):
-        mine = dep.filter(F.col("dependency") == dependency)
-        counted = mine.agg(F.count(F.lit(1)).alias("c")).crossJoin(smallest_values(mine, "determinant", 3))
-        rows.append(counted.filter(F.col("c") > 0).crossJoin(totals[t]).select(
-            F.lit(f"dependency_{dependency}").alias("issue"), F.lit(t).alias("table_name"),
-            F.lit(None).cast("string").alias("column_name"), F.col("c").cast("long").alias("issue_count"),
-            F.coalesce(F.round(F.try_divide(F.col("c") * F.lit(100.0), F.col("n")), 2), F.lit(0.0)).alias("percent_of_rows"),
-            "examples", F.lit(NEEDS_MANUAL_REVIEW).alias("handling")))
-
-    # references
-    refs = profile_references(sheets)
-    for rel, t in (("bookings.flight_id->flights", "bookings"), ("bookings.passenger_id->passengers", "bookings"),
-                   ("payments.booking_id->bookings", "payments")):
-        rows.append(refs.filter((F.col("relationship") == rel) & (F.col("orphan_rows") > 0)).crossJoin(totals[t]).select(
-            F.concat(F.lit("orphan_"), F.col("relationship")).alias("issue"), F.lit(t).alias("table_name"),
-            F.lit(rel.split(".")[1].split("-")[0]).alias("column_name"), F.col("orphan_rows").alias("issue_count"),
-            F.coalesce(F.round(F.try_divide(F.col("orphan_rows") * F.lit(100.0), F.col("n")), 2), F.lit(0.0)).alias("percent_of_rows"),
-            F.array().cast("array<string>").alias("examples"), F.lit(NEEDS_VALIDATION).alias("handling")))
-
-    # outliers
-    go = profile_global_outliers(sheets["payments"]).crossJoin(totals["payments"])
-    rows.append(go.filter(F.col("outlier_rows") > 0).select(
-        F.lit("global_amount_outliers").alias("issue"), F.lit("payments").alias("table_name"), F.lit("amount").alias("column_name"),
-        F.col("outlier_rows").alias("issue_count"),
-        F.coalesce(F.round(F.try_divide(F.col("outlier_rows") * F.lit(100.0), F.col("n")), 2), F.lit(0.0)).alias("percent_of_rows"),
-        F.array().cast("array<string>").alias("examples"), F.lit(NEEDS_MANUAL_REVIEW).alias("handling")))
-    ro = profile_route_outliers(sheets["payments"], sheets["bookings"], sheets["flights"]).agg(
-        F.sum("outlier_rows").alias("o")).crossJoin(totals["payments"])
-    rows.append(ro.filter(F.col("o") > 0).select(
-        F.lit("route_amount_outliers").alias("issue"), F.lit("payments").alias("table_name"), F.lit("amount").alias("column_name"),
-        F.col("o").cast("long").alias("issue_count"),
-        F.coalesce(F.round(F.try_divide(F.col("o") * F.lit(100.0), F.col("n")), 2), F.lit(0.0)).alias("percent_of_rows"),
-        F.array().cast("array<string>").alias("examples"), F.lit(NEEDS_MANUAL_REVIEW).alias("handling")))
-
-    # unknown payment methods
-    unknown = profile_unknown_methods(sheets["payments"], methods)
-    uk = unknown.agg(F.count(F.lit(1)).alias("c")).crossJoin(
-        smallest_values(unknown, "payment_method", 3)).crossJoin(totals["payments"])
-    rows.append(uk.filter(F.col("c") > 0).select(
-        F.lit("unknown_payment_methods").alias("issue"), F.lit("payments").alias("table_name"),
-        F.lit("payment_method").alias("column_name"), F.col("c").cast("long").alias("issue_count"),
-        F.coalesce(F.round(F.try_divide(F.col("c") * F.lit(100.0), F.col("n")), 2), F.lit(0.0)).alias("percent_of_rows"),
-        "examples", F.lit(NEEDS_VALIDATION).alias("handling")))
-
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out

@@ -281,8 +281,8 @@ PROFILE_PARSEABILITY_SQL = "\nUNION ALL\n".join(
 PROFILE_RANGES_SQL = f"""
 WITH f AS (SELECT {ts(clean("departure_time"))} AS dep, {ts(clean("arrival_time"))} AS arr,
                   upper({clean("source")}) AS s, upper({clean("destination")}) AS d FROM (SELECT DISTINCT * FROM flights)),
-     b AS (SELECT {dt(clean("booking_date"))} AS bd FROM (SELECT DISTINCT * FROM bookings)),
-     p AS (SELECT {clean("age")} AS a, {num(clean("age"))} AS an, {dt(clean("date_of_birth"))} AS dob
+     b AS (SELECT CAST({ts(clean("booking_date"))} AS DATE) AS bd FROM (SELECT DISTINCT * FROM bookings)),
+     p AS (SELECT {clean("age")} AS a, {num(clean("age"))} AS an, CAST({ts(clean("date_of_birth"))} AS DATE) AS dob
            FROM (SELECT DISTINCT * FROM passengers)),
      y AS (SELECT {num(clean("amount"))} AS x FROM (SELECT DISTINCT * FROM payments))
 SELECT 'flights' AS table_name, 'arrival_before_departure' AS rule, (SELECT count(*) FROM f WHERE arr < dep)::BIGINT AS row_count
@@ -933,7 +933,7 @@ WITH rc AS ({VALIDATE_ROW_COUNTS_SQL}), k AS ({VALIDATE_KEYS_SQL}), f AS ({VALID
      fails AS (SELECT 'row_count:' || entity AS reason FROM rc WHERE status = 'FAIL'
                UNION ALL SELECT check_name FROM k WHERE severity = 'FAIL'),
      warns AS (SELECT check_name AS reason FROM f WHERE severity = 'WARNING'
-               UNION ALL SELECT 'untraceable_quarantine_rows' FROM (SELECT sum(untraceable_rows) AS u FROM qs) WHERE u > 0)
+               UNION ALL SELECT 'untraceable_rows' FROM (SELECT sum(untraceable_rows) AS u FROM qs) WHERE u > 0)
 SELECT CASE WHEN (SELECT count(*) FROM fails) > 0 THEN 'FAIL' WHEN (SELECT count(*) FROM warns) > 0 THEN 'WARNING'
             ELSE 'PASS' END AS verdict,
        CASE WHEN (SELECT count(*) FROM fails) > 0 THEN (SELECT list(reason ORDER BY reason) FROM fails)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runway.plans import gold
-from runway.plans import profiling as P
+from runway.plans.issues import raw_profile_report
 from runway.plans import validation as V
 from runway.plans.model import AirlineModel
 from runway.plans.runs import clean_run_counts
@@ -78,7 +78,7 @@ def refresh_run(model: AirlineModel, root: str) -> DataFrame:
     Success is recorded by the caller only when every stage passed."""
     spark = model.spark
     stages = []
-    profile = P.raw_profile_report(model.sheets, model.src.payment_methods)
+    profile = raw_profile_report(model.stored, model.src.payment_methods)
     profile.write.mode("overwrite").parquet(f"{root}/profile/run_id={model.run_id}")
     issues = spark.read.parquet(f"{root}/profile/run_id={model.run_id}").count()
     stages.append(("profile", "succeeded", issues))

@@ -313,7 +313,7 @@ def validation_verdict(row_counts: DataFrame, keys: DataFrame, flights: DataFram
     warns = (
         flights.filter(F.col("severity") == "WARNING").select(F.col("check_name").alias("reason"))
         .unionByName(quarantine_sum.agg(F.sum("untraceable_rows").alias("u")).filter(F.col("u") > 0)
-                     .select(F.lit("untraceable_quarantine_rows").alias("reason")))
+                     .select(F.lit("untraceable_rows").alias("reason")))
         .withColumn("rank", F.lit(1))
     )
     allr = fails.unionByName(warns)
