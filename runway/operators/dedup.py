@@ -26,13 +26,15 @@ def dedup_keep_first(
     key: str,
     order: Sequence[str | Column] = tuple(LINEAGE),
     flag: str = "kept",
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """Flag the first row of each non-NULL ``key`` in ``order`` as kept.
 
     Later rows with the key get False and NULL keys get NULL. Keys compare
-    binary, so ids differing in case are different ids.
+    binary, so ids differing in case are different ids. Rows with other
+    ``scope`` values do not matter to a row.
     """
-    return flag_extreme(df, [key], order, flag)
+    return flag_extreme(df, [*scope, key], order, flag)
 
 
 def exclude_blank_and_duplicate_rows(
@@ -40,6 +42,7 @@ def exclude_blank_and_duplicate_rows(
     columns: Sequence[str],
     order: Sequence[str] = tuple(LINEAGE),
     reason: str = "exclusion_reason",
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``reason``: 'blank_row' when every column is blank, else
     'exact_duplicate' when an earlier row (in ``order``) has the same untrimmed
@@ -49,7 +52,7 @@ def exclude_blank_and_duplicate_rows(
     values, so a group of copies holding most of the table is combined
     map-side rather than sorted in one task.
     """
-    row_key = F.struct(*[F.col(c) for c in columns])
+    row_key = F.struct(*[F.col(c) for c in [*scope, *columns]])
     keyed = df.withColumn("_row_key", row_key)
     marked = flag_extreme(keyed, ["_row_key"], list(order), "_first_copy").drop("_row_key")
     all_blank = F.lit(True)
@@ -67,10 +70,11 @@ def survivorship(
     order: Sequence[str | Column],
     flag: str = "is_winner",
     group_size: str = "group_size",
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """Mark one winner per ``key``: the row greatest in ``order``.
 
     ``order`` lists the preference columns (for example date, priority,
     then lineage) and must end in a unique column so there are no ties.
     """
-    return flag_extreme(df, [key], order, flag, latest=True, group_size=group_size)
+    return flag_extreme(df, [*scope, key], order, flag, latest=True, group_size=group_size)

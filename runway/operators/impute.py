@@ -36,11 +36,11 @@ def impute_from_lookup(
     )
 
 
-def group_means(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Mean of non-NULL ``value`` per non-NULL ``key`` (one row per key)."""
+def group_means(df: DataFrame, key: str, value: str, name: str, scope: Sequence[str] = ()) -> DataFrame:
+    """Mean of non-NULL ``value`` per non-NULL ``key`` and scope (one row each)."""
     return (
         df.filter(F.col(key).isNotNull() & F.col(value).isNotNull())
-        .groupBy(key)
+        .groupBy(*scope, key)
         .agg(F.avg(value).alias(name))
     )
 
@@ -53,6 +53,7 @@ def impute_hierarchical_mean(
     level_name: str = "level",
     imputed_name: str = "imputed_amount",
     global_level: str = "global",
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """Give each target row the mean of ``value`` at the first level that has one.
 
@@ -60,16 +61,17 @@ def impute_hierarchical_mean(
     carry the key columns. Each level's means are one aggregate over
     ``observations`` joined back on the key, so the work is a few
     shuffles whatever the skew; a NULL key falls through to the next level,
-    and the mean over all observations is the last resort.
+    and the mean over all observations is the last resort. With ``scope``, only
+    observations with the target's scope values count.
     """
     out = targets
     picks = []
     for label, key in levels:
         mean_col = f"_mean_{key}"
-        out = out.join(group_means(observations, key, value, mean_col), on=key, how="left")
+        out = out.join(group_means(observations, key, value, mean_col, scope), on=[*scope, key], how="left")
         picks.append((label, F.col(mean_col)))
-    overall = observations.agg(F.avg(value).alias("_mean_all"))
-    out = out.crossJoin(F.broadcast(overall))
+    overall = observations.groupBy(*scope).agg(F.avg(value).alias("_mean_all"))
+    out = out.join(overall, list(scope), "left") if scope else out.crossJoin(F.broadcast(overall))
     picks.append((global_level, F.col("_mean_all")))
     level = None
     for label, mean in picks[:-1]:
@@ -82,6 +84,12 @@ def impute_hierarchical_mean(
     }).drop(*drops)
 
 
+def modes_of(df: DataFrame, column: str, scope: Sequence[str], name: str = "mode") -> DataFrame:
+    """The most frequent non-NULL value of ``column`` for each ``scope``, ties as in ``mode_of``."""
+    counts = df.filter(F.col(column).isNotNull()).groupBy(*scope, column).agg((-F.count(F.lit(1))).alias("_n"))
+    return counts.groupBy(*scope).agg(F.min(F.struct("_n", column))[column].alias(name))
+
+
 def mode_of(df: DataFrame, column: str, name: str = "mode", count_name: str = "mode_count") -> DataFrame:
     """One row: the most frequent non-NULL value of ``column`` and its count;
     ties go to the smallest value in binary order. Empty when no value exists.

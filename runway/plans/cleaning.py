@@ -10,10 +10,14 @@ Row order is data: ``(source_file, source_row_num)`` decides which row claims
 an id and which duplicate survives. Order-dependent rules are aggregates
 joined back on their key (see ``runway.operators.ranking``), never windows
 over a whole key.
+
+``scope`` names columns, such as the source file, that split the rows into parts
+which are cleaned as if each stood alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +27,7 @@ from runway.functions.hashing import payload_json
 from runway.functions.parse import parse_date, parse_decimal, parse_double, parse_timestamp
 from runway.functions.text import clean_text
 from runway.operators.dedup import dedup_keep_first, exclude_blank_and_duplicate_rows, survivorship
-from runway.operators.impute import impute_from_lookup, impute_hierarchical_mean, mode_of
+from runway.operators.impute import impute_from_lookup, impute_hierarchical_mean, mode_of, modes_of
 from runway.operators.lookup import active_rows
 from runway.operators.routing import VERDICT, Rule, failed_rows, passed, passed_rows, route
 from runway.operators.transforms import duration_minutes, duration_status, exceeds_any, surrogate_key
@@ -145,10 +149,11 @@ def audit_rows(entity: str, annotated: DataFrame) -> DataFrame:
 
 # --- flights -----------------------------------------------------------------
 
-def annotate_flights(flights: DataFrame, airline_prefixes: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+def annotate_flights(flights: DataFrame, airline_prefixes: DataFrame, rules: CleaningRules = CleaningRules(),
+                     scope: Sequence[str] = ()) -> DataFrame:
     """Key, airline, time and airport rules, in that order, then widths."""
     df = trimmed(flights, "flights")
-    df = dedup_keep_first(df, "t_flight_id", flag="_claims")
+    df = dedup_keep_first(df, "t_flight_id", flag="_claims", scope=scope)
     df = impute_from_lookup(
         df,
         F.upper(F.substring("t_flight_id", 1, 2)),
@@ -193,10 +198,10 @@ def annotate_flights(flights: DataFrame, airline_prefixes: DataFrame, rules: Cle
 
 # --- passengers ----------------------------------------------------------------
 
-def annotate_passengers(passengers: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+def annotate_passengers(passengers: DataFrame, rules: CleaningRules = CleaningRules(), scope: Sequence[str] = ()) -> DataFrame:
     """Key, age and birth-date rules, then widths; email lower-cased."""
     df = trimmed(passengers, "passengers")
-    df = dedup_keep_first(df, "t_passenger_id", flag="_claims")
+    df = dedup_keep_first(df, "t_passenger_id", flag="_claims", scope=scope)
     age = parse_double("t_age")
     df = df.withColumn("_age", age).withColumns({
         "c_passenger_id": F.col("t_passenger_id"),
@@ -229,14 +234,14 @@ def annotate_passengers(passengers: DataFrame, rules: CleaningRules = CleaningRu
 
 # --- bookings -------------------------------------------------------------------
 
-def paid_booking_ids(payments: DataFrame) -> DataFrame:
+def paid_booking_ids(payments: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Distinct trimmed booking ids that some payment row names."""
-    return payments.select(clean_text("booking_id").alias("_paid_id")).filter(F.col("_paid_id").isNotNull()).distinct()
+    return payments.select(*scope, clean_text("booking_id").alias("_paid_id")).filter(F.col("_paid_id").isNotNull()).distinct()
 
 
-def annotate_bookings(bookings: DataFrame, payments: DataFrame) -> DataFrame:
+def annotate_bookings(bookings: DataFrame, payments: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Exclusions, required id and date, passport case, survivorship, widths."""
-    df = exclude_blank_and_duplicate_rows(bookings, SHEET_COLUMNS["bookings"], reason="_exclusion")
+    df = exclude_blank_and_duplicate_rows(bookings, SHEET_COLUMNS["bookings"], reason="_exclusion", scope=scope)
     df = trimmed(df, "bookings")
     df = df.withColumn("c_booking_date", parse_date("t_booking_date"))
     candidate = F.col("_exclusion").isNull() & F.col("t_booking_id").isNotNull() & F.col("c_booking_date").isNotNull()
@@ -245,7 +250,8 @@ def annotate_bookings(bookings: DataFrame, payments: DataFrame) -> DataFrame:
     # one task. No trimmed id begins with a space.
     own = F.concat_ws(" ", F.lit(""), F.col("source_row_num"), F.col("source_file"))
     df = df.withColumn("_booking_key", F.coalesce("_candidate_id", own))
-    df = df.join(paid_booking_ids(payments), F.col("_booking_key") == F.col("_paid_id"), "left")
+    paid = paid_booking_ids(payments, scope).withColumn("_booking_key", F.col("_paid_id"))
+    df = df.join(paid, [*scope, "_booking_key"], "left")
     status = F.upper("t_status")
     priority = (
         F.when(status == "CANCELLED", F.lit(2))
@@ -255,7 +261,7 @@ def annotate_bookings(bookings: DataFrame, payments: DataFrame) -> DataFrame:
     df = df.withColumn("_priority", priority).drop("_paid_id")
     df = survivorship(
         df, "_booking_key", ["c_booking_date", "_priority", "source_file", "source_row_num"],
-        flag="_winner", group_size="_group_size",
+        flag="_winner", group_size="_group_size", scope=scope,
     ).drop("_booking_key")
     df = df.withColumns({
         "c_booking_id": F.col("t_booking_id"),
@@ -290,20 +296,20 @@ def annotate_bookings(bookings: DataFrame, payments: DataFrame) -> DataFrame:
 
 # --- payments -------------------------------------------------------------------
 
-def flight_routes(flights: DataFrame) -> DataFrame:
+def flight_routes(flights: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Route 'source->destination' of the last sheet row of each trimmed flight
     id, airports untouched; NULL when either airport is NULL."""
     last = F.max(F.struct("source_file", "source_row_num", F.concat("source", F.lit("->"), "destination").alias("r")))
     return (
-        flights.select(clean_text("flight_id").alias("_route_flight"), *LINEAGE, "source", "destination")
-        .filter(F.col("_route_flight").isNotNull())
-        .groupBy("_route_flight")
+        flights.withColumn("_flight", clean_text("flight_id"))
+        .filter(F.col("_flight").isNotNull())
+        .groupBy(*scope, "_flight")
         .agg(last.alias("_last"))
-        .select("_route_flight", F.col("_last.r").alias("_route"))
+        .select(*scope, "_flight", F.col("_last.r").alias("_route"))
     )
 
 
-def payment_levels(payments: DataFrame, clean_bookings: DataFrame, flights: DataFrame) -> DataFrame:
+def payment_levels(payments: DataFrame, clean_bookings: DataFrame, flights: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Trimmed payments with the flight (through CLEAN bookings) and route
     (through the last flight sheet row) their booking points to, and the
     parsed amount."""
@@ -311,21 +317,20 @@ def payment_levels(payments: DataFrame, clean_bookings: DataFrame, flights: Data
         "_amount": parse_double("t_amount"),
         "_amount_dec": parse_decimal("t_amount", 28, 8),
     })
-    booking_flights = clean_bookings.select(F.col("booking_id").alias("_bk"), F.col("flight_id").alias("_flight"))
-    df = df.join(booking_flights, F.col("t_booking_id") == F.col("_bk"), "left").drop("_bk")
-    df = df.join(flight_routes(flights), F.col("_flight") == F.col("_route_flight"), "left").drop("_route_flight")
-    return df
+    booking_flights = clean_bookings.select(*scope, F.col("booking_id").alias("t_booking_id"), F.col("flight_id").alias("_flight"))
+    df = df.join(booking_flights, [*scope, "t_booking_id"], "left")
+    return df.join(flight_routes(flights, scope), [*scope, "_flight"], "left")
 
 
-def impute_amounts(levelled: DataFrame) -> DataFrame:
+def impute_amounts(levelled: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add ``_level`` and the mean for every row: the flight, else route, else
     global mean of all parseable amounts. Means are exact decimals
     (``_imputed_dec``), so rounding them half up to cents is exact; ``_imputed``
     is the same mean as a double, reported unrounded."""
-    observations = levelled.filter(F.col("_amount_dec").isNotNull()).select("_flight", "_route", "_amount_dec")
+    observations = levelled.filter(F.col("_amount_dec").isNotNull()).select(*scope, "_flight", "_route", "_amount_dec")
     out = impute_hierarchical_mean(
         levelled, observations, [("flight", "_flight"), ("route", "_route")], "_amount_dec",
-        level_name="_level", imputed_name="_imputed_dec",
+        level_name="_level", imputed_name="_imputed_dec", scope=scope,
     )
     return out.withColumn("_imputed", F.col("_imputed_dec").cast("double"))
 
@@ -335,7 +340,8 @@ def method_mode(payments: DataFrame) -> DataFrame:
     return mode_of(payments.select(clean_text("payment_method").alias("m")), "m", name="method_mode", count_name="mode_count")
 
 
-def annotate_payments(payments: DataFrame, clean_bookings: DataFrame, flights: DataFrame, stage=None) -> DataFrame:
+def annotate_payments(payments: DataFrame, clean_bookings: DataFrame, flights: DataFrame, stage=None,
+                      scope: Sequence[str] = ()) -> DataFrame:
     """Link, duplicate and width rules; amount, id and method fills.
 
     ``payments`` must carry ``batch_id`` (see ``runway.sources.landing``):
@@ -343,19 +349,23 @@ def annotate_payments(payments: DataFrame, clean_bookings: DataFrame, flights: D
     levelled frame feeds four aggregates; ``stage`` (a ``Staging``) writes it
     once so they all start from files.
     """
-    levelled = payment_levels(payments, clean_bookings, flights)
+    levelled = payment_levels(payments, clean_bookings, flights, scope)
     if stage is not None:
         levelled = stage.put("payments_levelled", levelled)
-    df = impute_amounts(levelled)
+    df = impute_amounts(levelled, scope)
     linked = F.col("t_booking_id").isNotNull()
     generated = F.when(F.col("t_payment_id").isNull(), surrogate_key(
         [F.col("t_booking_id"), F.col("amount"), F.col("payment_method"), F.col("batch_id")]))
     df = df.withColumn("_generated_id", generated).withColumn(
         "_claim_id", F.when(linked, F.coalesce("t_payment_id", "_generated_id")))
-    df = dedup_keep_first(df, "_claim_id", flag="_claims")
-    # One-row statistic: a condition-free left join keeps every row when no
-    # method exists at all.
-    df = df.join(F.broadcast(method_mode(payments).select("method_mode")), how="left")
+    df = dedup_keep_first(df, "_claim_id", flag="_claims", scope=scope)
+    if scope:
+        methods = payments.select(*scope, clean_text("payment_method").alias("m"))
+        df = df.join(modes_of(methods, "m", scope, "method_mode"), list(scope), "left")
+    else:
+        # One-row statistic: a condition-free left join keeps every row when no
+        # method exists at all.
+        df = df.join(F.broadcast(method_mode(payments).select("method_mode")), how="left")
     needs_amount = F.col("_amount").isNull()
     parsed = parse_decimal("t_amount", 12, 2)
     df = df.withColumns({
