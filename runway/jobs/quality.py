@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runway.plans import issues
+from runway.plans import issues, thresholds
 from runway.plans import profiling as P
 from runway.plans import validation as V
 from runway.plans.model import shared_model
@@ -157,3 +157,8 @@ def workbook_scorecard(spark: SparkSession, base: str) -> DataFrame:
     """How many rows of each delivered workbook were clean, rejected or corrected."""
     m = shared_model(spark, base)
     return scorecard(m, m.src.workbook_files)
+
+
+def rule_version_impact(spark: SparkSession, base: str) -> DataFrame:
+    """How many rows each version of a configured threshold flags."""
+    return thresholds.rule_version_impact(shared_model(spark, base))

@@ -32,7 +32,8 @@ def fact_bookings(spark: SparkSession, base: str) -> DataFrame:
 
 def duration_anomaly_stats(spark: SparkSession, base: str) -> DataFrame:
     """Duration band statistics and anomaly counts of the flight dimension."""
-    return gold.duration_anomaly_stats(shared_model(spark, base).dim_flights)
+    m = shared_model(spark, base)
+    return gold.duration_anomaly_stats(m.dim_flights, m.rules.duration_sigmas)
 
 
 def gold_integrity(spark: SparkSession, base: str) -> DataFrame:

@@ -79,13 +79,15 @@ _EVENT_FIELDS = ["rule_identifier", "action", "record_identifier", "before_value
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """Thresholds of the rulebook; defaults are the rule configuration's."""
+    """Thresholds of cleaning, validation and reporting (see ``runway.plans.thresholds``)."""
 
     max_flight_minutes: float = 720
     min_age: float = 0
     max_age: float = 120
     prefix_confidence: str = "0.95"
     batch_size: int = 200
+    duration_sigmas: float = 2
+    payment_sigmas: float = 3
 
 
 def event(when: Column, rule: str, action: str, record: Column, before: Column | None, after: Column | None,

@@ -129,7 +129,7 @@ def fact_bookings(
     )
 
 
-def duration_anomaly_stats(dim_flights_df: DataFrame) -> DataFrame:
+def duration_anomaly_stats(dim_flights_df: DataFrame, sigmas: float = 2.0) -> DataFrame:
     """One row: counts, mean, population deviation, thresholds and anomalies."""
     d = F.col("duration_minutes").cast("double")
     stats = dim_flights_df.agg(
@@ -142,8 +142,8 @@ def duration_anomaly_stats(dim_flights_df: DataFrame) -> DataFrame:
     percent = F.coalesce(F.round(F.try_divide(F.col("anomaly_count") * F.lit(100.0), F.col("total_flights")), 4), F.lit(0.0))
     return stats.select(
         "total_flights", "flights_with_duration", "mean_minutes", "stddev_minutes",
-        (F.col("mean_minutes") - 2 * F.col("stddev_minutes")).alias("lower_threshold"),
-        (F.col("mean_minutes") + 2 * F.col("stddev_minutes")).alias("upper_threshold"),
+        (F.col("mean_minutes") - F.lit(float(sigmas)) * F.col("stddev_minutes")).alias("lower_threshold"),
+        (F.col("mean_minutes") + F.lit(float(sigmas)) * F.col("stddev_minutes")).alias("upper_threshold"),
         "anomaly_count", percent.cast("double").alias("anomaly_percent"),
     )
 

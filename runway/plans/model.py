@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runway.operators.routing import PASSED, with_passed_flag
-from runway.plans import cleaning, gold
+from runway.plans import cleaning, gold, thresholds
 from runway.plans.cleaning import CleaningRules
 from runway.sources.landing import batched_sheets, run_id_of
 from runway.sources.sheets import ENTITIES, Sources
@@ -36,6 +36,7 @@ class StagedSheets(dict):
 class AirlineModel:
     """All layers of one cleaning run over the tables in ``base``.
 
+    ``rules`` default to the thresholds in force in the input's ``rule_config``.
     ``run_id`` defaults to the id derived from the workbook file hashes.
     ``sheets`` replaces the sheet tables with given frames (lookups still
     come from ``base``); ``landed`` holds the row counts recorded when they
@@ -49,14 +50,14 @@ class AirlineModel:
     every later plan starts from files; ``close()`` removes that folder.
     """
 
-    def __init__(self, spark: SparkSession, base: str, rules: CleaningRules = CleaningRules(),
+    def __init__(self, spark: SparkSession, base: str, rules: CleaningRules | None = None,
                  run_id: str | None = None, lineage: bool = False, staged: bool = True,
                  sheets: dict[str, DataFrame] | None = None, landed: DataFrame | None = None):
         self.spark = spark
         self.src = Sources(spark, base)
         self._given_sheets = sheets
         self.landed = landed
-        self.rules = rules
+        self._rules = rules
         self._run_id = run_id
         self.lineage = lineage
         self.stage = Staging(spark) if staged else None
@@ -72,6 +73,11 @@ class AirlineModel:
         if self.stage is not None:
             self.stage.close()
 
+    @cached_property
+    def rules(self) -> CleaningRules:
+        """The given thresholds, or those in force in the input's configuration."""
+        return self._rules or thresholds.in_force(self.src.rule_config)
+
     @cached_property
     def run_id(self) -> str:
         return self._run_id or run_id_of(self.src.workbook_files)
@@ -185,7 +191,7 @@ class AirlineModel:
     # GOLD -------------------------------------------------------------------
     @cached_property
     def dim_flights(self) -> DataFrame:
-        return gold.dim_flights(self.clean_flights)
+        return gold.dim_flights(self.clean_flights, self.rules.duration_sigmas)
 
     @cached_property
     def dim_passengers(self) -> DataFrame:
@@ -231,7 +237,7 @@ def _fingerprint(spark: SparkSession, base: str) -> tuple:
     return tuple(sorted(items))
 
 
-def shared_model(spark: SparkSession, base: str, rules: CleaningRules = CleaningRules()) -> AirlineModel:
+def shared_model(spark: SparkSession, base: str, rules: CleaningRules | None = None) -> AirlineModel:
     """One model per session, input folder and rules, reused by every job.
 
     The run's layers are staged once and every later query reads them, as

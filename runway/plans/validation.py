@@ -161,24 +161,29 @@ def validate_payments(model) -> DataFrame:
     return checks_from_row(rows.crossJoin(per_clean).crossJoin(group_stats).crossJoin(orphans), names)
 
 
-def validate_route_outliers(model, sigmas: float = 3.0) -> DataFrame:
-    """Per route: CLEAN payments above mean + ``sigmas`` population deviations.
-
-    Routes are few, so the statistics are an aggregate joined back on the
-    route rather than a window partitioned by it.
-    """
+def route_payments(model) -> DataFrame:
+    """``source, destination, a``: amounts of CLEAN payments on their bookings' routes."""
     flights = model.clean_flights.select(F.col("flight_id").alias("_f"), "source", "destination")
     bookings = model.clean_bookings.select(F.col("booking_id").alias("_b"), F.col("flight_id").alias("_bf"))
-    joined = (
+    return (
         model.clean_payments.filter(F.col("amount").isNotNull())
         .join(bookings, F.col("booking_id") == F.col("_b"), "inner")
         .join(flights, F.col("_bf") == F.col("_f"), "inner")
         .select("source", "destination", F.col("amount").cast("double").alias("a"))
     )
+
+
+def validate_route_outliers(model) -> DataFrame:
+    """Per route: CLEAN payments above the mean by the configured population deviations.
+
+    Routes are few, so the statistics are an aggregate joined back on the
+    route rather than a window partitioned by it.
+    """
+    joined = route_payments(model)
     stats = joined.groupBy("source", "destination").agg(
         F.count(F.lit(1)).alias("payment_rows"), F.avg("a").alias("mean_amount"), F.stddev_pop("a").alias("stddev_amount"))
     flagged = joined.join(stats, ["source", "destination"]).groupBy("source", "destination").agg(
-        F.count_if(F.col("a") > F.col("mean_amount") + F.lit(sigmas) * F.col("stddev_amount")).cast("long").alias("outlier_rows"))
+        F.count_if(F.col("a") > F.col("mean_amount") + F.lit(float(model.rules.payment_sigmas)) * F.col("stddev_amount")).cast("long").alias("outlier_rows"))
     return stats.join(flagged, ["source", "destination"]).select(
         "source", "destination", "payment_rows", "mean_amount", "stddev_amount", "outlier_rows")
 
