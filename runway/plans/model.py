@@ -223,7 +223,7 @@ class AirlineModel:
 _SHARED: dict[tuple, AirlineModel] = {}
 
 
-def _fingerprint(spark: SparkSession, base: str) -> tuple:
+def input_fingerprint(spark: SparkSession, base: str) -> tuple:
     """Sizes and modification times of the files under ``base``: a changed
     input gives a new fingerprint and so a freshly built model."""
     jvm = spark.sparkContext._jvm
@@ -244,7 +244,7 @@ def shared_model(spark: SparkSession, base: str, rules: CleaningRules | None = N
     reports read stored layers; the key includes a fingerprint of the input
     files, so a changed input is cleaned again.
     """
-    key = (id(spark), base.rstrip("/"), rules, _fingerprint(spark, base))
+    key = (id(spark), base.rstrip("/"), rules, input_fingerprint(spark, base))
     model = _SHARED.get(key)
     if model is None:
         for old in [k for k in _SHARED if k[:3] == key[:3]]:
