@@ -11,7 +11,7 @@ from runway.operators.dedup import dedup_keep_first, exclude_blank_and_duplicate
 from runway.operators.impute import impute_from_lookup
 from runway.operators.lookup import active_rows
 from runway.operators.transforms import case_change, duration_minutes, duration_status
-from runway.plans import cleaning
+from runway.plans import cleaning, history
 from runway.plans.model import shared_model
 from runway.sources.sheets import LINEAGE, SHEET_COLUMNS, Sources
 from runway.sources.landing import batched_sheets, run_id_of
@@ -145,6 +145,12 @@ def booking_survivorship(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def booking_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every state that each booking went through as workbooks arrived."""
+    src = Sources(spark, base)
+    return history.booking_history(src.workbook_files, src.bookings, src.payments)
+
+
 def impute_airline_from_prefix(spark: SparkSession, base: str) -> DataFrame:
     """Blank airlines filled from the active prefix lookup."""
     src = Sources(spark, base)

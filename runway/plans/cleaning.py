@@ -241,6 +241,12 @@ def paid_booking_ids(payments: DataFrame, scope: Sequence[str] = ()) -> DataFram
     return payments.select(*scope, clean_text("booking_id").alias("_paid_id")).filter(F.col("_paid_id").isNotNull()).distinct()
 
 
+def with_booking_values(df: DataFrame) -> DataFrame:
+    """Cleaned values (``c_*``) of trimmed booking rows, but for the date."""
+    values = {f"c_{c}": F.col(f"t_{c}") for c in SHEET_COLUMNS["bookings"] if c != "booking_date"}
+    return df.withColumns(values | {"c_passport_number": F.upper("t_passport_number")})
+
+
 def annotate_bookings(bookings: DataFrame, payments: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Exclusions, required id and date, passport case, survivorship, widths."""
     df = exclude_blank_and_duplicate_rows(bookings, SHEET_COLUMNS["bookings"], reason="_exclusion", scope=scope)
@@ -265,16 +271,7 @@ def annotate_bookings(bookings: DataFrame, payments: DataFrame, scope: Sequence[
         df, "_booking_key", ["c_booking_date", "_priority", "source_file", "source_row_num"],
         flag="_winner", group_size="_group_size", scope=scope,
     ).drop("_booking_key")
-    df = df.withColumns({
-        "c_booking_id": F.col("t_booking_id"),
-        "c_passenger_id": F.col("t_passenger_id"),
-        "c_flight_id": F.col("t_flight_id"),
-        "c_status": F.col("t_status"),
-        "c_passport_number": F.upper("t_passport_number"),
-        "c_seat_number": F.col("t_seat_number"),
-        "c_emergency_contact_name": F.col("t_emergency_contact_name"),
-        "c_emergency_contact_phone": F.col("t_emergency_contact_phone"),
-    })
+    df = with_booking_values(df)
     df = route(df, [
         Rule("excluded_booking_record", "info", F.col("_exclusion").isNotNull(),
              "all values are blank, or the same as in an earlier row"),
