@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runway.plans import gold, kpi
+from runway.plans import cube, gold, kpi, lineage
 from runway.plans.model import shared_model
+from runway.session import warehouse_dir
 from runway.sources.sheets import Sources
+from runway.sources.store import VersionedStore
 
 
 def dim_flights(spark: SparkSession, base: str) -> DataFrame:
@@ -133,3 +137,26 @@ def pii_safe_export(spark: SparkSession, base: str, target: str | None = None) -
 
 # Columns that may leave the platform: no names, contact details or ids of people.
 SAFE_PASSENGER_SCHEMA = "passenger_id string, age int, age_group string, gender string, date_of_birth date"
+
+
+def kpi_cube(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Measures for every combination of slicer values. The cells that they are
+    made of are written for ``cube.selection``, which answers any other choice."""
+    m = shared_model(spark, base)
+    people = m.fact_bookings.select("passenger_id").filter("passenger_id is not null").distinct()
+    store = VersionedStore(spark, root or f"{warehouse_dir(spark)}/cube-{uuid.uuid4().hex}")
+    # Numbers are written first: they would differ if a task had to give them again.
+    version = store.write({"numbers": people.withColumn("number", F.monotonically_increasing_id())})
+    store.write(cube.cells(m.fact_bookings, store.read("numbers", version)), version)
+    store.publish(version)
+    return cube.cube({n: store.read(n, version) for n in ("measures", "passengers")})
+
+
+def row_trace(spark: SparkSession, base: str) -> DataFrame:
+    """Every sheet row with its fate and the reported bookings that rest on it."""
+    return lineage.row_trace(shared_model(spark, base))
+
+
+def reference_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Codes in use that no active lookup row covers."""
+    return lineage.reference_gaps(shared_model(spark, base))
