@@ -37,13 +37,12 @@ def publish_clean(model: AirlineModel, root: str) -> DataFrame:
     return clean_run_counts(model)
 
 
-def read_gold(store: VersionedStore, name: str) -> DataFrame | None:
-    """A published reporting table; an older flight table gains the anomaly
-    columns it lacks (flag 0, reason NULL)."""
-    df = store.read(name)
-    if df is not None and name == "dim_flights":
-        df = gold.with_anomaly_columns(df)
-    return df
+def upgrade_flights(store: VersionedStore) -> None:
+    """Give a published flight table from before the anomaly columns these columns,
+    so that readers find them even if the next version is not published."""
+    flights = store.read("dim_flights")
+    if flights is not None and (upgraded := gold.with_anomaly_columns(flights)).columns != flights.columns:
+        store.publish_tables({name: store.read(name) for name in GOLD_TABLES} | {"dim_flights": upgraded})
 
 
 def gold_gate(model: AirlineModel) -> tuple[str, list[str], bool]:
@@ -59,6 +58,7 @@ def gold_gate(model: AirlineModel) -> tuple[str, list[str], bool]:
 def build_gold(model: AirlineModel, store: VersionedStore) -> DataFrame:
     """Build the four reporting tables, write them as one version and publish
     it only when the verdict is not FAIL and no integrity check fails."""
+    upgrade_flights(store)
     verdict, _reasons, integrity_ok = gold_gate(model)
     version = store.write(model.gold_tables())
     publish = verdict != "FAIL" and integrity_ok
