@@ -119,7 +119,7 @@ def _near(stage: Staging, rows: DataFrame, lines: DataFrame, distinct: DataFrame
     known = stage.put("sharing", texts.dropDuplicates(["hash"]))
     short, long = known.where(F.size("words") <= LONG_WORDS), known.where(F.size("words") >= LONG_WORDS)
     near = stage.put("near", _near_but_one(stage, short).unionByName(_near_long(stage, long, shared)).distinct())
-    stage.drop("shared", "sharing", "variants", "long", "near_first")
+    stage.drop("shared", "sharing", "variants", "long", "near_first", "suspects")
     return near
 
 
@@ -171,9 +171,18 @@ def _near_long(stage: Staging, known: DataFrame, shared: DataFrame) -> DataFrame
     firsts = firsts.where(similar & (F.col("own") != F.col("other_own"))).select("hash", F.col("other_own.hash").alias("other")).distinct()
     found = stage.put("near_first", firsts.join(known, "hash").join(others, "other").where(near).select("hash").distinct())
     # One near line is enough, so lines are not paired with all others of their key.
-    rest = keyed.select("hash", "key").join(found, "hash", "left_anti").join(known, "hash")
-    candidates = shared.select(F.col("hash").alias("other"), "key").join(others, "other")
-    later = rest.join(candidates, (rest["key"] == candidates["key"]) & (F.col("other_own") < F.col("own")) & near, "left_semi")
+    # Few lines have an earlier one with like parities, and only these need their words.
+    alike = similar & (changed <= 2 * bound)
+    rest = keyed.select("hash", "key").join(found, "hash", "left_anti")
+    places = shared.select(F.col("hash").alias("other"), "key")
+
+    def with_earlier(rows: DataFrame, places: DataFrame, condition: Column, *unread: str) -> DataFrame:
+        left = rows.join(known.drop(*unread), "hash")
+        right = places.join(others.drop(*[f"other_{c}" for c in unread]), "other")
+        return left.join(right, (left["key"] == right["key"]) & (F.col("other_own") < F.col("own")) & condition, "left_semi")
+
+    suspects = stage.put("suspects", with_earlier(rest, places, alike, "codes").select("hash", "key"))
+    later = with_earlier(suspects, places.join(suspects.select("key").distinct(), "key", "left_semi"), near)
     return found.unionByName(later.select("hash").distinct())
 
 
@@ -194,8 +203,11 @@ def dedup_lines(spark: SparkSession, documents: DataFrame, doc_id: str = "doc_id
     stage = Staging(spark)
     row = F.xxhash64(doc_id, text)
     rows = documents.select(F.col(doc_id).alias("doc"), row.alias("row"), F.col(text).alias("text"))
-    lines = stage.put("lines", _line_keys(rows))
-    distinct = stage.put("distinct", lines.groupBy("hash").agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.min("keys").alias("keys")))
+    keyed = stage.put("keyed", _line_keys(rows))
+    distinct = stage.put("distinct", keyed.groupBy("hash").agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.min("keys").alias("keys")))
+    # Keys are needed once for each distinct line, and take the most room.
+    lines = stage.put("lines", keyed.drop("keys"))
+    stage.drop("keyed")
     near = _near(stage, rows, lines, distinct).withColumn("near", F.lit(True))
     marked = distinct.join(near, "hash", "left").where("near or copies > 1").select("hash", F.col("place").alias("first"), "near")
     gone = lines.join(marked, "hash").where("near or place <> first").groupBy("row").agg(F.array_sort(F.collect_set("place.line")).alias("gone"))
