@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from runway.plans import issues, thresholds
+from runway.plans import issues, running_profile as R, thresholds
 from runway.plans import profiling as P
 from runway.plans import validation as V
 from runway.plans.model import shared_model
 from runway.plans.runs import workbook_scorecard as scorecard
+from runway.session import warehouse_dir
+from runway.sources.store import VersionedStore
 
 
 def _sheets(spark: SparkSession, base: str) -> dict[str, DataFrame]:
@@ -36,6 +40,18 @@ def profile_columns_approx(spark: SparkSession, base: str) -> DataFrame:
     return P.profile_columns_approx(_sheets(spark, base))
 
 
+def running_profile(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The profile after each delivered workbook. With ``root``, summaries stored there
+    by earlier calls are used and only new workbooks are read."""
+    m = shared_model(spark, base)
+    root = root or f"{warehouse_dir(spark)}/running-profile-{uuid.uuid4().hex}"
+    table = R.summary_table(spark, f"{root}/summaries")
+    R.add_workbooks(table, m.src.workbook_files, m.sheets)
+    store = VersionedStore(spark, f"{root}/profile")
+    version = store.publish_tables({"columns": R.running_profile(m.src.workbook_files, table.read())})
+    return store.read("columns", version)
+
+
 def profile_duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
     return P.profile_duplicate_keys(_sheets(spark, base))
 
