@@ -1,7 +1,7 @@
 """Toxic passages found by a small recurrent network, trained in numpy.
 
 Every word enters the network as word evidence and character evidence: how much
-more often the word, and its leading 3 to 6 bytes, stand in toxic texts. A gated
+more often the word, its beginnings, and the byte sequences anywhere in it stand in toxic texts. A gated
 recurrent unit reads a window of words forwards, another backwards, and
 attention decides which positions the window's score is taken from. All
 overlapping windows of a text are scored; the highest is the text's score.
@@ -9,6 +9,8 @@ overlapping windows of a text are scored; the highest is the text's score.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,33 +25,59 @@ STEP = 24
 HIDDEN = 8  # in each direction
 SLOTS = 1 << 18
 SAMPLE = 4_000  # documents of each label to learn from
-PREFIXES = (3, 4, 5, 6)
+LEADING = (3, 4, 5, 6)  # bytes that a word begins with
+ANYWHERE = (5, 8)  # bytes of the sequences that a whole word is read in
+INPUTS = 1 + len(LEADING) + len(ANYWHERE)
 TOXIC = 0.5
 _CHUNK = 4096  # windows scored at once
 
 
-def word_slots(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Evidence slots of every distinct word, each word's number, each text's range.
+class Words(NamedTuple):
+    """The distinct words of some texts, and where they stand."""
 
-    The last slot stands for bytes that a short word does not have.
-    """
+    slots: np.ndarray  # evidence slot of each distinct word
+    grams: list[tuple[np.ndarray, np.ndarray]]  # for each kind: slots of all words' byte sequences, and each word's range
+    number: np.ndarray  # distinct word at every place
+    bounds: np.ndarray  # each text's range of places
+
+    def evidence(self, known: np.ndarray) -> np.ndarray:
+        """The network's input for each distinct word. Of its byte sequences of a
+        size the most toxic one counts; a shorter word has none, which is 0."""
+        out = np.zeros((len(self.slots), INPUTS), np.float32)
+        out[:, 0] = known[self.slots]
+        for kind, (slots, ranges) in enumerate(self.grams, 1):
+            some = ranges[1:] > ranges[:-1]
+            if some.any():
+                out[some, kind] = np.maximum.reduceat(known[slots], ranges[:-1][some])
+        return out
+
+
+def read_words(column: pa.Array) -> Words:
     data, offsets = text_bytes(column)
     hashes, starts, bounds = word_hashes(data, offsets, ALPHANUMERIC)
     distinct, first, number = np.unique(hashes, return_index=True, return_inverse=True)
-    slots = np.full((len(distinct), 1 + len(PREFIXES)), SLOTS, np.int64)
-    slots[:, 0] = distinct >> np.uint64(46)
-    at, inside = starts[first], np.ones(len(first), bool)
-    end = np.append(starts, len(data))[first + 1]
-    code = np.zeros(len(first), np.uint64)
-    for k in range(max(PREFIXES)):
-        inside &= at + k < end
-        byte = ALPHANUMERIC[data[np.minimum(at + k, len(data) - 1)]] if len(data) else code
-        inside &= byte != 0
-        code = code * np.uint64(0x9E3779B97F4A7C15) + byte
-        if k + 1 in PREFIXES:
-            found = mix(code + np.uint64(k)) >> np.uint64(46)
-            slots[inside, 1 + PREFIXES.index(k + 1)] = found[inside]
-    return slots, number, bounds
+    inside = np.append((ALPHANUMERIC != 0)[data], False)
+    last = inside[:-1] & ~inside[1:]
+    edges = offsets[1:][offsets[1:] > 0] - 1
+    last[edges] = inside[edges]
+    begin, end = starts[first], np.flatnonzero(last)[first] + 1
+    word = np.repeat(np.arange(len(first)), end - begin)
+    at = np.arange(len(word)) + np.repeat(begin - np.cumsum(end - begin) + end - begin, end - begin)
+    code, grams = np.zeros(len(at), np.uint64), []
+
+    def add(size: int, chosen: np.ndarray | slice, kind: int) -> None:
+        slots = (mix(code[chosen] + np.uint64(size + kind)) >> np.uint64(46)).astype(np.int32)
+        grams.append((slots, np.searchsorted(word[chosen], np.arange(len(first) + 1))))
+
+    for size in range(1, max(LEADING + ANYWHERE) + 1):
+        whole = at + size <= end[word]
+        at, word, code = at[whole], word[whole], code[whole]
+        code = code * np.uint64(0x9E3779B97F4A7C15) + ALPHANUMERIC[data[at + size - 1]]
+        if size in LEADING:
+            add(size, at == begin[word], 0)
+        if size in ANYWHERE:
+            add(size, slice(None), 64)
+    return Words((distinct >> np.uint64(46)).astype(np.int32), grams, number, bounds)
 
 
 def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -155,7 +183,7 @@ class Network:
 
 
 class Detector:
-    """Evidence of words and beginnings of words, and the network that reads it.
+    """Evidence of words and of byte sequences in words, and the network that reads it.
 
     Without a network nothing is known, and every text scores 0.
     """
@@ -163,15 +191,13 @@ class Detector:
     def __init__(self, evidence: np.ndarray, network: Network | None):
         self.evidence, self.network = evidence, network
 
-    def inputs(self, slots: np.ndarray) -> np.ndarray:
-        return self.evidence[slots]
-
     def score(self, column: pa.Array) -> np.ndarray:
         if self.network is None:
             return np.zeros(len(column))
-        slots, number, bounds = word_slots(column)
+        words = read_words(column)
+        number, bounds = words.number, words.bounds
         text, first = windows(bounds)
-        entry = self.network.entry(self.inputs(slots))
+        entry = self.network.entry(words.evidence(self.evidence))
         best = np.full(len(column), -np.inf)
         for i in range(0, len(text), _CHUNK):
             index = _positions(number, bounds, text[i : i + _CHUNK], first[i : i + _CHUNK])
@@ -189,24 +215,25 @@ def _evidence(texts: DataFrame) -> np.ndarray:
 
     def run(batches):
         for part in parts(batches, "text"):
-            slots, number, bounds = word_slots(part.column("text"))
+            words = read_words(part.column("text"))
             labels = part.column("label").to_numpy()
-            seen = np.zeros((2, SLOTS + 2), np.int64)
+            seen = np.zeros((2, SLOTS + 1), np.int64)
             seen[:, -1] = np.bincount(labels, minlength=2)
-            owner = np.repeat(np.arange(len(part)) * np.int64(SLOTS + 1), np.diff(bounds))
-            for kind in range(slots.shape[1]):
-                once = np.unique(owner + slots[number, kind])
-                np.add.at(seen, (labels[once // (SLOTS + 1)], once % (SLOTS + 1)), 1)
+            each = (words.slots, np.arange(len(words.slots) + 1))
+            for text, label in enumerate(labels):
+                own = np.unique(words.number[words.bounds[text] : words.bounds[text + 1]])
+                for slots, ranges in (each, *words.grams):
+                    sizes = ranges[own + 1] - ranges[own]
+                    places = np.arange(sizes.sum()) + np.repeat(ranges[own] - np.cumsum(sizes) + sizes, sizes)
+                    seen[label, np.unique(slots[places])] += 1
             label, slot = np.nonzero(seen)
             yield pa.RecordBatch.from_arrays([pa.array(label), pa.array(slot), pa.array(seen[label, slot])], ["label", "slot", "texts"])
 
     found = texts.select("label", "text").mapInArrow(run, "label long, slot long, texts long").groupBy("label", "slot").agg(F.sum("texts").alias("texts")).toArrow()
-    seen = np.zeros((2, SLOTS + 2))
+    seen = np.zeros((2, SLOTS + 1))
     seen[found["label"].to_numpy(), found["slot"].to_numpy()] = found["texts"].to_numpy()
     ratio = max(1, seen[1, -1]) / max(1, seen[0, -1])
-    evidence = np.log((seen[1] + 2 * ratio) / (seen[0] * ratio + 2 * ratio)).clip(-4, 6).astype(np.float32)[:-1]
-    evidence[SLOTS] = 0
-    return evidence
+    return np.log((seen[1] + 2 * ratio) / (seen[0] * ratio + 2 * ratio)).clip(-4, 6).astype(np.float32)[:-1]
 
 
 def fit(texts: DataFrame) -> Detector:
@@ -221,12 +248,12 @@ def fit(texts: DataFrame) -> Detector:
     then scores every text 0, so that none is taken for toxic.
     """
     texts = texts.select("key", F.col("label").cast("bigint").alias("label"), "text")
-    detector = Detector(_evidence(texts), Network(1 + len(PREFIXES)))
+    detector = Detector(_evidence(texts), Network(INPUTS))
 
     def run(batches):
         for part in parts(batches, "text"):
-            slots, number, bounds = word_slots(part.column("text"))
-            words = detector.inputs(slots)
+            found = read_words(part.column("text"))
+            number, bounds, words = found.number, found.bounds, found.evidence(detector.evidence)
             strong = np.concatenate([[0], np.cumsum(np.maximum(words.max(axis=1) - 1, 0)[number])])
             text, first = windows(bounds)
             last = np.minimum(first + WINDOW, bounds[text + 1])
@@ -240,7 +267,7 @@ def fit(texts: DataFrame) -> Detector:
     if len(rows["label"].unique()) < 2:
         return Detector(detector.evidence, None)
     rows = rows.sort_by([(name, "ascending") for name in rows.column_names])
-    inputs = [np.frombuffer(w, np.float32).reshape(-1, 1 + len(PREFIXES)) for w in rows["words"].to_pylist()]
+    inputs = [np.frombuffer(w, np.float32).reshape(-1, INPUTS) for w in rows["words"].to_pylist()]
     sizes = np.array([len(w) for w in inputs])[:, None]
     place = np.arange(WINDOW)
     index = np.where(place < sizes, np.cumsum(sizes)[:, None] - sizes + place, -1)

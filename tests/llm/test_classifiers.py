@@ -54,6 +54,20 @@ def test_toxicity(spark):
     assert {r["key"] for r in kept.collect()} == {i for i, s in found.items() if s < 0.5}
 
 
+def test_toxic_stem_at_the_end_of_unseen_words(spark):
+    rng = random.Random(5)
+    heads = ["".join(rng.choice("abcdefghijklmnoprstu") for _ in range(7)) for _ in range(900)]
+    rows = []
+    for i in range(600):
+        words = prose(rng, 60)
+        for _ in range(2):
+            words[rng.randrange(60)] = heads.pop() + "vilesten" if i % 4 == 0 and heads else rng.choice(heads or ["other"])[:6] + "harmless"
+        rows.append((i, " ".join(words), int("vilesten" in " ".join(words))))
+    known, held = [r for r in rows if r[0] % 3], [r for r in rows if not r[0] % 3]
+    found = {r["doc_id"]: r["score"] for r in toxicity.score(frame(spark, held), toxicity.fit(frame(spark, known)), "key").collect()}
+    assert np.mean([(found[i] >= 0.5) == y for i, _, y in held]) > 0.97
+
+
 def test_no_text_is_toxic_when_nothing_was_learned(spark, scratch):
     documents = spark.createDataFrame([(i, f"some words {i}") for i in range(20)], "doc_id long, text string")
     for name, labels in (("none", []), ("absent", [(i, 1, i % 2) for i in range(100, 120)]), ("one", [(i, 1, 1) for i in range(20)])):
