@@ -6,7 +6,8 @@ to the shared work folder and read again, so a failure repeats one stage only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runway.llm.decontamination import contaminated, find_passages
 from runway.llm.lines import dedup_lines
@@ -16,6 +17,20 @@ from runway.llm.toxicity import drop_toxic, learned
 from runway.sources.staging import Staging
 
 
+# An id can come with several texts, so decisions hold for an id and its text.
+def _row() -> Column:
+    return F.struct("doc_id", F.xxhash64("text").alias("text"))
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    return docs.select(_row().alias("row"), "text")
+
+
+def _joined(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """``docs`` whose row is (``left_semi``) or isn't (``left_anti``) in ``rows``."""
+    return docs.join(rows.select(F.col("doc_id").alias("_row")), _row() == F.col("_row"), how)
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Toxic documents go."""
     return drop_toxic(docs, learned(spark, sf_dir))
@@ -27,14 +42,19 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id stays."""
-    return docs.join(near_duplicates(spark, docs).where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near duplicates one document stays: the one with the smallest
+    id. Rows that repeat its id and text go, too."""
+    groups = near_duplicates(spark, _by_row(docs), "row").groupBy("doc_id").agg(F.first("component_id").alias("stays"), F.count("*").alias("copies"))
+    marked = Staging(spark).put("marked", groups.where("doc_id <> stays or copies > 1"))
+    repeated = _joined(docs, marked.where("doc_id = stays"), "left_semi")
+    one = repeated.withColumn("_row", _row()).dropDuplicates(["_row"]).select(docs.columns)
+    return _joined(docs, marked, "left_anti").unionByName(one)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that consist of benchmark passages to a twentieth or more go."""
-    found = find_passages(spark, docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.where(contaminated()).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    found = find_passages(spark, _by_row(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "row")
+    return _joined(docs, found.where(contaminated()), "left_anti")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
