@@ -208,8 +208,8 @@ def _with(pieces: DataFrame, *longs: str) -> StructType:
 
 
 def _numbered(pieces: DataFrame) -> DataFrame:
-    """Add each row's ``block`` (the task that made it) and, within the block,
-    its ``place`` among the pieces of its length."""
+    """Add each row's ``_block`` (the task that made it) and, within the block,
+    its ``_place`` among the pieces of its length."""
 
     def run(batches):
         from pyspark import TaskContext
@@ -223,9 +223,9 @@ def _numbered(pieces: DataFrame) -> DataFrame:
             for n, a, k in zip(values.tolist(), first.tolist(), size.tolist(), strict=True):
                 place[order[a : a + k]] = np.arange(k) + seen.get(n, 0)
                 seen[n] = seen.get(n, 0) + k
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(lengths), block)), pa.array(place)], [*batch.schema.names, "block", "place"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(lengths), block)), pa.array(place)], [*batch.schema.names, "_block", "_place"])
 
-    return pieces.mapInArrow(run, _with(pieces, "block", "place"))
+    return pieces.mapInArrow(run, _with(pieces, "_block", "_place"))
 
 
 def pack(spark: SparkSession, pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -234,12 +234,14 @@ def pack(spark: SparkSession, pieces: DataFrame, capacity: int = CAPACITY) -> Da
     Sequences are filled without gaps from offset 0. The numbered pieces are
     written once to the shared work folder, so a lost executor finds the same
     places again. Only the counts by length reach the driver. Repeated rows
-    each get a place; an empty table stays empty.
+    each get a place; an empty table stays empty. Columns named ``sequence_id`` or
+    ``offset`` are replaced.
     """
     stage = Staging(spark)
+    pieces = pieces.drop("sequence_id", "offset")
     columns = pieces.columns
     held = stage.put("pieces", _numbered(pieces))
-    counts = stage.put("counts", held.groupBy("length", "block").agg(F.count("*").alias("n")))
+    counts = stage.put("counts", held.groupBy("length", "_block").agg(F.count("*").alias("n")))
     totals = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     table = seats(plan_sequences(totals, capacity))
     span = max([1, *totals.values()])
@@ -248,13 +250,13 @@ def pack(spark: SparkSession, pieces: DataFrame, capacity: int = CAPACITY) -> Da
 
     def sit(batches):
         for batch in batches:
-            own = batch.column("rank").to_numpy()
+            own = batch.column("_rank").to_numpy()
             at = np.searchsorted(keys, batch.column("length").to_numpy() * span + own, side="right") - 1
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(first[at] + own - rank[at]), pa.array(offset[at])], [*columns, "sequence_id", "offset"])
 
-    earlier = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select("length", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    ranked = held.join(before, ["length", "block"]).select(*columns, (F.col("before") + F.col("place")).alias("rank"))
+    earlier = Window.partitionBy("length").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("length", "_block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
+    ranked = held.join(before, ["length", "_block"]).select(*columns, (F.col("_before") + F.col("_place")).alias("_rank"))
     return ranked.mapInArrow(sit, _with(pieces, "sequence_id", "offset"))
 
 

@@ -47,15 +47,16 @@ def search(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int =
     Both tables hold ``vec_id, vector`` of whole numbers. Ties go to the
     smaller id; a query never finds its own id. Vectors are compared with
     those of the same number of components. With fewer than ``k`` others, all
-    are returned; without any, the query has no row.
+    are returned; without any, the query has no row. Repeated rows count once.
+    Of several vectors with one id, the smallest is its query, and each can be found.
     """
     stage = Staging(spark)
     key = F.xxhash64("vector")
     copies = Window.partitionBy("key", "vector").orderBy("vec_id")
     # Equal vectors share a key; one row for each distinct vector and its first ids.
-    kept = vectors.withColumn("key", key).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
-    distinct = stage.put("vectors", kept.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).withColumn("row", F.monotonically_increasing_id()))
-    asked = stage.put("queries", queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")))
+    kept = vectors.withColumn("key", key).withColumn("copy", F.dense_rank().over(copies)).where(F.col("copy") <= k + 1)
+    distinct = stage.put("vectors", kept.groupBy("vector").agg(F.sort_array(F.collect_set("vec_id")).alias("ids")).withColumn("row", F.monotonically_increasing_id()))
+    asked = stage.put("queries", queries.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("query")))
     bounds = distinct.select(F.posexplode("vector").alias("c", "v")).groupBy(F.lit(1)).agg(F.min("v").alias("low"), F.max("v").alias("high")).head()
     if bounds is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")

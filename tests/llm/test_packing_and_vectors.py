@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from tokenizers import Tokenizer
 
-from runway.llm.packing import CAPACITY, TOKENIZER, packed_documents, plan_sequences
+from runway.llm.packing import CAPACITY, TOKENIZER, pack, packed_documents, plan_sequences
 from runway.llm.vectors import quantise, search
 
 
@@ -44,6 +44,16 @@ def test_packed_documents(spark):
     assert packed_documents(spark, rows.limit(0)).count() == 0
 
 
+def test_pack_keeps_columns_of_any_name(spark):
+    names = ["length", "block", "place", "rank", "n", "before", "offset"]
+    rows = [(3, i, -i, 7, 1, 2, 99) for i in range(5)]
+    out = pack(spark, spark.createDataFrame(rows, ", ".join(f"{c} long" for c in names)), 7)
+    assert out.columns == [*names[:-1], "sequence_id", "offset"]
+    found = out.collect()
+    assert sorted(tuple(r)[:6] for r in found) == sorted(r[:6] for r in rows)
+    assert sorted(r["offset"] for r in found) == [0, 0, 0, 3, 3]
+
+
 def test_search_equals_brute_force(spark):
     rng = random.Random(5)
     rows = [(i, [rng.uniform(-1, 1) for _ in range(8)]) for i in range(400)]
@@ -62,3 +72,10 @@ def test_search_with_few_or_no_vectors(spark):
     table = spark.createDataFrame([(1, [1, 2]), (2, [3, 4])], "vec_id long, vector array<long>")
     assert [tuple(r) for r in search(spark, table, table.where("vec_id = 1")).collect()] == [(1, 1, 2, 11)]
     assert search(spark, table.limit(0), table.limit(0)).count() == 0
+
+
+def test_repeated_vectors_and_queries_count_once(spark):
+    rows = [(i, [i, 1]) for i in range(12)]
+    once, often = (spark.createDataFrame(r, "vec_id long, vector array<long>") for r in (rows, rows * 3 + rows[-1:] * 20))
+    want = sorted(map(tuple, search(spark, once, once.where("vec_id % 5 = 0")).collect()))
+    assert len(want) == 3 * 5 and sorted(map(tuple, search(spark, often, often.where("vec_id % 5 = 0")).collect())) == want
