@@ -72,7 +72,11 @@ def _leader(z: np.ndarray, n: np.ndarray, alpha: float, l1: float, l2: float) ->
 
 
 def fit(texts: DataFrame) -> np.ndarray:
-    """Weights learned from a bounded table ``key, label, text``."""
+    """Weights learned from a bounded table ``key, label, text``.
+
+    Without any row nothing is learned: every text then scores 0.5, so all are taken
+    for good and none is lost.
+    """
 
     def run(batches):
         for batch in parts(batches, "text"):
