@@ -230,7 +230,7 @@ def annotate_passengers(passengers: DataFrame, rules: CleaningRules = CleaningRu
     changed = F.col("t_email").isNotNull() & (F.col("t_email") != F.col("c_email"))
     return df.withColumn(EVENTS, events_column(
         event(passed() & changed, "PASSENGER_EMAIL_CASE", "normalize", F.col("t_passenger_id"),
-              F.col("t_email"), F.col("c_email"), "capitals in the address made small"),
+              F.col("t_email"), F.col("c_email"), "email changed to lower case"),
     ))
 
 
@@ -286,7 +286,7 @@ def annotate_bookings(bookings: DataFrame, payments: DataFrame, scope: Sequence[
     return df.withColumn(EVENTS, events_column(
         event(F.col("_candidate_id").isNotNull() & passport_changed, "BOOKING_PASSPORT_CASE", "normalize",
               F.col("t_booking_id"), F.col("t_passport_number"), F.col("c_passport_number"),
-              "small letters in the passport number made capital"),
+              "passport number changed to upper case"),
         event(F.col("_winner") & (F.col("_group_size") > 1), "BOOKING_CONFLICT_SELECTION", "select",
               F.col("t_booking_id"), F.col("_group_size"), F.col("source_row_num"),
               "kept as the latest of several rows, then by status and position"),
