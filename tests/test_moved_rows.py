@@ -1,6 +1,7 @@
 """Cleaning moves and keeps no more than it needs."""
 
 from runway.plans import cleaning
+from runway.plans.ingest import plan_landing
 from runway.sources.landing import batched_sheets
 from runway.sources.sheets import ENTITIES, LINEAGE, SHEET_COLUMNS, distinct_rows
 
@@ -30,3 +31,10 @@ def test_columns_left_out_of_storage_are_derived_again(spark):
     assert not {"t_booking_id", "c_passport_number"} & set(stored.columns)
     again = cleaning.full_form("bookings", stored).select(annotated.columns)
     assert sorted(map(str, again.collect())) == sorted(map(str, annotated.collect()))
+
+
+def test_copies_land_once(spark):
+    sheets = {e: sheet(spark, e, [2, 3, 3, 4]) for e in ENTITIES}
+    files = spark.createDataFrame([("a.xlsx", "ab" * 32, list(ENTITIES))], "source_file string, file_hash string, sheets array<string>")
+    row = plan_landing(files, sheets).run_ledger().first()
+    assert [row[f"{e}_rows"] for e in ENTITIES] == [3, 3, 3, 3]
