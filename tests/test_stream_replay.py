@@ -1,12 +1,14 @@
 """A micro-batch that broke off and is replayed ends like one that did not."""
 
 from datetime import datetime
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
 from runway.plans import ingest
 from runway.sources.sheets import ENTITIES
+from runway.sources.store import VersionedStore
 from runway.streaming.ingest import MANIFEST_SCHEMA, IngestBatch, outcomes
 from tests.helpers import flight, sheet
 
@@ -58,6 +60,31 @@ def test_replay_gives_the_same_outcomes(spark, base, scratch, fail_on):
     assert len(handler.ran) == 3 and len(set(handler.ran)) == 2
 
 
+class Meeting(IngestBatch):
+    """The later stages of a run end only once those of another one have begun."""
+
+    both = Barrier(2)
+
+    def _stages(self, run_id):
+        self.both.wait(timeout=60)
+        return True
+
+
+def test_later_stages_of_workbooks_run_side_by_side(spark, base, scratch):
+    Meeting(spark, base, f"{scratch}/out", spark.createDataFrame([], HISTORY))(manifests(spark), 0)
+    done = spark.read.parquet(f"{scratch}/out/pipeline_runs").collect()
+    assert sorted((r["source_file"], r["status"]) for r in done) == [("in/a.xlsx", "succeeded"), ("in/b.xlsx", "succeeded")]
+
+
+def test_tables_of_the_last_landed_run_stay_current(spark, scratch):
+    store = VersionedStore(spark, scratch)
+    first, last = "000000000000001-a", "000000000000002-a"
+    newest = store.new_version(as_of=last)
+    store.publish(newest)
+    store.publish(store.new_version(as_of=first))
+    assert store.current() == newest and len(store.versions()) == 2
+
+
 def test_a_failed_load_leaves_the_earlier_rows(spark, base, scratch):
     files = manifests(spark).filter(F.col("source_file") == "in/a.xlsx")
     sheets = {e: spark.read.parquet(f"{base}/{e}.parquet").filter(F.col("source_file") == "in/a.xlsx") for e in ENTITIES}
