@@ -1,8 +1,8 @@
 """Dashboard measures prepared for any choice of slicer values.
 
 Bookings and money are added up per cell of airline, route, day and payment
-category. Distinct passengers cannot be added up, so each cell also keeps the set
-of its passengers as bitmaps, which are united before they are counted.
+category. Distinct passengers cannot be added up, so each cell also lists the numbers
+of its passengers, of which each counts once in any choice of cells.
 """
 
 from __future__ import annotations
@@ -21,10 +21,8 @@ def cells(fact: DataFrame, numbers: DataFrame) -> dict[str, DataFrame]:
     """``measures`` and ``passengers`` of every cell. ``numbers`` gives each
     ``passenger_id`` a whole number of its own."""
     measures = fact.groupBy(*CELL).agg(F.count(F.lit(1)).alias("bookings"), F.sum("total_payment_amount").cast(MONEY).alias("revenue"))
-    booked = fact.select(*CELL, "passenger_id").filter("passenger_id is not null").join(numbers, "passenger_id")
-    passengers = booked.groupBy(*CELL, F.bitmap_bucket_number("number").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("passengers"))
-    return {"measures": measures, "passengers": passengers}
+    booked = fact.select(*CELL, "passenger_id").filter("passenger_id is not null").distinct()
+    return {"measures": measures, "passengers": booked.join(numbers, "passenger_id").select(*CELL, "number")}
 
 
 def _average() -> Column:
@@ -33,15 +31,11 @@ def _average() -> Column:
 
 def _together(tables: Mapping[str, DataFrame], by: Sequence[str]) -> DataFrame:
     """Measures and distinct passengers of all cells with equal ``by`` values."""
-    sums = tables["measures"].groupBy(*by).agg(
-        F.coalesce(F.sum("bookings"), F.lit(0)).alias("bookings"), F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue"))
-    sets = tables["passengers"].groupBy(*by, "bucket").agg(F.bitmap_count(F.bitmap_or_agg("passengers")).alias("n"))
-    people = sets.groupBy(*[F.col(c).alias(f"_{c}") for c in by]).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("booked_passengers"))
-    same = F.lit(True)
-    for c in by:
-        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
-    return sums.join(people, same, "left").select(
-        *by, "bookings", "revenue", _average(), F.coalesce("booked_passengers", F.lit(0)).alias("booked_passengers"))
+    people = tables["passengers"].select(*by, "number").distinct().select(*by, F.lit(1).alias("person"))
+    count = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    sums = tables["measures"].select(*by, "bookings", "revenue").unionByName(people, allowMissingColumns=True).groupBy(*by).agg(
+        count("bookings").alias("bookings"), count("revenue").cast(MONEY).alias("revenue"), count("person").alias("booked_passengers"))
+    return sums.select(*by, "bookings", "revenue", _average(), "booked_passengers")
 
 
 def selection(tables: Mapping[str, DataFrame], chosen: Column) -> DataFrame:
@@ -55,13 +49,16 @@ def cube(tables: Mapping[str, DataFrame]) -> DataFrame:
     ``DIMENSIONS``; ``grouped_by`` names the subset."""
     inside = lambda i: F.col("subset").bitwiseAND(1 << i) > 0
 
-    def spread(df: DataFrame) -> DataFrame:
-        monthly = df.withColumns({"booking_month": F.date_format("booking_date", "yyyy-MM"), "subset": F.explode(F.sequence(F.lit(0), F.lit(15)))})
-        return monthly.withColumns({d: F.when(inside(i), F.col(d)) for i, d in enumerate(DIMENSIONS)})
+    def spread(monthly: DataFrame) -> DataFrame:
+        subsets = monthly.withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(15))))
+        return subsets.withColumns({d: F.when(inside(i), F.col(d)) for i, d in enumerate(DIMENSIONS)})
 
-    measures = spread(tables["measures"])
+    measures, passengers = (df.withColumn("booking_month", F.date_format("booking_date", "yyyy-MM")) for df in (tables["measures"], tables["passengers"]))
+    measures = spread(measures.groupBy(*DIMENSIONS).agg(F.sum("bookings").alias("bookings"), F.sum("revenue").alias("revenue")))
+    # With all rows of a passenger in one place, no row moves again once there are 16 of it.
+    passengers = spread(passengers.select(*DIMENSIONS, "number").distinct().repartition("number"))
     # The row for all bookings is there without any, too.
     nothing = measures.sparkSession.range(1).select(F.lit(0).alias("subset"), F.lit(0).cast("long").alias("bookings"), F.lit(0).cast(MONEY).alias("revenue"))
-    spreaded = {"measures": measures.unionByName(nothing, allowMissingColumns=True), "passengers": spread(tables["passengers"])}
+    spreaded = {"measures": measures.unionByName(nothing, allowMissingColumns=True), "passengers": passengers}
     names = F.array_join(F.array_compact(F.array(*[F.when(inside(i), F.lit(d)) for i, d in enumerate(DIMENSIONS)])), ",")
     return _together(spreaded, ["subset", *DIMENSIONS]).select(names.alias("grouped_by"), *DIMENSIONS, "bookings", "revenue", "average_booking_value", "booked_passengers")

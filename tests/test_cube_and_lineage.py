@@ -46,6 +46,13 @@ def test_cube_without_bookings(spark, data_dir):
     assert [tuple(r) for r in cube.cube(cube.cells(fact, numbers)).collect()] == [("", None, None, None, None, 0, 0, 0, 0)]
 
 
+def test_cells_take_room_by_their_bookings_only(spark, data_dir):
+    fact = reporting.fact_bookings(spark, f"{data_dir}/sf0.001").filter("passenger_id is not null")
+    numbers = fact.select("passenger_id").distinct().withColumn("number", F.xxhash64("passenger_id"))
+    rows = cube.cells(fact, numbers)["passengers"].collect()
+    assert 0 < len(rows) <= fact.count() and max(len(str(tuple(r))) for r in rows) < 500
+
+
 def test_rows_are_followed_to_the_reports(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     rows = reporting.row_trace(spark, base).collect()
