@@ -4,6 +4,7 @@ from runway.plans import cleaning
 from runway.plans.ingest import plan_landing
 from runway.sources.landing import batched_sheets
 from runway.sources.sheets import ENTITIES, LINEAGE, SHEET_COLUMNS, distinct_rows
+from runway.sources.staging import Staging
 
 
 def sheet(spark, entity, numbers):
@@ -38,3 +39,15 @@ def test_copies_land_once(spark):
     files = spark.createDataFrame([("a.xlsx", "ab" * 32, list(ENTITIES))], "source_file string, file_hash string, sheets array<string>")
     row = plan_landing(files, sheets).run_ledger().first()
     assert [row[f"{e}_rows"] for e in ENTITIES] == [3, 3, 3, 3]
+
+
+def test_rows_stay_in_place_while_their_batches_are_numbered(spark, scratch):
+    # Made-up row numbers with gaps and repeats, some far apart.
+    numbers = [n for n in range(2, 60) if n % 7] + [5, 5, 40, 300_000, 300_001, 300_001, 300_009]
+    stage = Staging(spark, scratch)
+    sheets = {e: stage.put(e, sheet(spark, e, numbers[i:])) for i, e in enumerate(ENTITIES)}
+    moved, stored = batched_sheets(sheets, "run", 4), batched_sheets(sheets, "run", 4, stage)
+    for e in ENTITIES:
+        assert sorted(stored[e].select(moved[e].columns).collect()) == sorted(moved[e].collect())
+        first_part = [line for line in stored[e]._jdf.queryExecution().sparkPlan().toString().split("Union")[1].splitlines() if line.startswith(":")]
+        assert first_part and not any("Aggregate" in line or "SortMergeJoin" in line for line in first_part)
