@@ -1,10 +1,13 @@
 """A whole second store kept in step, and ids that it cannot tell apart."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from runway.jobs import sync
-from runway.plans import replica
+from runway.plans import cleaning, replica
 from runway.plans.sync import SyncRefused
+from runway.sources.sheets import SHEET_COLUMNS
+from runway.sources.staging import Staging
 
 
 def _rows(df):
@@ -54,6 +57,23 @@ def test_all_tables(spark, data_dir):
     assert {r["table_name"] for r in rows if r["updated"]} == {"clean_flights", "clean_passengers", "clean_bookings", "clean_payments"}
 
 
+def test_computed_sources_are_stored(spark, data_dir):
+    tables = sync.second_store(spark, f"{data_dir}/sf0.001")
+    for name in ("audit_log", "quarantine_records", "dim_flights", "booking_payment_summary", "fact_bookings"):
+        plan = tables[name].source._jdf.queryExecution().optimizedPlan().toString()
+        assert not any(step in plan for step in ("Join", "Window", "Aggregate")), name
+
+
+def test_booking_dates_are_read_before_rows_are_stored(spark, scratch):
+    stage = Staging(spark, scratch)
+    bookings = spark.createDataFrame([("f", 1, "B1", " 2024-05-01 "), ("f", 2, "B1", "02/05/2024"), ("f", 3, "B2", "soon")], "source_file string, source_row_num long, booking_id string, booking_date string")
+    bookings = bookings.withColumns({c: F.lit(None).cast("string") for c in SHEET_COLUMNS["bookings"] if c not in bookings.columns})
+    payments = spark.createDataFrame([], "booking_id string")
+    cleaning.annotate_bookings(bookings, payments, stage=stage)
+    dates = spark.read.parquet(f"{stage.root}/bookings_excluded").orderBy("source_row_num").select("c_booking_date").collect()
+    assert [str(r[0]) for r in dates] == ["2024-05-01", "2024-05-02", "None"]
+
+
 def test_colliding_keys(spark):
     source = spark.createDataFrame([("zr10",), ("ZR10",), ("É",), ("ZR 10",), ("one",), (None,)], "id string")
     target = spark.createDataFrame([("e",), ("one",), ("ZR10",), ("Zr-10",)], "id string")
