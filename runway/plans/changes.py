@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runway.plans.sync import SyncRefused, duplicate_keys, schema_difference
@@ -63,17 +63,27 @@ def send_changes(stage: Staging, table: PartedTable, source: DataFrame, key: str
     digests = known.join(digests, "part", "left").select("part", "note", F.coalesce("digest", F.lit("")).alias("digest"))
     changed = stage.put("changed", digests.filter(~F.col("note").eqNullSafe(F.col("digest"))).select("part", F.col("digest").alias("note")))
 
-    theirs = table.read(changed).select(key, F.struct(*values).alias("old"))
-    compared = source.join(changed.select("part"), "part", "left_semi").join(theirs, key, "left")
-    differing = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in values]))
-    new = F.col("old").isNull()
-    compared = compared.withColumn("change", F.when(new, "inserted").otherwise("updated")).withColumn(
-        "changed_columns", F.when(new, F.array().cast("array<string>")).otherwise(F.array_sort(differing)))
-    sent = stage.put("sent", compared.filter((F.col("change") == "inserted") | (F.size("changed_columns") > 0)).drop("old"))
+    # Both sides are dealt out by part, once: rows of an id meet there, and the parts can be written as they are.
+    ours = source.join(changed.select("part"), "part", "left_semi").select("part", key, F.struct(*values, *LINEAGE).alias("new"))
+    theirs = table.read(changed).select("part", key, F.struct(*values, STAMP).alias("old"))
+    same_id = Window.partitionBy("part", key)
+    both = ours.unionByName(theirs, allowMissingColumns=True).repartition("part")
+    both = both.withColumns({"_source": F.max("new").over(same_id), "_known": F.count("old").over(same_id)}).filter("new is null or _known = 0")
+    inserted, taken = F.col("old").isNull(), F.col("_source").isNotNull()
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"_source.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in values]))
+    both = both.withColumn("changed_columns", F.when(taken & ~inserted, F.array_sort(differing)).otherwise(F.array().cast("array<string>")))
+    both = both.withColumn("change", F.when(inserted, "inserted").when(F.size("changed_columns") > 0, "updated"))
+    # A row that is sent replaces every row of its id.
+    both = both.withColumn("_sent", F.count("change").over(same_id)).filter("change is not null or _sent = 0")
+    is_sent = F.col("change").isNotNull()
+    merged = stage.put("merged", both.select(
+        "part", key, *[F.when(is_sent, F.col(f"_source.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in values],
+        F.when(is_sent, F.lit(processed_at).cast("timestamp_ntz")).otherwise(F.col(f"old.{STAMP}")).alias(STAMP),
+        *[F.when(is_sent, F.col(f"_source.{c}")).alias(c) for c in LINEAGE], "change", "changed_columns"))
+    sent = merged.filter(is_sent)
     if not changed.isEmpty():
         touched = sent.select("part").distinct()
-        stamped = sent.withColumn(STAMP, F.lit(processed_at).cast("timestamp_ntz")).select(*table.columns, "part")
-        rows = table.read(touched).join(sent.select(key), key, "left_anti").unionByName(stamped)
         replaced = touched.withColumn("replaced", F.lit(True))
-        table.replace(rows, changed.join(replaced, "part", "left").select("part", "note", F.coalesce("replaced", F.lit(False)).alias("replaced")))
+        table.replace(merged.join(F.broadcast(touched), "part", "left_semi"),
+                      changed.join(replaced, "part", "left").select("part", "note", F.coalesce("replaced", F.lit(False)).alias("replaced")), dealt=True)
     return sent.select(*LINEAGE, F.col(key).cast("string").alias("record_id"), "change", "changed_columns")

@@ -44,12 +44,14 @@ class PartedTable:
             current = current.join(parts.select("part"), "part", "left_semi")
         return self._read("rows", self._stored).join(current, ["part", "attempt"]).select(*self.columns, "part")
 
-    def replace(self, rows: DataFrame, parts: DataFrame) -> None:
+    def replace(self, rows: DataFrame, parts: DataFrame, dealt: bool = False) -> None:
         """Record ``parts`` (``part, note, replaced``). Those replaced then hold just
-        their ``rows``; the others keep what they have and change their note."""
+        their ``rows``; the others keep what they have and change their note. Rows
+        of a part are brought together first, unless they are ``dealt`` out so already."""
         attempt, known = uuid.uuid4().hex, self.parts()
         generation = (known.agg(F.max("generation")).first()[0] or 0) + 1
-        written = rows.select(*self.columns, "part", F.lit(attempt).alias("attempt")).repartition("part")
+        written = rows.select(*self.columns, "part", F.lit(attempt).alias("attempt"))
+        written = written if dealt else written.repartition("part")
         written.write.mode("append").partitionBy(*self.folders).parquet(f"{self.root}/rows")
         entries = parts.join(known.select("part", F.col("attempt").alias("before")), "part", "left").select(
             "part", F.lit(generation).cast("long").alias("generation"),

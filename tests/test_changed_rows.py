@@ -45,6 +45,22 @@ def test_sends_what_differs_and_then_nothing(spark, table):
     assert again.isEmpty() and _files(table) == files and table.parts().collect() == parts and _stored(table) == after
 
 
+def test_stored_rows_are_read_once(spark, table, monkeypatch):
+    read, parts = table.read, []
+    monkeypatch.setattr(table, "read", lambda *given: parts.extend(given) or read(*given))
+    changes.send_changes(Staging(spark), table, _source(spark, ROWS), "id", NOW)
+    assert len(parts) == 1
+
+
+def test_a_sent_row_replaces_all_rows_of_its_id(spark, scratch):
+    rows = [("twice", "x", 1, BEFORE), ("twice", "y", 1, BEFORE), (None, "x", 1, BEFORE), (None, "x", 1, BEFORE)]
+    table = changes.create_table(spark, f"{scratch}/twice", spark.createDataFrame(rows, "id string, name string, age int, processed_at timestamp_ntz"), "id")
+    sent = changes.send_changes(Staging(spark), table, _source(spark, [("twice", "y", 1)]), "id", NOW).collect()
+    assert [(r["change"], r["changed_columns"]) for r in sent] == [("updated", ["name"])]
+    assert sorted(map(str, ((r["id"], r["name"], r["processed_at"]) for r in table.read().collect()))) == sorted(
+        map(str, [("twice", "y", NOW), (None, "x", BEFORE), (None, "x", BEFORE)]))
+
+
 def test_only_touched_parts_are_written(spark, table):
     changes.send_changes(Staging(spark), table, _source(spark, ROWS), "id", NOW)
     before = {r["part"]: r["attempt"] for r in table.parts().collect()}
