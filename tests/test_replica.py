@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from runway.jobs import sync
 from runway.plans import cleaning, replica
+from runway.plans.model import AirlineModel
 from runway.plans.sync import SyncRefused
 from runway.sources.sheets import SHEET_COLUMNS
 from runway.sources.staging import Staging
+from tests.helpers import flight, prefixes, sheet
 
 
 def _rows(df):
@@ -57,11 +59,17 @@ def test_all_tables(spark, data_dir):
     assert {r["table_name"] for r in rows if r["updated"]} == {"clean_flights", "clean_passengers", "clean_bookings", "clean_payments"}
 
 
-def test_computed_sources_are_stored(spark, data_dir):
-    tables = sync.second_store(spark, f"{data_dir}/sf0.001")
-    for name in ("audit_log", "quarantine_records", "dim_flights", "booking_payment_summary", "fact_bookings"):
-        plan = tables[name].source._jdf.queryExecution().optimizedPlan().toString()
-        assert not any(step in plan for step in ("Join", "Window", "Aggregate")), name
+def test_reporting_tables_are_stored_once(spark, scratch):
+    prefixes(spark).write.parquet(f"{scratch}/airline_prefix_reference.parquet")
+    rows = {"flights": [flight("ZR1")], "passengers": [{"passenger_id": "P1", "age": "30"}],
+            "bookings": [{"booking_id": "B1", "passenger_id": "P1", "flight_id": "ZR1", "booking_date": "2024-05-01"}],
+            "payments": [{"payment_id": "M1", "booking_id": "B1", "amount": "5"}]}
+    model = AirlineModel(spark, scratch, cleaning.CleaningRules(), "run", sheets={e: sheet(spark, e, r) for e, r in rows.items()})
+    stored = model.stored_gold_tables()
+    for name, computed in model.gold_tables().items():
+        plan = stored[name]._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join" not in plan and "Aggregate" not in plan
+        assert stored[name].collect() == computed.collect() and stored[name].count() == 1
 
 
 def test_booking_dates_are_read_before_rows_are_stored(spark, scratch):
